@@ -6,9 +6,7 @@ WITH g AS (
          count(*) FILTER (WHERE status_code IS DISTINCT FROM 200) AS rejected,
          count(*) FILTER (WHERE status_code = 200 AND NOT coalesce(json_valid(body), false)) AS unreadable,
          count(*) FILTER (WHERE status_code = 200 AND coalesce(json_valid(body), false)
-                          AND CASE WHEN coalesce(json_valid(body), false)
-                                   THEN try_cast(json_extract(body, '$.current.temperature_2m') AS DOUBLE)
-                              END IS NULL) AS no_temperature,
+                          AND try_cast(json_extract(body, '$.current.temperature_2m') AS DOUBLE) IS NULL) AS no_temperature,
          max(ingested_at) AS last_ingested_at
   FROM feed_responses
   GROUP BY location_id
