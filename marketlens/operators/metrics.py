@@ -162,18 +162,33 @@ def monthly_trend(orders: DataFrame, payments: DataFrame, min_year: int = 2017)
             .orderBy("month"))
 
 
+# HyperLogLog sketch size: 2^16 buckets give a relative standard error of
+# about 0.4%, so a 2% error bound sits about five standard errors out.
+SKETCH_LG_K = 16
+
+
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-null values (DataSketches HyperLogLog).
+
+    The sketch stays in its compact sparse form while a group is small, so
+    partial aggregates shipped through the shuffle are small for small
+    groups and bounded (a few tens of KB) for large ones.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def approx_monthly_distinct_orders(orders: DataFrame, payments: DataFrame,
-                                   min_year: int = 2017, rsd: float = 0.005) -> DataFrame:
-    """The monthly trend with the distinct-order count estimated (HyperLogLog++).
+                                   min_year: int = 2017, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """The monthly trend with the distinct-order count estimated.
 
-    One aggregation instead of two; the default relative standard deviation
-    of 0.5% keeps the estimate well within 2% of the exact count.
+    One aggregation keyed by month instead of a second one keyed by
+    (month, order): the order ids never go through a shuffle.
     """
     pairs = _monthly_pairs(orders, payments, min_year)
     return (pairs.groupBy("month").agg(
                 F.sum("payment_rows").cast("long").alias("orders"),
                 round_money(F.sum("order_revenue")).alias("revenue"),
-                F.approx_count_distinct("order_id", rsd).alias("distinct_orders_estimate"))
+                distinct_estimate("order_id", lg_k).alias("distinct_orders_estimate"))
             .orderBy("month"))
 
 
@@ -220,13 +235,15 @@ def kpi_overview(orders: DataFrame, customers: DataFrame, payments: DataFrame,
         F.max("unique_sellers").alias("unique_sellers"))
 
 
-def approx_unique_customers(customers: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_unique_customers(customers: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct ``customer_id``: no shuffle of the ids at all."""
     return customers.agg(
-        F.approx_count_distinct("customer_id", rsd).alias("unique_customers_estimate"))
+        distinct_estimate("customer_id", lg_k).alias("unique_customers_estimate"))
 
 
-def approx_unique_sellers(items: DataFrame, rsd: float = 0.005) -> DataFrame:
-    return items.agg(F.approx_count_distinct("seller_id", rsd).alias("unique_sellers_estimate"))
+def approx_unique_sellers(items: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct ``seller_id``."""
+    return items.agg(distinct_estimate("seller_id", lg_k).alias("unique_sellers_estimate"))
 
 
 # ---------------------------------------------------------------- sellers

@@ -43,33 +43,66 @@ def _store(spark: SparkSession, store_dir: str | None) -> str:
     return store_dir or run_dir(spark, "store")
 
 
-def _score_all(spark: SparkSession, cleaned: dict[str, DataFrame],
-               scorer: Scorer) -> dict[str, tuple[int | None, list[str], str]]:
-    """dataset -> (score, issues, verdict status) for the cleaned frames.
+def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
+    """Per dataset: raw rows and distinct rows, from the copy-counted groups."""
+    return [g.agg(F.lit(name).alias("dataset"), F.lit("sizes").alias("_kind"),
+                  F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_in"),
+                  F.count(F.lit(1)).alias("rows_out"))
+            for name, g in grouped.items()]
+
 
-    Verdict status is ``OK``, ``UNSCORED`` or ``ERROR`` (a model reply that
-    could not be read).
+def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
+                       cleaned: dict[str, DataFrame], scorer: Scorer,
+                       extra: list[DataFrame] = ()):
+    """Sizes and verdicts of every dataset, computed in as few jobs as possible.
+
+    With the rule scorer, sizes and rule totals of all datasets are branches
+    of one union, so a single Spark job reads each persisted frame once.
+    Verdicts are ``(score, issues, status)`` with status ``OK``, ``UNSCORED``
+    or ``ERROR`` (a model reply that could not be read). ``extra`` frames
+    (with a ``_kind`` column) join the same job; their rows come back third.
     """
-    if scorer is None:
-        return {name: (None, [], "UNSCORED") for name in cleaned}
+    frames = _sizes(grouped)
+    if scorer == "rules":
+        frames += [quality.scored(quality.rule_totals(name, df))
+                   .select("dataset", F.lit("rules").alias("_kind"), "score", "issues")
+                   for name, df in cleaned.items()]
+    frames += extra
+    if not frames:
+        return {}, {}, []
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f, allowMissingColumns=True)
+    rows = union.collect()
+    others = [r for r in rows if r["_kind"] not in ("sizes", "rules")]
+    sizes = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in rows if r["_kind"] == "sizes"}
+    verdicts: dict[str, tuple[int | None, list[str], str]] = {
+        name: (None, [], "UNSCORED") for name in cleaned}
     if scorer == "rules":
-        rows = quality.rule_score(cleaned).collect()
-        return {r["dataset"]: (r["score"], list(r["issues"]),
-                               "OK" if r["score"] is not None else "UNSCORED") for r in rows}
+        for r in rows:
+            if r["_kind"] == "rules":
+                verdicts[r["dataset"]] = (r["score"], list(r["issues"]),
+                                          "OK" if r["score"] is not None else "UNSCORED")
+    elif scorer is not None:
+        verdicts.update(_model_verdicts(spark, cleaned, scorer))
+    return sizes, verdicts, others
+
+
+def _model_verdicts(spark: SparkSession, cleaned: dict[str, DataFrame],
+                    judge: Callable[[str], str]) -> dict[str, tuple[int | None, list[str], str]]:
+    """Ask ``judge`` about each dataset's head sample; land the replies, then read them."""
     samples = sampling.sample_records_json(sampling.validation_sample(cleaned))
     landing = f"{run_dir(spark, 'landing')}/model_replies"
-    scoring.model_score(samples, scorer).write.mode("append").parquet(landing)
+    scoring.model_score(samples, judge).write.mode("append").parquet(landing)
     v = parsed_reply(F.col("reply"))
     rows = (spark.read.parquet(landing)
             .select("dataset", v["status"].alias("status"), v["score"].alias("score"),
                     v["issues"].alias("issues")).collect())
-    out: dict[str, tuple[int | None, list[str], str]] = {
-        name: (None, [], "UNSCORED") for name in cleaned}
+    out = {}
     for r in rows:
         score = None if r["score"] is None else int(r["score"] // 1)
-        out[r["dataset"]] = (score, list(r["issues"] or []),
-                             r["status"] if r["score"] is not None or r["status"] == "ERROR"
-                             else "UNSCORED")
+        status = "ERROR" if r["status"] == "ERROR" else ("OK" if score is not None else "UNSCORED")
+        out[r["dataset"]] = (score, list(r["issues"] or []), status)
     return out
 
 
@@ -104,13 +137,7 @@ def batch_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         grouped[name] = g.persist(StorageLevel.MEMORY_AND_DISK)
         cleaned[name] = grouped[name].drop(COPIES)
     try:
-        sizes = quality._union([
-            g.agg(F.lit(name).alias("dataset"),
-                  F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_in"),
-                  F.count(F.lit(1)).alias("rows_out"))
-            for name, g in grouped.items()]).collect() if grouped else []
-        counts = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in sizes}
-        scores = _score_all(spark, cleaned, scorer)
+        counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
         results, all_pass = [], True
         for name in cleaned:
             score, issues, status = scores[name]
@@ -157,13 +184,7 @@ def upload_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
         grouped[name] = quality.distinct_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
         cleaned[name] = grouped[name].drop(COPIES)
     try:
-        sizes = quality._union([
-            g.agg(F.lit(name).alias("dataset"),
-                  F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_in"),
-                  F.count(F.lit(1)).alias("rows_out"))
-            for name, g in grouped.items()]).collect() if grouped else []
-        counts = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in sizes}
-        scores = _score_all(spark, cleaned, scorer) if cleaned else {}
+        counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
         results = []
         for name in ORDER_DATASETS:
             if name in schema_errors:
@@ -198,13 +219,16 @@ def synthetic_ingest(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     contacts = read_export(spark, data_dir, SYNTHETIC, null_tokens=False)
     g = quality.distinct_rows(contacts)
-    stats = g.agg(
+    stats_frame = g.agg(
+        F.lit("stats").alias("_kind"),
         F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(~is_valid_email(F.col("email")), F.col(COPIES)).otherwise(0)),
-                   F.lit(0)).alias("invalid_emails")).collect()[0]
-    score, issues, status = _score_all(spark, {SYNTHETIC: map_null_tokens(contacts)},
-                                       scorer)[SYNTHETIC]
+                   F.lit(0)).alias("invalid_emails"))
+    _, verdicts, others = _profile_and_score(
+        spark, {}, {SYNTHETIC: map_null_tokens(contacts)}, scorer, [stats_frame])
+    stats = others[0]
+    score, issues, status = verdicts[SYNTHETIC]
     ok = _passes(score, status, True, threshold)
     if ok:
         replace_tables({SYNTHETIC: contacts}, _store(spark, store_dir))

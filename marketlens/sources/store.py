@@ -7,6 +7,8 @@ so callers decide everything (gates, checks) before the first write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +38,18 @@ def replace_tables(tables: dict[str, DataFrame], store_dir: str,
     """Replace each ``prefix + name`` table whole; return ``(table, rows)`` pairs.
 
     A table must not be replaced by a plan that reads it; Spark refuses such
-    an overwrite, and so do we.
+    an overwrite, and so do we. The writes are independent Spark jobs and
+    are submitted together, so small tables do not leave the cluster idle
+    while a large one is written.
     """
-    written = []
-    for name, df in tables.items():
-        table = f"{prefix}{name}"
-        written.append((table, write_replace(df, stored_path(store_dir, table))))
-    return written
+    names = list(tables)
+    if len(names) <= 1:
+        return [(f"{prefix}{n}", write_replace(tables[n], stored_path(store_dir, f"{prefix}{n}")))
+                for n in names]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = [pool.submit(write_replace, tables[n], stored_path(store_dir, f"{prefix}{n}"))
+                   for n in names]
+        return [(f"{prefix}{n}", f.result()) for n, f in zip(names, futures)]
 
 
 def append_table(df: DataFrame, store_dir: str, name: str) -> None:
