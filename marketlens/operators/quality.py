@@ -75,6 +75,12 @@ def _as_time(df: DataFrame, name: str) -> Column:
     return parse_timestamp(F.col(name)) if _is_text(df, name) else F.col(name)
 
 
+def _flags_null_profile(df: DataFrame) -> list[Column]:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return [F.count_if(is_missing(c, isinstance(types[c], T.StringType))).alias(c)
+            for c in df.columns]
+
+
 def required_columns(dataset: str, df: DataFrame) -> list[str]:
     base = [f.name for f in EXPORT_SCHEMAS[dataset].fields]
     optional = set(OPTIONAL_COLUMNS.get(dataset, []))
@@ -87,9 +93,14 @@ def rule_flags(dataset: str, df: DataFrame) -> dict[str, Column]:
     Works on landed text and on cleaned frames: time columns that are
     already parsed skip the text-shape check.
     """
-    cols = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cols = set(types)
+
+    def _is_text(_, name):
+        return isinstance(types[name], T.StringType)
+
     flags: dict[str, list[Column]] = {r: [] for r in RULES if r != "duplicate"}
-    flags["missing_values"] = [is_missing(F.col(c), _is_text(df, c))
+    flags["missing_values"] = [is_missing(c, _is_text(df, c))
                                for c in required_columns(dataset, df)]
     pattern = UUID_PATTERN if dataset == SYNTHETIC else HEX_ID_PATTERN
     flags["malformed_id"] = [_flag(~F.col(c).rlike(pattern))
@@ -104,7 +115,8 @@ def rule_flags(dataset: str, df: DataFrame) -> dict[str, Column]:
     if dataset == "customers":
         states.append(_flag(~F.col("customer_state").rlike(STATE_PATTERN)))
     if dataset == "orders":
-        states.append(_flag(~F.col("order_status").isin(*ORDER_STATUSES)))
+        statuses = ", ".join(f"'{x}'" for x in ORDER_STATUSES)
+        states.append(F.expr(f"coalesce(NOT (order_status IN ({statuses})), false)"))
         states.append(_flag(_as_time(df, "order_delivered_customer_date")
                             < _as_time(df, "order_purchase_timestamp")))
     time_cols = ORDER_TIME_COLUMNS if dataset == "orders" else (
@@ -233,9 +245,7 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        counts = df.agg(
-            F.count(F.lit(1)).alias("_rows"),
-            *[F.count_if(is_missing(F.col(c), _is_text(df, c))).alias(c) for c in df.columns])
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *_flags_null_profile(df))
         parts.append(counts.unpivot("_rows", df.columns, "column_name", "null_count")
                      .select(F.lit(name).alias("table_name"), "column_name",
                              F.col("_rows").alias("rows"), "null_count"))
