@@ -258,3 +258,40 @@ def top_sellers(items: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("items_sold"),
         money_sum("price").alias("revenue"))
     return ranked(per_seller, _seller_order(), n)
+
+
+# ---------------------------------------------------------------- delivery
+
+def delivery_delay_by_state(customers: DataFrame, orders: DataFrame,
+                            accuracy: int = 10000) -> DataFrame:
+    """Per customer state: delivered orders, delivery days and the late share.
+
+    Delivered orders (status exactly ``delivered``) with a parsed purchase
+    and customer-delivery time, delivered no earlier than purchased, joined
+    to their customers. Each (state, order) counts once: its delivery days
+    are the longest among its rows and it is late when any row was
+    delivered on a later calendar day than estimated. ``p90_delivery_days``
+    comes from a bounded quantile sketch, so a dominant state never gathers
+    its values in one task.
+    """
+    purchase = parse_timestamp(F.col("order_purchase_timestamp"))
+    delivered = parse_timestamp(F.col("order_delivered_customer_date"))
+    estimated = parse_timestamp(F.col("order_estimated_delivery_date"))
+    days = (F.unix_timestamp(delivered.cast("timestamp"))
+            - F.unix_timestamp(purchase.cast("timestamp"))) / 86400.0
+    late = F.coalesce(F.to_date(delivered) > F.to_date(estimated), F.lit(False))
+    timed = (filter_delivered(orders)
+             .select(null_if_token(F.col("order_id")).alias("order_id"),
+                     null_if_token(F.col("customer_id")).alias("customer_id"),
+                     days.alias("days"), late.alias("late"))
+             .where(F.col("days") >= 0))
+    per_order = (timed.join(customers.select("customer_id", "customer_state"), "customer_id")
+                 .groupBy("customer_state", "order_id")
+                 .agg(F.max("days").alias("days"), F.bool_or("late").alias("late")))
+    return (per_order.groupBy("customer_state").agg(
+                F.count(F.lit(1)).alias("delivered_orders"),
+                F.avg("days").alias("avg_delivery_days"),
+                F.percentile_approx("days", 0.9, accuracy).alias("p90_delivery_days"),
+                F.count_if("late").alias("late_orders"))
+            .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+            .orderBy(F.col("delivered_orders").desc(), F.col("customer_state").asc_nulls_last()))

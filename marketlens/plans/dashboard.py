@@ -120,3 +120,9 @@ def approx_unique_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten sellers with the highest item revenue, freight excluded."""
     return metrics.top_sellers(read_export(spark, data_dir, "items"), n)
+
+
+def delivery_delay_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, delivery days (mean and 90th percentile) and late share per state."""
+    orders = metrics.filter_delivered(_raw_orders(spark, data_dir))
+    return metrics.delivery_delay_by_state(read_export(spark, data_dir, "customers"), orders)

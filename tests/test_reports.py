@@ -76,3 +76,39 @@ def test_top_states_is_a_bounded_top_k(spark, sf0001):
 def test_status_filter_reaches_the_scan(spark, sf0001):
     plan = dashboard.top_states(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(order_status,delivered)" in plan
+
+
+def test_delivery_delay_against_brute_force(spark, sf001):
+    import duckdb  # brute force over the same rows, outside Spark
+    from pathlib import Path
+    got = {r.customer_state: r for r in dashboard.delivery_delay_by_state(spark, sf001).collect()}
+    con = duckdb.connect()
+    for t in ("shop_customers", "shop_orders"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{Path(sf001) / (t + '.parquet')}')")
+    tok = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None')"
+
+    def ts(c):
+        return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+                f"THEN coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S'), try_strptime({c}, '%Y-%m-%d')) END")
+    rows = con.execute(f"""
+        WITH o AS (
+          SELECT order_id, customer_id,
+                 epoch({ts('order_delivered_customer_date')}) - epoch({ts('order_purchase_timestamp')}) AS secs,
+                 coalesce(CAST({ts('order_delivered_customer_date')} AS DATE)
+                          > CAST({ts('order_estimated_delivery_date')} AS DATE), false) AS late
+          FROM shop_orders WHERE order_status = 'delivered'),
+        c AS (SELECT customer_id, CASE WHEN customer_state IN {tok} THEN NULL ELSE customer_state END AS s
+              FROM shop_customers),
+        p AS (SELECT c.s, o.order_id, max(secs / 86400.0) AS days, bool_or(late) AS late
+              FROM o JOIN c ON o.customer_id = c.customer_id
+              WHERE secs >= 0 AND o.order_id NOT IN {tok}
+              GROUP BY c.s, o.order_id)
+        SELECT s, count(*), avg(days), count(*) FILTER (WHERE late), list(days ORDER BY days)
+        FROM p GROUP BY s""").fetchall()
+    assert len(rows) == len(got)
+    for state, n, avg, late, days in rows:
+        r = got[state]
+        assert (r.delivered_orders, r.late_orders) == (n, late)
+        assert abs(r.avg_delivery_days - avg) < 1e-9
+        k = max(0, -(-9 * n // 10) - 1)            # the exact 90th-percentile rank
+        assert days[max(0, k - 1)] <= r.p90_delivery_days <= days[min(n - 1, k + 1)]
