@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 EMAIL_PREFIX_PATTERN = r"^[^@]+@[^@]+\.[^@]"
 
 
+def valid_email_sql(ref: str) -> str:
+    """SQL: true for a plausible address; false for null, empty or malformed text."""
+    return f"coalesce({ref} RLIKE r'{EMAIL_PREFIX_PATTERN}', false)"
+
+
 def is_valid_email(c: Column) -> Column:
     """True for a plausible address; false for null, empty or malformed text."""
     return F.coalesce(c.rlike(EMAIL_PREFIX_PATTERN), F.lit(False))

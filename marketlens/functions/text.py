@@ -15,14 +15,14 @@ from marketlens.schemas import NULL_TOKENS
 TOKEN_LIST = "(" + ", ".join("'" + t + "'" for t in NULL_TOKENS) + ")"
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def null_if_token(c: Column | str) -> Column:
     """The value, or null when it is exactly one of the CSV null tokens."""
     if isinstance(c, str):
-        q = _quoted(c)
+        q = quoted(c)
         return F.expr(f"CASE WHEN {q} IN {TOKEN_LIST} THEN NULL ELSE {q} END")
     return F.when(~c.isin(*NULL_TOKENS), c)
 
@@ -30,7 +30,7 @@ def null_if_token(c: Column | str) -> Column:
 def is_missing(c: Column | str, text: bool = True) -> Column:
     """True when the value is null or, for text, a CSV null token. Never null."""
     if isinstance(c, str):
-        q = _quoted(c)
+        q = quoted(c)
         return F.expr(f"({q} IS NULL OR {q} IN {TOKEN_LIST})" if text else f"({q} IS NULL)")
     if not text:
         return c.isNull()

@@ -3,6 +3,9 @@
 Exports carry times as ``YYYY-MM-DD HH:MM:SS`` text, or ``YYYY-MM-DD`` for
 midnight. Anything else - junk, day-first dates, impossible calendar dates,
 trailing text - becomes null rather than failing the job or being guessed.
+
+Each rule exists as SQL text over a column reference (used where many
+expressions are built at once) and as a Column function.
 """
 
 from __future__ import annotations
@@ -10,18 +13,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.text import quoted
+
 # Accepted shapes: a date, optionally followed by a time of day.
 TIME_OR_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 FULL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse_timestamp(c: Column) -> Column:
-    """Parse time text to ``timestamp_ntz``; null unless well formed and real.
+def parse_timestamp_sql(ref: str) -> str:
+    """SQL: parse time text to ``timestamp_ntz``; null unless well formed and real.
 
     The shape check comes first because a bare cast accepts looser forms
     (``T`` separators, fractions, a bare year). The cast then rejects dates
     such as 30 February.
     """
+    return (f"CASE WHEN {ref} RLIKE r'{TIME_OR_DATE_PATTERN}' "
+            f"THEN TRY_CAST({ref} AS TIMESTAMP_NTZ) END")
+
+
+def bad_full_time_sql(ref: str) -> str:
+    """SQL: true when non-null text is not a real ``YYYY-MM-DD HH:MM:SS`` time."""
+    return (f"({ref} IS NOT NULL AND NOT ({ref} RLIKE r'{FULL_TIME_PATTERN}' "
+            f"AND TRY_CAST({ref} AS TIMESTAMP_NTZ) IS NOT NULL))")
+
+
+def parse_timestamp(c: Column | str) -> Column:
+    """Parse time text (a column or a column name) to ``timestamp_ntz``."""
+    if isinstance(c, str):
+        return F.expr(parse_timestamp_sql(quoted(c)))
     return F.when(c.rlike(TIME_OR_DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 

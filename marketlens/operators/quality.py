@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.email import is_valid_email
-from marketlens.functions.text import is_missing
-from marketlens.functions.timestamps import is_real_full_time, parse_timestamp
+from marketlens.functions.email import is_valid_email, valid_email_sql
+from marketlens.functions.text import TOKEN_LIST, is_missing, quoted
+from marketlens.functions.timestamps import bad_full_time_sql, parse_timestamp_sql
 from marketlens.schemas import (EXPORT_SCHEMAS, ORDER_STATUSES, ORDER_TIME_COLUMNS,
                                 REQUIRED_COLUMNS, SYNTHETIC)
 
@@ -62,19 +62,6 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
-def _flag(c: Column) -> Column:
-    """A rule result where null (a skipped value) means 'not broken'."""
-    return F.coalesce(c, F.lit(False))
-
-
-def _is_text(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, T.StringType)
-
-
-def _as_time(df: DataFrame, name: str) -> Column:
-    return parse_timestamp(F.col(name)) if _is_text(df, name) else F.col(name)
-
-
 def _flags_null_profile(df: DataFrame) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
     return [F.count_if(is_missing(c, isinstance(types[c], T.StringType))).alias(c)
@@ -87,46 +74,57 @@ def required_columns(dataset: str, df: DataFrame) -> list[str]:
     return [c for c in base if c in df.columns and c not in optional]
 
 
-def rule_flags(dataset: str, df: DataFrame) -> dict[str, Column]:
-    """Non-null boolean rule columns for ``dataset`` (all rules but duplicate).
+def rule_flag_sql(dataset: str, df: DataFrame) -> dict[str, str]:
+    """SQL text of each rule (all but duplicate) for ``dataset``; never null.
 
     Works on landed text and on cleaned frames: time columns that are
-    already parsed skip the text-shape check.
+    already parsed skip the text-shape check. Written as SQL so that the
+    whole rule set is parsed once per rule on the JVM side.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = set(types)
 
-    def _is_text(_, name):
+    def text(name: str) -> bool:
         return isinstance(types[name], T.StringType)
 
-    flags: dict[str, list[Column]] = {r: [] for r in RULES if r != "duplicate"}
-    flags["missing_values"] = [is_missing(c, _is_text(df, c))
-                               for c in required_columns(dataset, df)]
+    def as_time(name: str) -> str:
+        return f"({parse_timestamp_sql(quoted(name))})" if text(name) else quoted(name)
+
+    parts: dict[str, list[str]] = {r: [] for r in RULES if r != "duplicate"}
+    for c in required_columns(dataset, df):
+        q = quoted(c)
+        parts["missing_values"].append(f"{q} IS NULL OR {q} IN {TOKEN_LIST}" if text(c)
+                                       else f"{q} IS NULL")
     pattern = UUID_PATTERN if dataset == SYNTHETIC else HEX_ID_PATTERN
-    flags["malformed_id"] = [_flag(~F.col(c).rlike(pattern))
-                             for c in ID_COLUMNS[dataset] if c in cols]
+    parts["malformed_id"] = [f"coalesce(NOT ({quoted(c)} RLIKE r'{pattern}'), false)"
+                             for c in ID_COLUMNS[dataset] if c in types]
     if dataset == "items":
-        flags["unrealistic_price"] = [
-            _flag((F.col("price") <= 0) | (F.col("price") > MAX_PRICE)),
-            _flag(F.col("freight_value") < 0)]
+        parts["unrealistic_price"] = [
+            f"coalesce(price <= 0 OR price > {MAX_PRICE}, false)",
+            "coalesce(freight_value < 0, false)"]
     if dataset == "payments":
-        flags["unrealistic_price"] = [_flag(F.col("payment_value") < 0)]
-    states = flags["impossible_state"]
+        parts["unrealistic_price"] = ["coalesce(payment_value < 0, false)"]
+    states = parts["impossible_state"]
     if dataset == "customers":
-        states.append(_flag(~F.col("customer_state").rlike(STATE_PATTERN)))
+        states.append(f"coalesce(NOT (customer_state RLIKE r'{STATE_PATTERN}'), false)")
     if dataset == "orders":
         statuses = ", ".join(f"'{x}'" for x in ORDER_STATUSES)
-        states.append(F.expr(f"coalesce(NOT (order_status IN ({statuses})), false)"))
-        states.append(_flag(_as_time(df, "order_delivered_customer_date")
-                            < _as_time(df, "order_purchase_timestamp")))
+        states.append(f"coalesce(NOT (order_status IN ({statuses})), false)")
+        states.append(f"coalesce({as_time('order_delivered_customer_date')} "
+                      f"< {as_time('order_purchase_timestamp')}, false)")
     time_cols = ORDER_TIME_COLUMNS if dataset == "orders" else (
         ["shipping_limit_date"] if dataset == "items" else [])
     for c in time_cols:
-        if c in cols and _is_text(df, c):
-            states.append(_flag(~is_real_full_time(F.col(c))))
+        if c in types and text(c):
+            states.append(bad_full_time_sql(quoted(c)))
     if dataset == SYNTHETIC:
-        flags["bad_email"] = [_flag(F.col("email").isNotNull() & ~is_valid_email(F.col("email")))]
-    return {rule: _any(parts) for rule, parts in flags.items()}
+        parts["bad_email"] = [f"(email IS NOT NULL AND NOT {valid_email_sql('email')})"]
+    return {rule: " OR ".join(f"({p})" for p in items) if items else "false"
+            for rule, items in parts.items()}
+
+
+def rule_flags(dataset: str, df: DataFrame) -> dict[str, Column]:
+    """Non-null boolean rule columns for ``dataset`` (all rules but duplicate)."""
+    return {rule: F.expr(sql) for rule, sql in rule_flag_sql(dataset, df).items()}
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -136,18 +134,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def rule_totals(dataset: str, df: DataFrame) -> DataFrame:
     """One row: dataset, rows, distinct_rows, bad_rows and one count per rule."""
-    flags = rule_flags(dataset, df)
-    groups = distinct_rows(df).select(
-        F.col(_COPIES), *[flag.alias(rule) for rule, flag in flags.items()])
-    copies = F.col(_COPIES)
-    broken = _any([F.col(rule) for rule in flags])
-    return groups.agg(
-        F.lit(dataset).alias("dataset"),
-        F.coalesce(F.sum(copies), F.lit(0)).alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(broken, copies).otherwise(copies - 1)), F.lit(0)).alias("bad_rows"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).alias("duplicate"),
-        *[F.coalesce(F.sum(F.when(F.col(rule), copies).otherwise(0)), F.lit(0)).alias(rule)
+    flags = rule_flag_sql(dataset, df)
+    groups = distinct_rows(df).selectExpr(
+        _COPIES, *[f"{sql} AS {rule}" for rule, sql in flags.items()])
+    broken = " OR ".join(flags)
+    return groups.selectExpr(
+        f"'{dataset}' AS dataset",
+        f"coalesce(sum({_COPIES}), 0) AS rows",
+        "count(1) AS distinct_rows",
+        f"coalesce(sum(CASE WHEN {broken} THEN {_COPIES} ELSE {_COPIES} - 1 END), 0) AS bad_rows",
+        f"coalesce(sum({_COPIES} - 1), 0) AS duplicate",
+        *[f"coalesce(sum(CASE WHEN {rule} THEN {_COPIES} ELSE 0 END), 0) AS {rule}"
           for rule in flags])
 
 

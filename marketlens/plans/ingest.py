@@ -176,7 +176,7 @@ def upload_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
         if missing:
             schema_errors[name] = missing
             continue
-        frames[name] = map_null_tokens(bind_schema(raw, name, strict=False))
+        frames[name] = bind_schema(raw, name, strict=False, null_tokens=True)
     grouped, cleaned = {}, {}
     for name, df in frames.items():
         if name == "orders":

@@ -11,9 +11,10 @@ import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.functions.text import map_null_tokens
+from pyspark.sql import types as T
+
+from marketlens.functions.text import TOKEN_LIST, quoted
 from marketlens.schemas import ALL_DATASETS, EXPORT_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -28,29 +29,53 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def bind_schema(df: DataFrame, dataset: str, strict: bool = True) -> DataFrame:
+def _binding(df: DataFrame, dataset: str, strict: bool, null_tokens: bool) -> list[str]:
+    """SQL select items binding ``df`` to the dataset contract (see ``bind_schema``)."""
+    schema = EXPORT_SCHEMAS[dataset]
+    present = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing and strict:
+        raise ValueError(f"{dataset}: missing columns {missing}")
+    known = {f.name for f in schema.fields}
+    items = []
+    for f in schema.fields:
+        if f.name not in present:
+            continue
+        q = quoted(f.name)
+        value = q if present[f.name] == f.dataType else f"TRY_CAST({q} AS {f.dataType.simpleString()})"
+        if null_tokens and isinstance(f.dataType, T.StringType):
+            value = f"CASE WHEN {value} IN {TOKEN_LIST} THEN NULL ELSE {value} END"
+        items.append(f"{value} AS {q}")
+    for name, dtype in present.items():
+        if name in known:
+            continue
+        q = quoted(name)
+        if null_tokens and isinstance(dtype, T.StringType):
+            items.append(f"CASE WHEN {q} IN {TOKEN_LIST} THEN NULL ELSE {q} END AS {q}")
+        else:
+            items.append(q)
+    return items
+
+
+def bind_schema(df: DataFrame, dataset: str, strict: bool = True,
+                null_tokens: bool = False) -> DataFrame:
     """Select the dataset's contract columns by name, cast, then the extras.
 
+    A value that does not convert to its contract type becomes null.
+
     With ``strict`` an absent contract column raises ``ValueError`` naming
     it; otherwise absent columns are left out (the upload path checks
-    required columns separately).
+    required columns separately). With ``null_tokens`` CSV null tokens in
+    text columns become null in the same projection.
     """
-    schema = EXPORT_SCHEMAS[dataset]
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing and strict:
-        raise ValueError(f"{dataset}: missing columns {missing}")
-    known = {f.name for f in schema.fields}
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in schema.fields if f.name in df.columns]
-    cols += [F.col(c) for c in df.columns if c not in known]
-    return df.select(*cols)
+    return df.selectExpr(*_binding(df, dataset, strict, null_tokens))
 
 
 def read_export(spark: SparkSession, data_dir: str, dataset: str,
                 null_tokens: bool = True) -> DataFrame:
     """One landed export, bound to its contract; CSV null tokens become null."""
-    df = bind_schema(read_table(spark, data_dir, ALL_DATASETS[dataset]), dataset)
-    return map_null_tokens(df) if null_tokens else df
+    return bind_schema(read_table(spark, data_dir, ALL_DATASETS[dataset]), dataset,
+                       null_tokens=null_tokens)
 
 
 def is_path_not_found(exc: AnalysisException) -> bool:

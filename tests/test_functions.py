@@ -80,3 +80,12 @@ def test_score_label(spark, score, label):
 @pytest.mark.parametrize("issues, label", [(["a", "b"], "a, b"), ([], "None"), (None, "None")])
 def test_issues_label(spark, issues, label):
     assert _one(spark, issues, issues_label, "v array<string>") == label
+
+
+@pytest.mark.parametrize("text, bad", [
+    ("2017-01-05 10:00:00", False), (None, False), ("2017-01-05", True),
+    ("2017-02-30 00:00:00", True), ("junk", True)])
+def test_full_time_rule(spark, text, bad):
+    from marketlens.functions.timestamps import bad_full_time_sql
+    df = spark.createDataFrame([(text,)], "v string")
+    assert df.selectExpr(f"{bad_full_time_sql('v')} AS r").first().r is bad
