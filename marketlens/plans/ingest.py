@@ -2,18 +2,18 @@
 the summary report, the failure log and the daily application around them.
 
 Every gate is decided before the first write: each dataset is cleaned once
-into a persisted frame, one Spark job scores all of them, and only when the
-gate passes are the same persisted rows written. Nothing is written when a
+into a checkpointed frame, one Spark job scores all of them, and only when
+the gate passes are the same checkpointed rows written. Nothing is written when a
 dataset fails, so the stored tables stay as they were.
 """
 
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from marketlens.operators import cleaning, quality, sampling, scoring
 from marketlens.operators.verdicts import THRESHOLD
 from marketlens.plans.quality import write_quality_report
 from marketlens.schemas import BATCH_TIME_COLUMNS, ORDER_DATASETS, REQUIRED_COLUMNS, SYNTHETIC
-from marketlens.session import run_dir
+from marketlens.session import run_dir, shared_dir
 from marketlens.sources.csv import export_csv
 from marketlens.sources.exports import bind_schema, read_export, read_exports, read_table
 from marketlens.sources.store import (append_table, read_stored, replace_tables,
@@ -43,6 +43,22 @@ def _store(spark: SparkSession, store_dir: str | None) -> str:
     return store_dir or run_dir(spark, "store")
 
 
+def _checkpointed(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialise each cleaned frame once in the shared checkpoint folder.
+
+    Scoring and writing then read the same stored rows, so the gate judges
+    exactly what gets written, and losing an executor costs a re-read rather
+    than a re-run of the cleaning. The datasets are materialised as
+    concurrent Spark jobs.
+    """
+    if not frames:
+        return {}
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(df.checkpoint, True) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
     """Per dataset: raw rows and distinct rows, from the copy-counted groups."""
     return [g.agg(F.lit(name).alias("dataset"), F.lit("sizes").alias("_kind"),
@@ -57,7 +73,7 @@ def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
     """Sizes and verdicts of every dataset, computed in as few jobs as possible.
 
     With the rule scorer, sizes and rule totals of all datasets are branches
-    of one union, so a single Spark job reads each persisted frame once.
+    of one union, so a single Spark job reads each checkpointed frame once.
     Verdicts are ``(score, issues, status)`` with status ``OK``, ``UNSCORED``
     or ``ERROR`` (a model reply that could not be read). ``extra`` frames
     (with a ``_kind`` column) join the same job; their rows come back third.
@@ -130,29 +146,24 @@ def batch_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     with a warning. Unscored datasets pass.
     """
     exports = read_exports(spark, data_dir, list(ORDER_DATASETS), skip_missing=True)
-    grouped, cleaned = {}, {}
-    for name, raw in exports.items():
-        g = quality.distinct_rows(raw)
-        g = cleaning.coerce_timestamps(g, BATCH_TIME_COLUMNS.get(name, []))
-        grouped[name] = g.persist(StorageLevel.MEMORY_AND_DISK)
-        cleaned[name] = grouped[name].drop(COPIES)
-    try:
-        counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
-        results, all_pass = [], True
-        for name in cleaned:
-            score, issues, status = scores[name]
-            ok = _passes(score, status, True, threshold)
-            results.append((name, *counts[name], score, "PASSED" if ok else "FAILED", issues))
-            if not ok:
-                all_pass = False
-                log.error("load stopped: %s failed the quality gate (score %s, issues %s)",
-                          name, score, issues)
-                break
-        if all_pass and cleaned:
-            replace_tables(cleaned, _store(spark, store_dir))
-    finally:
-        for g in grouped.values():
-            g.unpersist()
+    grouped = _checkpointed(spark, {
+        name: cleaning.coerce_timestamps(quality.distinct_rows(raw),
+                                         BATCH_TIME_COLUMNS.get(name, []))
+        for name, raw in exports.items()})
+    cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
+    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
+    results, all_pass = [], True
+    for name in cleaned:
+        score, issues, status = scores[name]
+        ok = _passes(score, status, True, threshold)
+        results.append((name, *counts[name], score, "PASSED" if ok else "FAILED", issues))
+        if not ok:
+            all_pass = False
+            log.error("load stopped: %s failed the quality gate (score %s, issues %s)",
+                      name, score, issues)
+            break
+    if all_pass and cleaned:
+        replace_tables(cleaned, _store(spark, store_dir))
     return spark.createDataFrame(results, BATCH_SCHEMA)
 
 
@@ -177,32 +188,27 @@ def upload_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
             schema_errors[name] = missing
             continue
         frames[name] = bind_schema(raw, name, strict=False, null_tokens=True)
-    grouped, cleaned = {}, {}
-    for name, df in frames.items():
-        if name == "orders":
-            df = cleaning.coerce_timestamps(df, cleaning.time_like_columns(df))
-        grouped[name] = quality.distinct_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
-        cleaned[name] = grouped[name].drop(COPIES)
-    try:
-        counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
-        results = []
-        for name in ORDER_DATASETS:
-            if name in schema_errors:
-                results.append((name, None, None, None, "SCHEMA ERROR", schema_errors[name]))
-                continue
-            rows_in, rows_out = counts[name]
-            score, issues, status = scores[name]
-            ok = _passes(score, status, False, threshold)
-            results.append((name, rows_out, rows_in - rows_out, score,
-                            "PASSED" if ok else "FAILED", issues))
-        refused = [r[0] for r in results if r[4] != "PASSED"]
-        if refused:
-            log.error("upload refused; failed or schema-error datasets: %s", ", ".join(refused))
-        else:
-            replace_tables(cleaned, _store(spark, store_dir))
-    finally:
-        for g in grouped.values():
-            g.unpersist()
+    parsed = {name: (cleaning.coerce_timestamps(df, cleaning.time_like_columns(df))
+                     if name == "orders" else df) for name, df in frames.items()}
+    grouped = _checkpointed(spark, {name: quality.distinct_rows(df)
+                                    for name, df in parsed.items()})
+    cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
+    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
+    results = []
+    for name in ORDER_DATASETS:
+        if name in schema_errors:
+            results.append((name, None, None, None, "SCHEMA ERROR", schema_errors[name]))
+            continue
+        rows_in, rows_out = counts[name]
+        score, issues, status = scores[name]
+        ok = _passes(score, status, False, threshold)
+        results.append((name, rows_out, rows_in - rows_out, score,
+                        "PASSED" if ok else "FAILED", issues))
+    refused = [r[0] for r in results if r[4] != "PASSED"]
+    if refused:
+        log.error("upload refused; failed or schema-error datasets: %s", ", ".join(refused))
+    else:
+        replace_tables(cleaned, _store(spark, store_dir))
     return spark.createDataFrame(results, UPLOAD_SCHEMA)
 
 
