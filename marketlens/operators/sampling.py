@@ -10,27 +10,31 @@ from pyspark.sql import functions as F
 from marketlens.functions.json import json_array, row_json
 
 
-def all_columns_order(df: DataFrame) -> list[Column]:
-    """Every column ascending, left to right, nulls last."""
+def all_columns_order(df: DataFrame, descending: bool = False) -> list[Column]:
+    """Every column left to right, ascending (or descending), nulls last."""
+    if descending:
+        return [F.col(c).desc_nulls_last() for c in df.columns]
     return [F.col(c).asc_nulls_last() for c in df.columns]
 
 
-def head_sample(df: DataFrame, n: int = 5) -> DataFrame:
+def head_sample(df: DataFrame, n: int = 5, descending: bool = False) -> DataFrame:
     """The first ``n`` distinct rows by all columns, with ``position`` 1..n.
 
     Distinct rows first, so copies cannot crowd the sample; the ordering is
-    total, so the sample does not depend on file order.
+    total, so the sample does not depend on file order. ``descending`` takes
+    the last rows instead (a tail sample).
     """
-    order = all_columns_order(df)
+    order = all_columns_order(df, descending)
     top = df.dropDuplicates().orderBy(*order).limit(n)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def validation_sample(datasets: dict[str, DataFrame], n: int = 5) -> DataFrame:
-    """``dataset, position, row_json`` for each dataset's head sample."""
+def validation_sample(datasets: dict[str, DataFrame], n: int = 5,
+                      tail: bool = False) -> DataFrame:
+    """``dataset, position, row_json`` for each dataset's head (or tail) sample."""
     parts = []
     for name, df in datasets.items():
-        parts.append(head_sample(df, n).select(
+        parts.append(head_sample(df, n, tail).select(
             F.lit(name).alias("dataset"), "position", row_json(df.columns).alias("row_json")))
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -25,7 +25,7 @@ from marketlens.operators.verdicts import THRESHOLD
 from marketlens.plans.quality import write_quality_report
 from marketlens.schemas import BATCH_TIME_COLUMNS, ORDER_DATASETS, REQUIRED_COLUMNS, SYNTHETIC
 from marketlens.session import run_dir, shared_dir
-from marketlens.sources.csv import export_csv
+from marketlens.sources.csv import export_csv, read_csv_text
 from marketlens.sources.exports import bind_schema, read_export, read_exports, read_table
 from marketlens.sources.store import (append_table, read_stored, replace_tables,
                                       stored_path, table_exists)
@@ -173,16 +173,44 @@ UPLOAD_SCHEMA = ("dataset string, rows_out bigint, duplicates_removed bigint, sc
 
 def upload_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                   scorer: Scorer = "rules", threshold: float = THRESHOLD) -> DataFrame:
-    """The checked upload of all four exports: all load or none does.
+    """The checked upload of the four landed exports (Parquet): all load or none does.
+
+    See ``upload_exports``.
+    """
+    raws = {name: read_table(spark, data_dir, table) for name, table in ORDER_DATASETS.items()}
+    return upload_exports(spark, raws, store_dir, scorer, threshold)
+
+
+def upload_csv(spark: SparkSession, paths: dict[str, str], store_dir: str | None = None,
+               scorer: Scorer = "rules", threshold: float = THRESHOLD,
+               multiline: bool = True) -> DataFrame:
+    """The checked upload of four CSV exports given as ``dataset -> path``.
+
+    All four datasets (customers, orders, items, payments) are required.
+    Each file is read by header name with every value as text; contract
+    columns are then cast, a value that does not convert becoming null.
+    """
+    absent = [name for name in ORDER_DATASETS if name not in paths]
+    if absent:
+        raise ValueError(f"upload needs all four exports; missing: {', '.join(absent)}")
+    raws = {name: read_csv_text(spark, paths[name], multiline) for name in ORDER_DATASETS}
+    return upload_exports(spark, raws, store_dir, scorer, threshold)
+
+
+def upload_exports(spark: SparkSession, raws: dict[str, DataFrame],
+                   store_dir: str | None = None, scorer: Scorer = "rules",
+                   threshold: float = THRESHOLD) -> DataFrame:
+    """Validate four exports and load all of them or none.
 
     Column names are checked before any row is read; a dataset lacking a
     required column is a ``SCHEMA ERROR`` and is not processed further.
     Orders parse their time-like columns before dedupe. Every dataset is
-    scored; an unscored dataset fails. Returns the four-row validation log.
+    scored; an unscored dataset fails. Returns the four-row validation log;
+    failed and schema-error datasets are reported by name in the log.
     """
     frames, schema_errors = {}, {}
-    for name, table in ORDER_DATASETS.items():
-        raw = read_table(spark, data_dir, table)
+    for name in ORDER_DATASETS:
+        raw = raws[name]
         missing = [c for c in REQUIRED_COLUMNS[name] if c not in raw.columns]
         if missing:
             schema_errors[name] = missing
@@ -204,9 +232,9 @@ def upload_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
         ok = _passes(score, status, False, threshold)
         results.append((name, rows_out, rows_in - rows_out, score,
                         "PASSED" if ok else "FAILED", issues))
-    refused = [r[0] for r in results if r[4] != "PASSED"]
+    refused = [f"{r[0]} ({r[4]})" for r in results if r[4] != "PASSED"]
     if refused:
-        log.error("upload refused; failed or schema-error datasets: %s", ", ".join(refused))
+        log.error("upload refused; datasets not passing: %s", ", ".join(refused))
     else:
         replace_tables(cleaned, _store(spark, store_dir))
     return spark.createDataFrame(results, UPLOAD_SCHEMA)

@@ -84,3 +84,18 @@ def tables_ready(spark: SparkSession, store_dir: str,
     return spark.createDataFrame(
         [(name, p, ready) for name, p in present],
         "table_name string, present boolean, ready boolean")
+
+
+def query_stored(spark: SparkSession, store_dir: str, sql: str,
+                 tables: tuple[str, ...] = CORE_TABLES) -> DataFrame:
+    """Run ``sql`` over the stored tables, registered as views by their names.
+
+    Refuses to run unless every table in ``tables`` is present, so that a
+    report never silently runs against a half-loaded store.
+    """
+    absent = [name for name in tables if not table_exists(spark, store_dir, name)]
+    if absent:
+        raise RuntimeError(f"stored tables not ready: {', '.join(absent)}")
+    for name in tables:
+        read_stored(spark, store_dir, name).createOrReplaceTempView(name)
+    return spark.sql(sql)

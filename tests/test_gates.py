@@ -126,3 +126,32 @@ def test_refresh_all_logs_a_failed_load_and_skips_the_report(spark, scratch):
 
 def test_unused_fixture_rows_are_consistent():
     assert len(orders) == 7 and len(items) == 4 and len(payments) == 6
+
+
+def test_upload_from_csv_files(spark, scratch):
+    from marketlens.sources.store import query_stored
+    data = clean_tables(spark, f"{scratch}/data")
+    paths = {}
+    for name, table in (("customers", "shop_customers"), ("orders", "shop_orders"),
+                        ("items", "order_items"), ("payments", "order_payments")):
+        df = spark.read.parquet(f"{data}/{table}.parquet")
+        path = f"{scratch}/csv/{name}"
+        df.select(*reversed(df.columns)).write.option("header", True).csv(path)
+        paths[name] = path
+    store = f"{scratch}/store"
+    result = ingest.upload_csv(spark, paths, store).collect()
+    assert [r.status for r in result] == ["PASSED"] * 4
+    stored = spark.read.parquet(f"{store}/customers").first()
+    assert stored.customer_zip_code_prefix == "01001"
+    total = query_stored(spark, store, "SELECT count(*) AS n FROM orders o "
+                                       "JOIN payments p ON o.order_id = p.order_id").first().n
+    assert total == 40
+
+
+def test_upload_needs_all_four_and_store_queries_need_all_tables(spark, scratch):
+    import pytest
+    from marketlens.sources.store import query_stored
+    with pytest.raises(ValueError):
+        ingest.upload_csv(spark, {"customers": f"{scratch}/x"}, f"{scratch}/store")
+    with pytest.raises(RuntimeError):
+        query_stored(spark, f"{scratch}/empty", "SELECT 1")
