@@ -9,7 +9,7 @@ never stops a load. The body itself is kept verbatim for replay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.metrics import ranked
@@ -104,3 +104,43 @@ def feed_health_by_location(responses: DataFrame, locations: DataFrame) -> DataF
             .select("location_id", "location_name",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
                     "last_ingested_at"))
+
+
+def feed_gaps_by_location(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per known location: accepted measurements, first and last landing, the
+    longest gap between consecutive accepted landings (hours) and the number
+    of calendar days between the first and last landing without any.
+
+    Gaps are found in two levels so that a location with a large share of
+    the responses is never ordered inside one task: consecutive gaps within
+    each (location, landing day), then, per location, the gaps that cross
+    from one day with data to the next - one row per day, not per response.
+    """
+    accepted = (feed_accept(responses)
+                .select("location_id", "ingested_at",
+                        F.to_date("ingested_at").alias("day"),
+                        F.unix_micros("ingested_at").alias("us")))
+    within = Window.partitionBy("location_id", "day").orderBy("us")
+    daily = (accepted
+             .withColumn("gap", F.col("us") - F.lag("us").over(within))
+             .groupBy("location_id", "day")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("us").alias("first_us"),
+                  F.max("us").alias("last_us"), F.max("gap").alias("gap")))
+    across = Window.partitionBy("location_id").orderBy("day")
+    days = daily.withColumn("cross_gap", F.col("first_us") - F.lag("last_us").over(across))
+    per_location = days.groupBy("location_id").agg(
+        F.sum("n").alias("accepted"),
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.greatest(F.max("gap"), F.max("cross_gap")).alias("gap_us"),
+        F.count(F.lit(1)).alias("days_with_data"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return (locations.select("location_id", "location_name")
+            .join(per_location, "location_id", "left")
+            .select("location_id", "location_name",
+                    F.coalesce(F.col("accepted"), F.lit(0)).cast("long").alias("accepted"),
+                    F.timestamp_micros("first_us").alias("first_ingested_at"),
+                    F.timestamp_micros("last_us").alias("last_ingested_at"),
+                    (F.col("gap_us") / 3.6e9).alias("longest_gap_hours"),
+                    (F.datediff("last_day", "first_day") + 1 - F.col("days_with_data"))
+                    .cast("long").alias("days_without_data")))

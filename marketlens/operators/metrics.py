@@ -295,3 +295,26 @@ def delivery_delay_by_state(customers: DataFrame, orders: DataFrame,
                 F.count_if("late").alias("late_orders"))
             .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
             .orderBy(F.col("delivered_orders").desc(), F.col("customer_state").asc_nulls_last()))
+
+
+def seller_revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: items sold and item revenue (freight excluded).
+
+    An order's month comes from its earliest parseable purchase time, so a
+    repeated order row does not double its items. Items of orders without a
+    parseable purchase time have no month and are left out. The month
+    lookup is an aggregate keyed by ``order_id`` whose partitioning the join
+    reuses; the seller aggregate combines map-side, so a seller holding a
+    large share of the items does not overload one task.
+    """
+    order_month = (orders
+                   .select(null_if_token(F.col("order_id")).alias("order_id"),
+                           parse_timestamp(F.col("order_purchase_timestamp")).alias("ts"))
+                   .groupBy("order_id").agg(F.min("ts").alias("ts"))
+                   .where(F.col("ts").isNotNull())
+                   .select("order_id", month_label(F.col("ts")).alias("month")))
+    return (items.select("order_id", "seller_id", "price")
+            .join(order_month, "order_id")
+            .groupBy("seller_id", "month")
+            .agg(F.count(F.lit(1)).alias("items_sold"), money_sum("price").alias("revenue"))
+            .orderBy(F.col("seller_id").asc_nulls_last(), "month"))

@@ -126,3 +126,9 @@ def delivery_delay_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, delivery days (mean and 90th percentile) and late share per state."""
     orders = metrics.filter_delivered(_raw_orders(spark, data_dir))
     return metrics.delivery_delay_by_state(read_export(spark, data_dir, "customers"), orders)
+
+
+def seller_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items sold and item revenue per seller and purchase month."""
+    return metrics.seller_revenue_by_month(read_export(spark, data_dir, "items"),
+                                           _raw_orders(spark, data_dir))

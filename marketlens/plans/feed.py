@@ -46,6 +46,12 @@ def feed_health_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
                                         read_table(spark, data_dir, "feed_locations"))
 
 
+def feed_gaps_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location: accepted measurements, landing span, longest gap and empty days."""
+    return feed.feed_gaps_by_location(_responses(spark, data_dir),
+                                      read_table(spark, data_dir, "feed_locations"))
+
+
 def append_feed(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Append the flattened accepted responses to the feed table (created on first use)."""
     append_table(feed.feed_flatten(_responses(spark, data_dir)), store_dir, FEED_TABLE)
