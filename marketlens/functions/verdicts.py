@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 JSON_FENCE = "```json"
 FENCE = "```"
 SCORE_KEY = "quality_score_1_to_10"
+# Variant types that count as a number.
+NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 ISSUES_KEY = "issues_found"
 # Leading and trailing white space, as Python's str.strip() removes it.
-_EDGE_SPACE = r"^[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+|[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+$"
+_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
 
 
 def reply_candidate(reply: Column) -> Column:
@@ -31,7 +34,7 @@ def parsed_reply(reply: Column) -> Column:
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     score_doc = F.try_variant_get(doc, f"$.{SCORE_KEY}", "variant")
     score_is_number = F.coalesce(
-        F.schema_of_variant(score_doc).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"),
+        F.schema_of_variant(score_doc).rlike(NUMBER_TYPES),
         F.lit(False))
     return F.struct(
         F.when(is_object, F.lit("OK")).otherwise(F.lit("ERROR")).alias("status"),

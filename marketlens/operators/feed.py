@@ -37,10 +37,10 @@ def payload_fields(body: Column) -> dict[str, Column]:
 def flatten_accepted(accepted: DataFrame) -> DataFrame:
     """Feed-table rows from already accepted responses."""
     fields = payload_fields(F.col("body"))
-    return accepted.select(
-        "response_id", "location_id", *[fields[k].alias(k) for k in
-                                        ("latitude", "longitude", "temperature_2m", "wind_speed_10m")],
-        "ingested_at", F.col("body").alias("raw_json"))
+    measured = [fields[k].alias(k) for k in
+                ("latitude", "longitude", "temperature_2m", "wind_speed_10m")]
+    return accepted.select("response_id", "location_id", *measured,
+                           "ingested_at", F.col("body").alias("raw_json"))
 
 
 def feed_flatten(responses: DataFrame) -> DataFrame:

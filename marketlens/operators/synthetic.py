@@ -34,8 +34,8 @@ def _pick(words: list[str], digest: Column, offset: int) -> Column:
 
 def _uuid_text(digest: Column) -> Column:
     """Lower-case 8-4-4-4-12 text in the shape of a version-4 UUID."""
-    variant = F.element_at(F.array(*[F.lit(x) for x in "89ab"]),
-                           F.pmod(F.conv(F.substring(digest, 17, 1), 16, 10).cast("int"), F.lit(4)) + 1)
+    nibble = F.conv(F.substring(digest, 17, 1), 16, 10).cast("int")
+    variant = F.element_at(F.array(*[F.lit(x) for x in "89ab"]), F.pmod(nibble, F.lit(4)) + 1)
     return F.concat_ws("-",
                        F.substring(digest, 1, 8), F.substring(digest, 9, 4),
                        F.concat(F.lit("4"), F.substring(digest, 14, 3)),

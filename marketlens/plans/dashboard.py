@@ -31,7 +31,8 @@ def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment of an order that has a customer, with the customer's state."""
-    return joins.customer_order_payments(*_exports(spark, data_dir, "customers", "orders", "payments"))
+    tables = _exports(spark, data_dir, "customers", "orders", "payments")
+    return joins.customer_order_payments(*tables)
 
 
 def order_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def kpi_unique_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.kpi_overview(*_exports(spark, data_dir, "orders", "customers", "payments", "items"))
+    tables = _exports(spark, data_dir, "orders", "customers", "payments", "items")
+    return metrics.kpi_overview(*tables)
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def _binding(df: DataFrame, dataset: str, strict: bool, null_tokens: bool) -> li
         if f.name not in present:
             continue
         q = quoted(f.name)
-        value = q if present[f.name] == f.dataType else f"TRY_CAST({q} AS {f.dataType.simpleString()})"
+        value = q
+        if present[f.name] != f.dataType:
+            value = f"TRY_CAST({q} AS {f.dataType.simpleString()})"
         if null_tokens and isinstance(f.dataType, T.StringType):
             value = f"CASE WHEN {value} IN {TOKEN_LIST} THEN NULL ELSE {value} END"
         items.append(f"{value} AS {q}")
