@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.json import json_array, row_json
 
@@ -17,25 +19,76 @@ def all_columns_order(df: DataFrame, descending: bool = False) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns]
 
 
+def _after(df: DataFrame, bound, descending: bool) -> Column:
+    """Rows strictly after ``bound`` in the all-columns order (nulls last)."""
+    fields = df.schema.fields
+    clauses, prefix = [], []
+    for f, value in zip(fields, bound):
+        c = F.col(f.name)
+        if value is None:
+            beyond = F.lit(False)
+            same = c.isNull()
+        else:
+            literal = F.lit(value).cast(f.dataType)
+            beyond = (c < literal if descending else c > literal) | c.isNull()
+            same = c == literal
+        clauses.append(reduce(lambda a, b: a & b, prefix + [beyond]) if prefix else beyond)
+        prefix.append(F.coalesce(same, F.lit(False)))
+    return F.coalesce(reduce(lambda a, b: a | b, clauses), F.lit(False))
+
+
+def head_rows(df: DataFrame, n: int = 5, descending: bool = False) -> list:
+    """The first ``n`` distinct rows by all columns (nulls last), as Rows.
+
+    Each round is one bounded top-``n`` over the rows strictly after the
+    last row seen, so no round shuffles the table and at most ``n`` rows
+    reach the driver. Every round but the last adds at least one new
+    distinct row, so there are at most ``n`` rounds, and one when the first
+    ``n`` rows are distinct.
+    """
+    order = all_columns_order(df, descending)
+    rows: list = []
+    bound = None
+    while len(rows) < n:
+        rest = df if bound is None else df.where(_after(df, bound, descending))
+        batch = rest.orderBy(*order).limit(n).collect()
+        for row in batch:
+            if not rows or tuple(row) != tuple(rows[-1]):
+                rows.append(row)
+                if len(rows) == n:
+                    break
+        if len(batch) < n:
+            break
+        bound = tuple(batch[-1])
+    return rows
+
+
 def head_sample(df: DataFrame, n: int = 5, descending: bool = False) -> DataFrame:
     """The first ``n`` distinct rows by all columns, with ``position`` 1..n.
 
-    Distinct rows first, so copies cannot crowd the sample; the ordering is
-    total, so the sample does not depend on file order. ``descending`` takes
-    the last rows instead (a tail sample).
+    Distinct rows, so copies cannot crowd the sample; the ordering is total,
+    so the sample does not depend on file order. ``descending`` takes the
+    last rows instead (a tail sample).
     """
-    order = all_columns_order(df, descending)
-    top = df.dropDuplicates().orderBy(*order).limit(n)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    rows = head_rows(df, n, descending)
+    spark = df.sparkSession
+    with_pos = [(*tuple(r), i + 1) for i, r in enumerate(rows)]
+    schema = T.StructType(df.schema.fields + [T.StructField("position", T.IntegerType(), False)])
+    return spark.createDataFrame(with_pos, schema)
 
 
 def validation_sample(datasets: dict[str, DataFrame], n: int = 5,
                       tail: bool = False) -> DataFrame:
-    """``dataset, position, row_json`` for each dataset's head (or tail) sample."""
-    parts = []
-    for name, df in datasets.items():
-        parts.append(head_sample(df, n, tail).select(
-            F.lit(name).alias("dataset"), "position", row_json(df.columns).alias("row_json")))
+    """``dataset, position, row_json`` for each dataset's head (or tail) sample.
+
+    The datasets are sampled as concurrent Spark jobs.
+    """
+    names = list(datasets)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        samples = list(pool.map(lambda name: head_sample(datasets[name], n, tail), names))
+    parts = [sample.select(F.lit(name).alias("dataset"), "position",
+                           row_json(datasets[name].columns).alias("row_json"))
+             for name, sample in zip(names, samples)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

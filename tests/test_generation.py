@@ -47,3 +47,15 @@ def test_inject_duplicates_bounds(spark):
     assert sampling.inject_duplicates(df.limit(10), k=10).count() == 10
     copies = out.groupBy("customer_id").count().where("count = 2")
     assert sorted(r.customer_id for r in copies.collect()) == sorted(str(i) for i in range(12))[:10]
+
+
+def test_head_rows_match_brute_force_with_nulls_and_copies(spark):
+    rows = ([("a", None, 1)] * 7 + [("a", "x", 1)] * 3 + [(None, "y", 2), ("a", "x", None),
+            ("b", None, None), ("a", None, 0), ("a", None, 1), (None, None, None)])
+    df = spark.createDataFrame(rows, "p string, q string, r int").repartition(3)
+    for desc in (False, True):
+        order = sampling.all_columns_order(df, desc)
+        for n in (1, 2, 3, 5, 8, 20):
+            want = [tuple(r) for r in df.dropDuplicates().orderBy(*order).limit(n).collect()]
+            got = [tuple(r) for r in sampling.head_rows(df, n, desc)]
+            assert got == want, (desc, n)
