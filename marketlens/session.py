@@ -51,10 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
     setting is an error, since a machine-local folder would not be shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
