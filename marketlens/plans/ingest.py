@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.email import is_valid_email
 from marketlens.functions.text import map_null_tokens
 from marketlens.functions.verdicts import parsed_reply
-from marketlens.operators import cleaning, quality, sampling, scoring
+from marketlens.operators import cleaning, quality, sampling, scoring, synthetic
 from marketlens.operators.verdicts import THRESHOLD
 from marketlens.plans.quality import write_quality_report
 from marketlens.schemas import BATCH_TIME_COLUMNS, ORDER_DATASETS, REQUIRED_COLUMNS, SYNTHETIC
@@ -246,12 +246,34 @@ SYNTHETIC_SCHEMA = ("dataset string, rows bigint, duplicate_rows bigint, invalid
 
 def synthetic_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                      scorer: Scorer = "rules", threshold: float = THRESHOLD) -> DataFrame:
-    """Gate the generated contact list as it stands and load it uncleaned if it passes.
+    """Gate the landed contact list as it stands and load it uncleaned if it passes.
+
+    See ``ingest_contacts``.
+    """
+    contacts = read_export(spark, data_dir, SYNTHETIC, null_tokens=False)
+    return ingest_contacts(spark, contacts, store_dir, scorer, threshold)
+
+
+def generate_and_ingest(spark: SparkSession, n: int = 1000, seed: int = 42,
+                        store_dir: str | None = None, scorer: Scorer = "rules",
+                        threshold: float = THRESHOLD) -> DataFrame:
+    """Generate ``n`` contacts with planted defects, gate them, load them if they pass.
+
+    With the defaults about 5% of the emails are broken and 10 rows are
+    copied, so the rule scorer refuses the list, which is what the demo is
+    for; ``scorer=None`` loads it unscored.
+    """
+    contacts = synthetic.synthetic_contacts_range(spark, n, seed)
+    return ingest_contacts(spark, contacts, store_dir, scorer, threshold)
+
+
+def ingest_contacts(spark: SparkSession, contacts: DataFrame, store_dir: str | None = None,
+                    scorer: Scorer = "rules", threshold: float = THRESHOLD) -> DataFrame:
+    """Gate a contact list as it stands and load it uncleaned when it passes.
 
     The whole table is scored, not a tail sample; copies and bad emails are
     part of what is loaded. Unscored passes.
     """
-    contacts = read_export(spark, data_dir, SYNTHETIC, null_tokens=False)
     g = quality.distinct_rows(contacts)
     stats_frame = g.agg(
         F.lit("stats").alias("_kind"),

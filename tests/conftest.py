@@ -39,7 +39,10 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """The small copy of the tables with nulls, copies and repeated keys."""
-    return str(data_root() / "odd")
+    folder = data_root() / "odd"
+    if not folder.exists():
+        pytest.skip(f"no odd tables under {data_root()}")
+    return str(folder)
 
 
 @pytest.fixture

@@ -155,3 +155,13 @@ def test_upload_needs_all_four_and_store_queries_need_all_tables(spark, scratch)
         ingest.upload_csv(spark, {"customers": f"{scratch}/x"}, f"{scratch}/store")
     with pytest.raises(RuntimeError):
         query_stored(spark, f"{scratch}/empty", "SELECT 1")
+
+
+def test_generated_contacts_are_refused_by_rules_and_loaded_unscored(spark, scratch):
+    refused = ingest.generate_and_ingest(spark, 1000, store_dir=f"{scratch}/a").first()
+    assert (refused.rows, refused.duplicate_rows, refused.status, refused.loaded) == (
+        1010, 10, "FAILED", False)
+    assert 20 <= refused.invalid_emails <= 90
+    assert not table_exists(spark, f"{scratch}/a", "synthetic_customers")
+    loaded = ingest.generate_and_ingest(spark, 1000, store_dir=f"{scratch}/b", scorer=None).first()
+    assert loaded.loaded and spark.read.parquet(f"{scratch}/b/synthetic_customers").count() == 1010
