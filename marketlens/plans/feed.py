@@ -52,10 +52,19 @@ def feed_gaps_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "feed_locations"))
 
 
-def append_feed(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """Append the flattened accepted responses to the feed table (created on first use)."""
-    append_table(feed.feed_flatten(_responses(spark, data_dir)), store_dir, FEED_TABLE)
-    return read_stored(spark, store_dir, FEED_TABLE)
+def append_feed(spark: SparkSession, data_dir: str, store_dir: str,
+                partition_by_day: bool = False) -> DataFrame:
+    """Append the flattened accepted responses to the feed table (created on first use).
+
+    ``partition_by_day`` stores the table in folders by landing day; the
+    returned rows keep the feed columns either way.
+    """
+    rows = feed.feed_flatten(_responses(spark, data_dir))
+    if partition_by_day:
+        append_table(streams.with_ingest_date(rows), store_dir, FEED_TABLE, [streams.INGEST_DATE])
+    else:
+        append_table(rows, store_dir, FEED_TABLE)
+    return read_stored(spark, store_dir, FEED_TABLE).select(*feed.FEED_COLUMNS)
 
 
 def _stream_paths(spark: SparkSession, store_dir: str | None, table: str) -> tuple[str, str]:

@@ -52,9 +52,16 @@ def replace_tables(tables: dict[str, DataFrame], store_dir: str,
         return [(f"{prefix}{n}", f.result()) for n, f in zip(names, futures)]
 
 
-def append_table(df: DataFrame, store_dir: str, name: str) -> None:
-    """Append rows to a table, creating it on first use. Never deduplicates."""
-    df.write.mode("append").parquet(stored_path(store_dir, name))
+def append_table(df: DataFrame, store_dir: str, name: str,
+                 partition_by: list[str] | None = None) -> None:
+    """Append rows to a table, creating it on first use. Never deduplicates.
+
+    ``partition_by`` lays the table out in folders by those columns.
+    """
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(stored_path(store_dir, name))
 
 
 def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:

@@ -46,14 +46,30 @@ def start_feed_stream(spark: SparkSession, source_path: str, table_path: str,
                       checkpoint_path: str, available_now: bool = True,
                       interval: str = "1 minute",
                       max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> StreamingQuery:
-    """Append flattened 200 responses to the feed table. Never deduplicates."""
+                      file_glob: str | None = None,
+                      partition_by_day: bool = False) -> StreamingQuery:
+    """Append flattened 200 responses to the feed table. Never deduplicates.
+
+    ``partition_by_day`` lays the table out by landing day (``ingest_date``)
+    so that readers of a date range touch only those folders.
+    """
     rows = feed_flatten(landed_responses(spark, source_path, max_files_per_trigger, file_glob))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    writer = (with_ingest_date(rows) if partition_by_day else rows).writeStream
+    writer = (writer.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path))
+    if partition_by_day:
+        writer = writer.partitionBy(INGEST_DATE)
     return _trigger(writer, available_now, interval).start(table_path)
 
 
+INGEST_DATE = "ingest_date"
+
+
+def with_ingest_date(rows: DataFrame) -> DataFrame:
+    """Add the landing day (UTC date of ``ingested_at``) used to partition the feed."""
+    return rows.withColumn(INGEST_DATE, F.to_date("ingested_at"))
+
+
 def start_feed_unique_stream(spark: SparkSession, source_path: str, table_path: str,
                              checkpoint_path: str, available_now: bool = True,
                              interval: str = "1 minute", watermark: str | None = None,

@@ -109,3 +109,22 @@ def test_health_counts(spark):
     b = got[12]
     assert (b.responses, b.accepted, b.last_ingested_at) == (0, 0, None)
     assert F is not None
+
+
+def test_day_partitioned_feed_prunes_by_date(spark, scratch, sf0001):
+    from marketlens.plans import feed as feed_plans
+    store = f"{scratch}/store"
+    rows = feed_plans.append_feed(spark, sf0001, store, partition_by_day=True)
+    flat = feed.feed_flatten(spark.read.parquet(f"{sf0001}/feed_responses.parquet"))
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, flat.collect()))
+    day = spark.read.parquet(f"{store}/weather_data").where("ingest_date = DATE'2017-06-01'")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+
+
+def test_day_partitioned_stream(spark, scratch):
+    landing, table, ckpt = f"{scratch}/landing", f"{scratch}/feed", f"{scratch}/ckpt"
+    _land(spark, landing, "a", [(1, 10, 200, GOOD, _t(0)), (2, 10, 200, GOOD, _t(30))])
+    streams.wait(streams.start_feed_stream(spark, landing, table, ckpt, partition_by_day=True))
+    got = spark.read.parquet(table)
+    assert sorted(r.ingest_date.isoformat() for r in got.collect()) == ["2018-01-01", "2018-01-02"]
