@@ -92,12 +92,51 @@ def validation_sample(datasets: dict[str, DataFrame], n: int = 5,
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def keyed_head_sample(df: DataFrame, keys: list[str], n: int = 5,
+                      buckets: int = 64) -> DataFrame:
+    """The first ``n`` distinct rows by all columns within each key, with ``position``.
+
+    Copies are removed first (combined map-side, so a heavily copied row
+    never reaches one task whole). The top ``n`` is then taken in two
+    levels: within (key, hash bucket of the row), which splits a key holding
+    a large share of the rows into ``buckets`` parts, and then within the
+    key over at most ``n * buckets`` candidates.
+    """
+    order = all_columns_order(df)
+    distinct = df.dropDuplicates().withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    first = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    candidates = (distinct.withColumn("_rank", F.row_number().over(first))
+                  .where(F.col("_rank") <= n).drop("_rank", "_bucket"))
+    within_key = Window.partitionBy(*keys).orderBy(*order)
+    return (candidates.withColumn("position", F.row_number().over(within_key).cast("int"))
+            .where(F.col("position") <= n))
+
+
+def keyed_validation_sample(datasets: dict[str, DataFrame], key: str, n: int = 5,
+                            buckets: int = 64) -> DataFrame:
+    """``dataset, key, position, row_json``: a head sample per value of ``key``.
+
+    Datasets without the ``key`` column are left out. The key is reported
+    as text so that datasets with different key types can share one table.
+    """
+    parts = []
+    for name, df in datasets.items():
+        if key not in df.columns:
+            continue
+        parts.append(keyed_head_sample(df, [key], n, buckets).select(
+            F.lit(name).alias("dataset"), F.col(key).cast("string").alias("key"), "position",
+            row_json(df.columns).alias("row_json")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def sample_records_json(samples: DataFrame) -> DataFrame:
-    """One JSON array of sample records per dataset, in sample order."""
+    """One JSON array of sample records per dataset (and key, when sampled by key)."""
+    groups = ["dataset", "key"] if "key" in samples.columns else ["dataset"]
     ordered = F.array_sort(F.collect_list(F.struct("position", "row_json")))
-    return (samples.groupBy("dataset")
+    return (samples.groupBy(*groups)
             .agg(ordered.alias("_rows"))
-            .select("dataset",
+            .select(*groups,
                     json_array(F.transform("_rows", lambda r: r["row_json"])).alias("records"),
                     F.size("_rows").cast("int").alias("record_count")))
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REPLY_SCHEMA = "dataset string, reply string, error_message string, received_at timestamp"
+KEYED_REPLY_SCHEMA = ("dataset string, key string, reply string, error_message string, "
+                      "received_at timestamp")
 
 PROMPT_HEAD = ("You check data quality. Below is a sample of {n} rows of the dataset "
                "'{dataset}' as JSON records. Report obvious problems such as malformed ids, "
@@ -33,7 +35,7 @@ def prompt_text(dataset: F.Column, count: F.Column, records: F.Column) -> F.Colu
                     F.lit("\n\nSample:\n"), records)
 
 
-def _caller(judge: Callable[[str], str]):
+def _caller(judge: Callable[[str], str], keyed: bool):
     def call(batches):
         for pdf in batches:
             replies, errors = [], []
@@ -44,22 +46,26 @@ def _caller(judge: Callable[[str], str]):
                 except Exception as exc:
                     replies.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({
-                "dataset": pdf["dataset"],
-                "reply": replies,
-                "error_message": errors,
-                "received_at": pd.Timestamp.now(tz="UTC"),
-            })
+            out = {"dataset": pdf["dataset"]}
+            if keyed:
+                out["key"] = pdf["key"]
+            out.update({"reply": replies, "error_message": errors,
+                        "received_at": pd.Timestamp.now(tz="UTC")})
+            yield pd.DataFrame(out)
     return call
 
 
 def model_score(samples: DataFrame, judge: Callable[[str], str]) -> DataFrame:
     """Call ``judge(prompt) -> reply`` once per sample row.
 
-    ``samples`` has ``dataset, records, record_count`` (see
-    ``sampling.sample_records_json``). A call that raises gives a null reply
-    and its error text, which the verdict parser reads as ``ERROR``.
+    ``samples`` has ``dataset, records, record_count`` and, for samples per
+    key, ``key`` (see ``sampling.sample_records_json``). A call that raises
+    gives a null reply and its error text, which the verdict parser reads
+    as ``ERROR``.
     """
-    prompts = samples.select("dataset", prompt_text(F.col("dataset"), F.col("record_count"),
-                                                    F.col("records")).alias("prompt"))
-    return prompts.mapInPandas(_caller(judge), REPLY_SCHEMA)
+    keyed = "key" in samples.columns
+    ids = ["dataset", "key"] if keyed else ["dataset"]
+    prompts = samples.select(*ids, prompt_text(F.col("dataset"), F.col("record_count"),
+                                               F.col("records")).alias("prompt"))
+    return prompts.mapInPandas(_caller(judge, keyed),
+                               KEYED_REPLY_SCHEMA if keyed else REPLY_SCHEMA)

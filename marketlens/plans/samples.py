@@ -54,16 +54,23 @@ def synthetic_customers_generate(spark: SparkSession, data_dir: str, seed: int =
 
 
 def model_score(spark: SparkSession, data_dir: str, judge: Callable[[str], str],
-                n: int = 5, landing_path: str | None = None) -> DataFrame:
-    """Ask ``judge`` to score each dataset's head sample; land and parse the replies.
+                n: int = 5, by: str | None = None,
+                landing_path: str | None = None) -> DataFrame:
+    """Ask ``judge`` to score head samples; land the replies, then parse them.
 
-    Output: ``dataset, reply, error_message, received_at, status, score, issues``.
+    One sample per dataset, or with ``by`` one per value of that column in
+    each dataset that has it. Output: ``dataset`` (and ``key``), ``reply,
+    error_message, received_at, status, score, issues``.
     """
-    samples = sampling.sample_records_json(sampling.validation_sample(_raw(spark, data_dir), n))
+    datasets = _raw(spark, data_dir)
+    picked = (sampling.keyed_validation_sample(datasets, by, n) if by
+              else sampling.validation_sample(datasets, n))
+    samples = sampling.sample_records_json(picked)
     landing = landing_path or f"{run_dir(spark, 'landing')}/model_replies"
     scoring.model_score(samples, judge).write.mode("append").parquet(landing)
     replies = spark.read.parquet(landing)
     parsed = parsed_reply(F.col("reply"))
-    return replies.select("dataset", "reply", "error_message", "received_at",
+    ids = ["dataset", "key"] if by else ["dataset"]
+    return replies.select(*ids, "reply", "error_message", "received_at",
                           parsed["status"].alias("status"), parsed["score"].alias("score"),
                           parsed["issues"].alias("issues"))

@@ -59,3 +59,33 @@ def test_head_rows_match_brute_force_with_nulls_and_copies(spark):
             want = [tuple(r) for r in df.dropDuplicates().orderBy(*order).limit(n).collect()]
             got = [tuple(r) for r in sampling.head_rows(df, n, desc)]
             assert got == want, (desc, n)
+
+
+def test_keyed_head_sample_matches_brute_force_under_skew(spark):
+    from pyspark.sql import Window
+    hot = [("k1", f"v{i % 40}", i % 7) for i in range(3000)]           # one key holds most rows
+    rows = hot + [("k2", "a", 1), ("k2", "a", 1), ("k2", None, 2), (None, "z", 3)]
+    df = spark.createDataFrame(rows, "k string, v string, w int").repartition(5)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    got = sorted((tuple(r) for r in sampling.keyed_head_sample(df, ["k"], n=4, buckets=8)
+                  .collect()), key=key)
+    order = sampling.all_columns_order(df)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = sorted((tuple(r) for r in df.dropDuplicates().withColumn(
+        "position", F.row_number().over(w)).where("position <= 4").collect()), key=key)
+    assert got == want
+
+
+def test_model_scores_per_key(spark):
+    from marketlens.operators import scoring
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, x int")
+    samples = sampling.sample_records_json(
+        sampling.keyed_validation_sample({"t": df}, "k", n=5))
+
+    def judge(prompt):  # a made-up model that always answers 8
+        return '{"quality_score_1_to_10": 8, "issues_found": []}'
+
+    replies = {r.key: r for r in scoring.model_score(samples, judge).collect()}
+    assert set(replies) == {"a", "b"} and replies["a"].reply.endswith("[]}")
