@@ -374,9 +374,9 @@ def refresh_all(spark: SparkSession, data_dir: str, store_dir: str | None = None
                 run_time: datetime | None = None) -> DataFrame:
     """The daily application: three independent loads, then the quality report.
 
-    The order load, the feed load and the contact load each run whatever the
-    others do; a failure is logged (job, task, run time, error text) to the
-    failure log. The quality report over the stored tables runs only when
+    The order load, the feed load and the contact load run concurrently and
+    each runs whatever the others do; a failure is logged (job, task, run
+    time, error text) to the failure log. The quality report over the stored tables runs only when
     all three succeeded, and is written as one headed CSV. Returns one row
     per task with its status.
     """
@@ -401,14 +401,17 @@ def refresh_all(spark: SparkSession, data_dir: str, store_dir: str | None = None
         "weather_ingest": lambda: feed_stream(spark, data_dir, store),
         "synthetic_ingest": contacts_load,
     }
-    status: dict[str, tuple[str, str | None]] = {}
-    for task, run in loads.items():
+    def attempt(task: str) -> tuple[str, str | None]:
         try:
-            run()
-            status[task] = ("success", None)
+            loads[task]()
+            return "success", None
         except Exception as exc:
             log.exception("task %s failed", task)
-            status[task] = ("failed", f"{type(exc).__name__}: {exc}")
+            return "failed", f"{type(exc).__name__}: {exc}"
+
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        outcomes = {task: pool.submit(attempt, task) for task in loads}
+        status: dict[str, tuple[str, str | None]] = {t: f.result() for t, f in outcomes.items()}
     if all(s == "success" for s, _ in status.values()):
         try:
             contacts = (read_stored(spark, store, SYNTHETIC)
