@@ -39,3 +39,41 @@ def test_replace_is_idempotent_and_ready_needs_all(spark, scratch):
     assert table_exists(spark, store, "orders") and not table_exists(spark, store, "items")
     replace_tables({"items": df, "payments": df}, store)
     assert all(r.ready for r in tables_ready(spark, store).collect())
+
+
+def test_fetch_lands_one_response_per_active_location(spark, scratch):
+    import json
+
+    from marketlens.sources.feed import fetch_responses, land_responses
+
+    locations = spark.createDataFrame(
+        [(1, "A", -23.5, -46.6, True), (2, "B", 0.0, 0.0, True), (3, "C", 1.0, 1.0, False)],
+        "location_id long, location_name string, latitude double, longitude double, "
+        "active boolean")
+
+    def fetch(lat, lon):  # a made-up service: fails at the equator
+        if lat == 0.0:
+            raise ConnectionError("unreachable")
+        return 200, json.dumps({"latitude": lat, "longitude": lon,
+                                "current": {"temperature_2m": 20.0, "wind_speed_10m": 3.0}})
+
+    landed = land_responses(spark, fetch_responses(locations, fetch), f"{scratch}/landing")
+    got = {r.location_id: r for r in landed.collect()}
+    assert set(got) == {1, 2}
+    assert got[1].status_code == 200 and got[2].status_code == 599
+    assert got[1].response_id != got[2].response_id
+
+
+def test_csv_numbers_that_do_not_parse_become_null(spark, scratch):
+    path = f"{scratch}/items_csv"
+    spark.createDataFrame(
+        [("o1", "1", "p", "s", "2017-01-01 00:00:00", "10.50", "1.00", "x"),
+         ("o2", "two", "p", "s", "junk", "abc", "NA", "y")],
+        "order_id string, order_item_id string, product_id string, seller_id string, "
+        "shipping_limit_date string, price string, freight_value string, note string",
+    ).write.option("header", True).csv(path)
+    got = {r.order_id: r for r in csv_scan(spark, path, "items").collect()}
+    assert got["o1"].order_item_id == 1 and float(got["o1"].price) == 10.5
+    assert got["o2"].order_item_id is None and got["o2"].price is None
+    assert got["o2"].freight_value is None and got["o2"].shipping_limit_date == "junk"
+    assert got["o2"].note == "y"
