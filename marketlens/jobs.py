@@ -39,6 +39,8 @@ JOBS = {
     "top_sellers": dashboard.top_sellers,
     "seller_revenue_by_month": dashboard.seller_revenue_by_month,
     "delivery_delay_by_state": dashboard.delivery_delay_by_state,
+    "customer_repeat_rate": dashboard.customer_repeat_rate,
+    "payment_installment_profile": dashboard.payment_installment_profile,
     # quality
     "rule_score": quality.rule_score,
     "rule_violation_counts": quality.rule_violation_counts,

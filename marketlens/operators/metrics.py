@@ -318,3 +318,39 @@ def seller_revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
             .groupBy("seller_id", "month")
             .agg(F.count(F.lit(1)).alias("items_sold"), money_sum("price").alias("revenue"))
             .orderBy(F.col("seller_id").asc_nulls_last(), "month"))
+
+
+def customer_repeat_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer state: persons with a delivered order, and those with several.
+
+    A person is a ``customer_unique_id``; their delivered orders are counted
+    as distinct ``order_id`` over all of their accounts in that state.
+    ``repeat_share`` is repeat persons over persons. Counting is keyed by
+    (state, person), so a dominant state is spread over many tasks.
+    """
+    delivered = (filter_delivered(orders)
+                 .select(null_if_token(F.col("order_id")).alias("order_id"),
+                         null_if_token(F.col("customer_id")).alias("customer_id"))
+                 .where(F.col("order_id").isNotNull()))
+    people = customers.select("customer_id", "customer_state", "customer_unique_id")
+    per_person = (delivered.join(people, "customer_id")
+                  .groupBy("customer_state", "customer_unique_id")
+                  .agg(F.count_distinct("order_id").alias("orders")))
+    return (per_person.groupBy("customer_state").agg(
+                F.count(F.lit(1)).alias("persons"),
+                F.count_if(F.col("orders") > 1).alias("repeat_persons"))
+            .withColumn("repeat_share", F.col("repeat_persons") / F.col("persons"))
+            .orderBy(F.col("persons").desc(), F.col("customer_state").asc_nulls_last()))
+
+
+def payment_installment_profile(payments: DataFrame) -> DataFrame:
+    """Per payment type and number of installments: payments, value and value
+    per installment (over payments with at least one installment)."""
+    per_installment = F.when(F.col("payment_installments") > 0,
+                             F.col("payment_value") / F.col("payment_installments"))
+    return (payments.groupBy("payment_type", "payment_installments").agg(
+                F.count(F.lit(1)).alias("payments"),
+                money_sum("payment_value").alias("total_value"),
+                F.avg(per_installment).cast("double").alias("avg_installment_value"))
+            .orderBy(F.col("payment_type").asc_nulls_last(),
+                     F.col("payment_installments").asc_nulls_last()))

@@ -134,3 +134,14 @@ def seller_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items sold and item revenue per seller and purchase month."""
     return metrics.seller_revenue_by_month(read_export(spark, data_dir, "items"),
                                            _raw_orders(spark, data_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons with a delivered order and the share with more than one, per state."""
+    orders = metrics.filter_delivered(_raw_orders(spark, data_dir))
+    return metrics.customer_repeat_rate(read_export(spark, data_dir, "customers"), orders)
+
+
+def payment_installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, value and value per installment by payment type and installments."""
+    return metrics.payment_installment_profile(read_export(spark, data_dir, "payments"))
