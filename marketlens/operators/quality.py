@@ -132,11 +132,48 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
 
 
-def rule_totals(dataset: str, df: DataFrame) -> DataFrame:
-    """One row: dataset, rows, distinct_rows, bad_rows and one count per rule."""
+def fingerprint_sql(columns: list[str], seed: int) -> str:
+    """SQL: a 64-bit hash of the whole row, with a null marker beside each value.
+
+    The markers matter: the hash skips null inputs, so without them
+    ``('x', null)`` and ``(null, 'x')`` would hash alike.
+    """
+    parts = []
+    for c in columns:
+        q = quoted(c)
+        parts += [q, f"{q} IS NULL"]
+    return f"xxhash64({seed}, {', '.join(parts)})"
+
+
+def _fingerprint_groups(df: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """Copy counts and rule flags per 128-bit row fingerprint.
+
+    Only two longs and the flags go through the shuffle instead of whole
+    rows. Equal rows have equal fingerprints and equal flags; two different
+    rows share a fingerprint with probability about N^2 / 2^129 for N rows
+    (about 1e-15 for a trillion rows).
+    """
+    cols = list(df.columns)
+    marked = df.selectExpr(f"{fingerprint_sql(cols, 1)} AS _h1",
+                           f"{fingerprint_sql(cols, 2)} AS _h2",
+                           *[f"{sql} AS {rule}" for rule, sql in flags.items()])
+    return marked.groupBy("_h1", "_h2").agg(
+        F.count(F.lit(1)).alias(_COPIES), *[F.bool_or(rule).alias(rule) for rule in flags])
+
+
+def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False) -> DataFrame:
+    """One row: dataset, rows, distinct_rows, bad_rows and one count per rule.
+
+    ``fingerprint`` finds copies by a 128-bit row fingerprint instead of
+    grouping whole rows (see ``_fingerprint_groups``): much less shuffle for
+    wide tables, exact unless two different rows collide.
+    """
     flags = rule_flag_sql(dataset, df)
-    groups = distinct_rows(df).selectExpr(
-        _COPIES, *[f"{sql} AS {rule}" for rule, sql in flags.items()])
+    if fingerprint:
+        groups = _fingerprint_groups(df, flags)
+    else:
+        groups = distinct_rows(df).selectExpr(
+            _COPIES, *[f"{sql} AS {rule}" for rule, sql in flags.items()])
     broken = " OR ".join(flags)
     return groups.selectExpr(
         f"'{dataset}' AS dataset",
@@ -172,15 +209,16 @@ def scored(totals: DataFrame) -> DataFrame:
     })
 
 
-def rule_score(datasets: dict[str, DataFrame]) -> DataFrame:
+def rule_score(datasets: dict[str, DataFrame], fingerprint: bool = False) -> DataFrame:
     """Per dataset: rows, bad_rows, a 1-10 score (null when empty) and issues."""
-    totals = _union([rule_totals(name, df) for name, df in datasets.items()])
+    totals = _union([rule_totals(name, df, fingerprint) for name, df in datasets.items()])
     return scored(totals).select("dataset", "rows", "bad_rows", "score", "issues")
 
 
-def rule_violation_counts(datasets: dict[str, DataFrame]) -> DataFrame:
+def rule_violation_counts(datasets: dict[str, DataFrame],
+                          fingerprint: bool = False) -> DataFrame:
     """Per dataset and broken rule: the rows breaking it (excess copies for duplicate)."""
-    totals = _union([rule_totals(name, df) for name, df in datasets.items()])
+    totals = _union([rule_totals(name, df, fingerprint) for name, df in datasets.items()])
     long = totals.unpivot("dataset", list(RULES), "rule", "violating_rows")
     return long.where(F.col("violating_rows") > 0).orderBy("dataset", "rule")
 
@@ -222,11 +260,13 @@ def sampled_rule_score(spark: SparkSession, datasets: dict[str, DataFrame],
         "dataset", "rows", "bad_rate_estimate")
 
 
-def duplicate_profile(datasets: dict[str, DataFrame]) -> DataFrame:
-    """Per dataset: rows, distinct rows and excess copies."""
+def duplicate_profile(datasets: dict[str, DataFrame], fingerprint: bool = False) -> DataFrame:
+    """Per dataset: rows, distinct rows and excess copies (see ``rule_totals``
+    for ``fingerprint``)."""
     parts = []
     for name, df in datasets.items():
-        parts.append(distinct_rows(df).agg(
+        groups = _fingerprint_groups(df, {}) if fingerprint else distinct_rows(df)
+        parts.append(groups.agg(
             F.lit(name).alias("dataset"),
             F.coalesce(F.sum(_COPIES), F.lit(0)).alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows")))

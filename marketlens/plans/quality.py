@@ -15,14 +15,19 @@ def _all(spark: SparkSession, data_dir: str, null_tokens: bool = True) -> dict[s
     return read_exports(spark, data_dir, list(ALL_DATASETS), null_tokens)
 
 
-def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of every dataset against the quality rules; a 1-10 grade each."""
-    return quality.rule_score(_all(spark, data_dir))
+def rule_score(spark: SparkSession, data_dir: str, fingerprint: bool = False) -> DataFrame:
+    """Every row of every dataset against the quality rules; a 1-10 grade each.
 
+    ``fingerprint`` finds copies by a 128-bit row fingerprint, shuffling two
+    longs per row instead of the row (for very wide or very large tables).
+    """
+    return quality.rule_score(_all(spark, data_dir), fingerprint)
 
-def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def rule_violation_counts(spark: SparkSession, data_dir: str,
+                          fingerprint: bool = False) -> DataFrame:
     """Rows breaking each rule per dataset, to explain a grade."""
-    return quality.rule_violation_counts(_all(spark, data_dir))
+    return quality.rule_violation_counts(_all(spark, data_dir), fingerprint)
 
 
 def sampled_rule_score(spark: SparkSession, data_dir: str, max_error: float = 0.002) -> DataFrame:
@@ -30,9 +35,9 @@ def sampled_rule_score(spark: SparkSession, data_dir: str, max_error: float = 0.
     return quality.sampled_rule_score(spark, _all(spark, data_dir), max_error)
 
 
-def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_profile(spark: SparkSession, data_dir: str, fingerprint: bool = False) -> DataFrame:
     """Rows, distinct rows and excess copies per dataset."""
-    return quality.duplicate_profile(_all(spark, data_dir))
+    return quality.duplicate_profile(_all(spark, data_dir), fingerprint)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

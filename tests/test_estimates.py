@@ -44,3 +44,18 @@ def test_sampled_rate_close_to_exact(spark, sf001):
 def test_sample_fraction_shrinks_with_size():
     assert quality.sample_fraction(1000) > 0.99
     assert quality.sample_fraction(10**12) < 1e-6
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_fingerprint_grouping_equals_exact(spark, request, where):
+    data = request.getfixturevalue(where)
+    assert sorted(quality_plans.rule_score(spark, data, fingerprint=True).collect()) == \
+        sorted(quality_plans.rule_score(spark, data).collect())
+    assert sorted(quality_plans.duplicate_profile(spark, data, fingerprint=True).collect()) == \
+        sorted(quality_plans.duplicate_profile(spark, data).collect())
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    df = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
+    row = quality.duplicate_profile({"t": df}, fingerprint=True).first()
+    assert (row.rows, row.distinct_rows, row.duplicate_rows) == (3, 2, 1)
