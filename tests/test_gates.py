@@ -165,3 +165,43 @@ def test_generated_contacts_are_refused_by_rules_and_loaded_unscored(spark, scra
     assert not table_exists(spark, f"{scratch}/a", "synthetic_customers")
     loaded = ingest.generate_and_ingest(spark, 1000, store_dir=f"{scratch}/b", scorer=None).first()
     assert loaded.loaded and spark.read.parquet(f"{scratch}/b/synthetic_customers").count() == 1010
+
+
+def test_missing_export_is_skipped_with_a_warning(spark, scratch, caplog):
+    import logging
+    data = clean_tables(spark, f"{scratch}/data")
+    partial = f"{scratch}/partial"
+    for t in ("shop_customers", "shop_orders", "order_payments"):
+        spark.read.parquet(f"{data}/{t}.parquet").write.parquet(f"{partial}/{t}.parquet")
+    with caplog.at_level(logging.WARNING):
+        result = ingest.batch_ingest(spark, partial, f"{scratch}/store").collect()
+    assert [r.dataset for r in result] == ["customers", "orders", "payments"]
+    assert any("items" in m for m in caplog.messages)
+    assert table_exists(spark, f"{scratch}/store", "payments")
+    assert not table_exists(spark, f"{scratch}/store", "items")
+
+
+def _csv_files(folder):
+    return [p for p in Path(folder).iterdir() if p.suffix == ".csv"]
+
+
+def test_reports_are_single_headed_csv_files(spark, scratch, sf0001):
+    from marketlens.plans import quality as quality_plans
+    summary = ingest.summary_report(spark, sf0001, report_path=f"{scratch}/summary")
+    files = _csv_files(f"{scratch}/summary")
+    assert len(files) == 1
+    lines = files[0].read_text().splitlines()
+    assert lines[0] == "rank,customer_state,total_orders,total_revenue"
+    assert len(lines) == 1 + summary.count()
+    quality_plans.quality_report(spark, sf0001, report_path=f"{scratch}/quality")
+    files = _csv_files(f"{scratch}/quality")
+    assert len(files) == 1 and files[0].read_text().startswith(
+        "dataset,total_rows,duplicate_rows,invalid_emails,null_states")
+
+
+def test_successful_daily_run_writes_the_quality_report(spark, scratch, sf0001):
+    tasks = {r.task_id: r.status for r in ingest.refresh_all(spark, sf0001,
+                                                             f"{scratch}/store").collect()}
+    assert tasks == {t: "success" for t in ingest.TASKS}
+    assert len(_csv_files(f"{scratch}/store/data_quality_report")) == 1
+    assert not table_exists(spark, f"{scratch}/store", "pipeline_errors")
