@@ -20,7 +20,9 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     give ``shuffle_partitions`` a value sized for the largest shuffle and let
     adaptive execution shrink it. Streaming state lives in RocksDB so that a
     large deduplication state spills to disk instead of the executor heap.
-    Times are UTC so that date labels do not depend on the machine.
+    Checkpoints that gated loads take are removed by Spark once nothing
+    refers to them. Times are UTC so that date labels do not depend on the
+    machine.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
