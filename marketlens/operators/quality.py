@@ -62,7 +62,7 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
 
 
-def _flags_null_profile(df: DataFrame) -> list[Column]:
+def _missing_counts(df: DataFrame) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
     return [F.count_if(is_missing(c, isinstance(types[c], T.StringType))).alias(c)
             for c in df.columns]
@@ -282,7 +282,7 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, df in tables.items():
-        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *_flags_null_profile(df))
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *_missing_counts(df))
         parts.append(counts.unpivot("_rows", df.columns, "column_name", "null_count")
                      .select(F.lit(name).alias("table_name"), "column_name",
                              F.col("_rows").alias("rows"), "null_count"))
