@@ -41,6 +41,7 @@ JOBS = {
     "delivery_delay_by_state": dashboard.delivery_delay_by_state,
     "customer_repeat_rate": dashboard.customer_repeat_rate,
     "payment_installment_profile": dashboard.payment_installment_profile,
+    "seller_delivery_performance": dashboard.seller_delivery_performance,
     # quality
     "rule_score": quality.rule_score,
     "rule_violation_counts": quality.rule_violation_counts,

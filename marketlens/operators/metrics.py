@@ -354,3 +354,38 @@ def payment_installment_profile(payments: DataFrame) -> DataFrame:
                 F.avg(per_installment).cast("double").alias("avg_installment_value"))
             .orderBy(F.col("payment_type").asc_nulls_last(),
                      F.col("payment_installments").asc_nulls_last()))
+
+
+def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: items of delivered orders, mean days from purchase to carrier
+    hand-off, and the share handed to the carrier after the shipping limit.
+
+    Each order contributes its earliest parseable purchase and carrier times
+    (so a repeated order row does not double its items); items count as
+    given. Items without both times are counted in ``delivered_items`` but
+    not in the timing figures. The per-order lookup is an aggregate on
+    ``order_id`` whose partitioning the join reuses; the seller aggregate
+    combines map-side, so a dominant seller does not overload one task.
+    """
+    per_order = (filter_delivered(orders)
+                 .select(null_if_token(F.col("order_id")).alias("order_id"),
+                         parse_timestamp(F.col("order_purchase_timestamp")).alias("purchased"),
+                         parse_timestamp(F.col("order_delivered_carrier_date")).alias("handed"))
+                 .groupBy("order_id")
+                 .agg(F.min("purchased").alias("purchased"), F.min("handed").alias("handed")))
+    limit = parse_timestamp(F.col("shipping_limit_date"))
+    timed = F.col("purchased").isNotNull() & F.col("handed").isNotNull()
+    days = (F.unix_timestamp(F.col("handed").cast("timestamp"))
+            - F.unix_timestamp(F.col("purchased").cast("timestamp"))) / 86400.0
+    late = F.when(F.col("handed").isNotNull() & limit.isNotNull(), F.col("handed") > limit)
+    rows = (items.select("order_id", "seller_id", "shipping_limit_date")
+            .join(per_order, "order_id")
+            .select("seller_id", F.when(timed, days).alias("days"), late.alias("late")))
+    return (rows.groupBy("seller_id").agg(
+                F.count(F.lit(1)).alias("delivered_items"),
+                F.avg("days").alias("avg_days_to_carrier"),
+                F.count_if("late").alias("late_handoffs"),
+                F.count("late").alias("checked_handoffs"))
+            .withColumn("late_share", F.try_divide(F.col("late_handoffs"),
+                                                   F.col("checked_handoffs")))
+            .orderBy(F.col("delivered_items").desc(), F.col("seller_id").asc_nulls_last()))

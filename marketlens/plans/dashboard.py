@@ -145,3 +145,9 @@ def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, value and value per installment by payment type and installments."""
     return metrics.payment_installment_profile(read_export(spark, data_dir, "payments"))
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered items, days to carrier hand-off and late hand-off share per seller."""
+    orders = metrics.filter_delivered(_raw_orders(spark, data_dir))
+    return metrics.seller_delivery_performance(read_export(spark, data_dir, "items"), orders)
