@@ -119,7 +119,7 @@ def test_refresh_all_logs_a_failed_load_and_skips_the_report(spark, scratch):
     assert tasks["order_ingest"].status == "success"
     assert tasks["weather_ingest"].status == "failed"
     assert tasks["quality_report"].status == "skipped"
-    log = spark.read.parquet(f"{scratch}/store/pipeline_errors").collect()
+    log = spark.read.parquet(f"{scratch}/store/task_failures").collect()
     assert {r.task_id for r in log} == {"weather_ingest", "synthetic_ingest"}
     assert not Path(f"{scratch}/store/data_quality_report").exists()
 
@@ -204,4 +204,4 @@ def test_successful_daily_run_writes_the_quality_report(spark, scratch, sf0001):
                                                              f"{scratch}/store").collect()}
     assert tasks == {t: "success" for t in ingest.TASKS}
     assert len(_csv_files(f"{scratch}/store/data_quality_report")) == 1
-    assert not table_exists(spark, f"{scratch}/store", "pipeline_errors")
+    assert not table_exists(spark, f"{scratch}/store", "task_failures")
