@@ -347,11 +347,12 @@ def payment_installment_profile(payments: DataFrame) -> DataFrame:
     """Per payment type and number of installments: payments, value and value
     per installment (over payments with at least one installment)."""
     per_installment = F.when(F.col("payment_installments") > 0,
-                             F.col("payment_value") / F.col("payment_installments"))
+                             F.col("payment_value").cast("double")
+                             / F.col("payment_installments"))
     return (payments.groupBy("payment_type", "payment_installments").agg(
                 F.count(F.lit(1)).alias("payments"),
                 money_sum("payment_value").alias("total_value"),
-                F.avg(per_installment).cast("double").alias("avg_installment_value"))
+                F.avg(per_installment).alias("avg_installment_value"))
             .orderBy(F.col("payment_type").asc_nulls_last(),
                      F.col("payment_installments").asc_nulls_last()))
 
@@ -363,7 +364,7 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFram
     Each order contributes its earliest parseable purchase and carrier times
     (so a repeated order row does not double its items); items count as
     given. Items without both times are counted in ``delivered_items`` but
-    not in the timing figures. The per-order lookup is an aggregate on
+    not in the timing figures. Mean days are rounded to 6 places. The per-order lookup is an aggregate on
     ``order_id`` whose partitioning the join reuses; the seller aggregate
     combines map-side, so a dominant seller does not overload one task.
     """
@@ -383,7 +384,7 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFram
             .select("seller_id", F.when(timed, days).alias("days"), late.alias("late")))
     return (rows.groupBy("seller_id").agg(
                 F.count(F.lit(1)).alias("delivered_items"),
-                F.avg("days").alias("avg_days_to_carrier"),
+                F.round(F.avg("days"), 6).alias("avg_days_to_carrier"),
                 F.count_if("late").alias("late_handoffs"),
                 F.count("late").alias("checked_handoffs"))
             .withColumn("late_share", F.try_divide(F.col("late_handoffs"),

@@ -22,7 +22,7 @@ r AS (
          CASE WHEN o.handed IS NOT NULL AND i.limit_ts IS NOT NULL THEN o.handed > i.limit_ts END AS late
   FROM i JOIN o ON i.order_id = o.order_id
 )
-SELECT seller_id, count(*) AS delivered_items, avg(days) AS avg_days_to_carrier,
+SELECT seller_id, count(*) AS delivered_items, round(avg(days), 6) AS avg_days_to_carrier,
        count(*) FILTER (WHERE late) AS late_handoffs, count(late) AS checked_handoffs,
        CASE WHEN count(late) > 0 THEN (count(*) FILTER (WHERE late)) / count(late) END AS late_share
 FROM r
