@@ -161,15 +161,21 @@ def _fingerprint_groups(df: DataFrame, flags: dict[str, str]) -> DataFrame:
         F.count(F.lit(1)).alias(_COPIES), *[F.bool_or(rule).alias(rule) for rule in flags])
 
 
-def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False) -> DataFrame:
+def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False,
+                distinct: bool = False) -> DataFrame:
     """One row: dataset, rows, distinct_rows, bad_rows and one count per rule.
 
     ``fingerprint`` finds copies by a 128-bit row fingerprint instead of
     grouping whole rows (see ``_fingerprint_groups``): much less shuffle for
-    wide tables, exact unless two different rows collide.
+    wide tables, exact unless two different rows collide. ``distinct``
+    declares that ``df`` has no repeated rows (it was just deduplicated), so
+    no grouping is needed at all.
     """
     flags = rule_flag_sql(dataset, df)
-    if fingerprint:
+    if distinct:
+        groups = df.selectExpr(f"1 AS {_COPIES}",
+                               *[f"{sql} AS {rule}" for rule, sql in flags.items()])
+    elif fingerprint:
         groups = _fingerprint_groups(df, flags)
     else:
         groups = distinct_rows(df).selectExpr(

@@ -69,7 +69,8 @@ def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
 
 def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
                        cleaned: dict[str, DataFrame], scorer: Scorer,
-                       extra: list[DataFrame] = ()):
+                       extra: list[DataFrame] = (), fingerprint: bool = False,
+                       distinct: bool = False):
     """Sizes and verdicts of every dataset, computed in as few jobs as possible.
 
     With the rule scorer, sizes and rule totals of all datasets are branches
@@ -77,10 +78,12 @@ def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
     Verdicts are ``(score, issues, status)`` with status ``OK``, ``UNSCORED``
     or ``ERROR`` (a model reply that could not be read). ``extra`` frames
     (with a ``_kind`` column) join the same job; their rows come back third.
+    ``distinct`` says the cleaned frames hold no repeated rows, so rule
+    scoring needs no grouping; ``fingerprint`` groups by row fingerprints.
     """
     frames = _sizes(grouped)
     if scorer == "rules":
-        frames += [quality.scored(quality.rule_totals(name, df))
+        frames += [quality.scored(quality.rule_totals(name, df, fingerprint, distinct))
                    .select("dataset", F.lit("rules").alias("_kind"), "score", "issues")
                    for name, df in cleaned.items()]
     frames += extra
@@ -136,14 +139,16 @@ BATCH_SCHEMA = ("dataset string, rows_in bigint, rows_out bigint, score int, "
 
 
 def batch_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                 scorer: Scorer = "rules", threshold: float = THRESHOLD) -> DataFrame:
+                 scorer: Scorer = "rules", threshold: float = THRESHOLD,
+                 fingerprint: bool = False) -> DataFrame:
     """The daily load of the four order exports.
 
     Per dataset, in order: drop exact copies, then parse times, then score.
     The first dataset that fails the gate ends the load (its row is the last
     one returned) and nothing is written; when every present dataset passes,
     the four stored tables are replaced whole. An absent export is skipped
-    with a warning. Unscored datasets pass.
+    with a warning. Unscored datasets pass. ``fingerprint`` finds the copies
+    that time parsing creates by row fingerprints (see ``quality.rule_totals``).
     """
     exports = read_exports(spark, data_dir, list(ORDER_DATASETS), skip_missing=True)
     grouped = _checkpointed(spark, {
@@ -151,7 +156,8 @@ def batch_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = Non
                                          BATCH_TIME_COLUMNS.get(name, []))
         for name, raw in exports.items()})
     cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
-    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
+    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer,
+                                          fingerprint=fingerprint)
     results, all_pass = [], True
     for name in cleaned:
         score, issues, status = scores[name]
@@ -221,7 +227,7 @@ def upload_exports(spark: SparkSession, raws: dict[str, DataFrame],
     grouped = _checkpointed(spark, {name: quality.distinct_rows(df)
                                     for name, df in parsed.items()})
     cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
-    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer)
+    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer, distinct=True)
     results = []
     for name in ORDER_DATASETS:
         if name in schema_errors:

@@ -59,3 +59,10 @@ def test_fingerprint_tells_null_positions_apart(spark):
     df = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
     row = quality.duplicate_profile({"t": df}, fingerprint=True).first()
     assert (row.rows, row.distinct_rows, row.duplicate_rows) == (3, 2, 1)
+
+
+def test_batch_load_with_fingerprints_gives_the_same_verdicts(spark, sf001, scratch):
+    from marketlens.plans import ingest
+    exact = ingest.batch_ingest(spark, sf001, f"{scratch}/a").collect()
+    fingerprinted = ingest.batch_ingest(spark, sf001, f"{scratch}/b", fingerprint=True).collect()
+    assert fingerprinted == exact
