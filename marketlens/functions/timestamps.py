@@ -10,8 +10,9 @@ expressions are built at once) and as a Column function.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.text import quoted
 
@@ -44,6 +45,14 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(TIME_OR_DATE_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def time_of(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` as ``timestamp_ntz``: parsed when it is text,
+    as it is when it was already parsed (a cleaned, stored table)."""
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return parse_timestamp(name)
+    return F.col(name).cast("timestamp_ntz")
+
+
 def is_real_full_time(c: Column) -> Column:
     """True when the text is a real ``YYYY-MM-DD HH:MM:SS`` time; null for null."""
     return F.when(c.isNotNull(),

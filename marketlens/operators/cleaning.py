@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.timestamps import parse_timestamp
+from marketlens.functions.timestamps import time_of
 from marketlens.schemas import ITEM_TIME_COLUMNS, ORDER_TIME_COLUMNS
 
 
@@ -27,7 +27,7 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
 def coerce_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
     """Parse the listed time columns that are present; bad text becomes null."""
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: parse_timestamp(F.col(c)) for c in present})
+    return df.withColumns({c: time_of(df, c) for c in present})
 
 
 def time_like_columns(df: DataFrame) -> list[str]:

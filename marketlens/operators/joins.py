@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.timestamps import parse_timestamp
+from marketlens.functions.timestamps import time_of
 
 
 def customer_order_payments(customers: DataFrame, orders: DataFrame,
@@ -28,8 +28,7 @@ def customer_order_payments(customers: DataFrame, orders: DataFrame,
 def order_payment_rows(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order row once per payment row, purchase time parsed."""
     o = orders.select("order_id", "order_status",
-                      parse_timestamp(F.col("order_purchase_timestamp"))
-                      .alias("order_purchase_timestamp"))
+                      time_of(orders, "order_purchase_timestamp").alias("order_purchase_timestamp"))
     p = payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
     return o.join(p, "order_id").select(
         "order_id", "order_status", "order_purchase_timestamp",

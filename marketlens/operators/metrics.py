@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.money import money_sum, round_money
 from marketlens.functions.text import null_if_token
-from marketlens.functions.timestamps import month_label, parse_timestamp, year_start
+from marketlens.functions.timestamps import month_label, time_of, year_start
 
 DELIVERED = "delivered"
 
@@ -48,9 +49,10 @@ def filter_since_year(orders: DataFrame, min_year: int = 2017) -> DataFrame:
     sorts like time) and lets the Parquet reader skip row groups.
     """
     raw = F.col("order_purchase_timestamp")
-    ts = parse_timestamp(raw)
+    if isinstance(orders.schema["order_purchase_timestamp"].dataType, T.StringType):
+        orders = orders.where(raw >= F.lit(f"{int(min_year):04d}"))
+    ts = time_of(orders, "order_purchase_timestamp")
     return (orders
-            .where(raw >= F.lit(f"{int(min_year):04d}"))
             .select("order_id", "customer_id", "order_status",
                     ts.alias("order_purchase_timestamp"))
             .where(F.col("order_purchase_timestamp") >= year_start(min_year)))
@@ -274,9 +276,9 @@ def delivery_delay_by_state(customers: DataFrame, orders: DataFrame,
     comes from a bounded quantile sketch, so a dominant state never gathers
     its values in one task.
     """
-    purchase = parse_timestamp(F.col("order_purchase_timestamp"))
-    delivered = parse_timestamp(F.col("order_delivered_customer_date"))
-    estimated = parse_timestamp(F.col("order_estimated_delivery_date"))
+    purchase = time_of(orders, "order_purchase_timestamp")
+    delivered = time_of(orders, "order_delivered_customer_date")
+    estimated = time_of(orders, "order_estimated_delivery_date")
     days = (F.unix_timestamp(delivered.cast("timestamp"))
             - F.unix_timestamp(purchase.cast("timestamp"))) / 86400.0
     late = F.coalesce(F.to_date(delivered) > F.to_date(estimated), F.lit(False))
@@ -309,7 +311,7 @@ def seller_revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
     """
     order_month = (orders
                    .select(null_if_token(F.col("order_id")).alias("order_id"),
-                           parse_timestamp(F.col("order_purchase_timestamp")).alias("ts"))
+                           time_of(orders, "order_purchase_timestamp").alias("ts"))
                    .groupBy("order_id").agg(F.min("ts").alias("ts"))
                    .where(F.col("ts").isNotNull())
                    .select("order_id", month_label(F.col("ts")).alias("month")))
@@ -370,11 +372,11 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFram
     """
     per_order = (filter_delivered(orders)
                  .select(null_if_token(F.col("order_id")).alias("order_id"),
-                         parse_timestamp(F.col("order_purchase_timestamp")).alias("purchased"),
-                         parse_timestamp(F.col("order_delivered_carrier_date")).alias("handed"))
+                         time_of(orders, "order_purchase_timestamp").alias("purchased"),
+                         time_of(orders, "order_delivered_carrier_date").alias("handed"))
                  .groupBy("order_id")
                  .agg(F.min("purchased").alias("purchased"), F.min("handed").alias("handed")))
-    limit = parse_timestamp(F.col("shipping_limit_date"))
+    limit = time_of(items, "shipping_limit_date")
     timed = F.col("purchased").isNotNull() & F.col("handed").isNotNull()
     days = (F.unix_timestamp(F.col("handed").cast("timestamp"))
             - F.unix_timestamp(F.col("purchased").cast("timestamp"))) / 86400.0

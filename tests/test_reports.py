@@ -112,3 +112,27 @@ def test_delivery_delay_against_brute_force(spark, sf001):
         assert abs(r.avg_delivery_days - avg) < 1e-9
         k = max(0, -(-9 * n // 10) - 1)            # the exact 90th-percentile rank
         assert days[max(0, k - 1)] <= r.p90_delivery_days <= days[min(n - 1, k + 1)]
+
+
+def test_reports_run_over_the_loaded_store(spark, scratch):
+    from marketlens.operators import joins
+    from marketlens.plans import ingest
+    from marketlens.sources.store import read_stored
+    from tests.test_gates import clean_tables
+    data = clean_tables(spark, f"{scratch}/data")
+    store = f"{scratch}/store"
+    assert all(r.status == "PASSED" for r in ingest.batch_ingest(spark, data, store).collect())
+    stored = {n: read_stored(spark, store, n) for n in ("customers", "orders", "items", "payments")}
+    landed = {n: read_export(spark, data, n) for n in stored}
+    assert dict(stored["orders"].dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
+    checks = [
+        lambda t: metrics.top_states(t["customers"], t["orders"], t["payments"]),
+        lambda t: metrics.monthly_trend(t["orders"], t["payments"]),
+        lambda t: metrics.delivery_delay_by_state(t["customers"], t["orders"]),
+        lambda t: metrics.seller_delivery_performance(t["items"], t["orders"]),
+        lambda t: metrics.seller_revenue_by_month(t["items"], t["orders"]),
+        lambda t: joins.order_payment_rows(t["orders"], t["payments"]),
+    ]
+    for check in checks:
+        assert sorted(map(tuple, check(stored).collect())) == \
+            sorted(map(tuple, check(landed).collect()))
