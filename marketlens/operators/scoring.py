@@ -55,17 +55,20 @@ def _caller(judge: Callable[[str], str], keyed: bool):
     return call
 
 
-def model_score(samples: DataFrame, judge: Callable[[str], str]) -> DataFrame:
+def model_score(samples: DataFrame, judge: Callable[[str], str],
+                parallelism: int | None = None) -> DataFrame:
     """Call ``judge(prompt) -> reply`` once per sample row.
 
     ``samples`` has ``dataset, records, record_count`` and, for samples per
     key, ``key`` (see ``sampling.sample_records_json``). A call that raises
     gives a null reply and its error text, which the verdict parser reads
-    as ``ERROR``.
+    as ``ERROR``. Samples are spread over ``parallelism`` tasks (default:
+    the cluster's default parallelism) so that calls run side by side.
     """
     keyed = "key" in samples.columns
     ids = ["dataset", "key"] if keyed else ["dataset"]
     prompts = samples.select(*ids, prompt_text(F.col("dataset"), F.col("record_count"),
                                                F.col("records")).alias("prompt"))
-    return prompts.mapInPandas(_caller(judge, keyed),
-                               KEYED_REPLY_SCHEMA if keyed else REPLY_SCHEMA)
+    tasks = parallelism or samples.sparkSession.sparkContext.defaultParallelism
+    return prompts.repartition(tasks, *ids).mapInPandas(
+        _caller(judge, keyed), KEYED_REPLY_SCHEMA if keyed else REPLY_SCHEMA)

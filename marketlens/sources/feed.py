@@ -30,17 +30,21 @@ def _caller(fetch: Callable[[float, float], tuple[int, str | None]]):
 
 def fetch_responses(locations: DataFrame,
                     fetch: Callable[[float, float], tuple[int, str | None]],
-                    only_active: bool = True) -> DataFrame:
+                    only_active: bool = True, parallelism: int | None = None) -> DataFrame:
     """One landed response per location: ``fetch(latitude, longitude) -> (status, body)``.
 
-    ``fetch`` runs on the executors, one call per location row; a call that
-    raises lands as status 599 so that the feed's status filter rejects it.
+    ``fetch`` runs on the executors, one call per location row; the
+    locations are spread over ``parallelism`` tasks (default: the cluster's
+    default parallelism) so that calls run side by side. A call that raises
+    lands as status 599 so that the feed's status filter rejects it.
     ``response_id`` is a hash of the location and landing time.
     """
     if only_active:
         locations = locations.where(F.col("active"))
-    raw = locations.select("location_id", "latitude", "longitude").mapInPandas(
-        _caller(fetch), _RAW_SCHEMA)
+    tasks = parallelism or locations.sparkSession.sparkContext.defaultParallelism
+    raw = (locations.select("location_id", "latitude", "longitude")
+           .repartition(tasks, "location_id")
+           .mapInPandas(_caller(fetch), _RAW_SCHEMA))
     return raw.select(F.xxhash64("location_id", "ingested_at").alias("response_id"),
                       "location_id", "status_code", "body", "ingested_at")
 
