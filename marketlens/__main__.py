@@ -1,10 +1,11 @@
 """Command line: run one job over a folder of landed tables.
 
     python -m marketlens JOB DATA_DIR [--store DIR] [--out DIR] [--format parquet|csv]
-                         [--master local[8]] [--show N]
+                         [--master local[8]] [--show N] [--param NAME=VALUE ...]
 
 Without ``--out`` the first rows are printed; with it the result is written
-(Parquet by default). ``--store`` is passed to jobs that store tables.
+(Parquet by default). ``--store`` is passed to jobs that store tables;
+``--param`` sets a job parameter such as ``min_year=2016`` or ``n=20``.
 ``python -m marketlens --list`` prints the job names.
 """
 
@@ -18,6 +19,19 @@ from marketlens.jobs import JOBS
 from marketlens.session import build_session
 
 
+def _value(text: str):
+    """A parameter value: int, float or boolean when it reads as one, else text."""
+    lowered = text.lower()
+    if lowered in ("true", "false"):
+        return lowered == "true"
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -27,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter; repeat for several")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -36,9 +52,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; use --list")
     job = JOBS[args.job]
     spark = build_session(args.master)
+    accepted = inspect.signature(job).parameters
     kwargs = {}
-    if args.store and "store_dir" in inspect.signature(job).parameters:
+    if args.store and "store_dir" in accepted:
         kwargs["store_dir"] = args.store
+    for item in args.param:
+        name, _, text = item.partition("=")
+        if name not in accepted or name in ("spark", "data_dir"):
+            parser.error(f"{args.job} takes no parameter {name!r}")
+        kwargs[name] = _value(text)
     result = job(spark, args.data_dir, **kwargs)
     if args.out:
         writer = result.write.mode("overwrite")
