@@ -8,6 +8,7 @@ Extra columns pass through unchanged.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -87,13 +88,21 @@ def is_path_not_found(exc: AnalysisException) -> bool:
 
 def read_exports(spark: SparkSession, data_dir: str, datasets: list[str],
                  null_tokens: bool = True, skip_missing: bool = False) -> dict[str, DataFrame]:
-    """Several exports by dataset name; absent ones are skipped with a warning."""
-    out: dict[str, DataFrame] = {}
-    for name in datasets:
+    """Several exports by dataset name; absent ones are skipped with a warning.
+
+    The tables are resolved concurrently: listing files and reading Parquet
+    footers happen on the driver, and on an object store they take long
+    enough per large table that doing them one after another adds up.
+    """
+    def load(name: str) -> DataFrame | None:
         try:
-            out[name] = read_export(spark, data_dir, name, null_tokens)
+            return read_export(spark, data_dir, name, null_tokens)
         except AnalysisException as exc:
             if not skip_missing or not is_path_not_found(exc):
                 raise
             log.warning("export %s not found in %s; skipped", name, data_dir)
-    return out
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        loaded = list(pool.map(load, datasets))
+    return {name: df for name, df in zip(datasets, loaded) if df is not None}
