@@ -161,16 +161,10 @@ def _fingerprint_groups(df: DataFrame, flags: dict[str, str]) -> DataFrame:
         F.count(F.lit(1)).alias(_COPIES), *[F.bool_or(rule).alias(rule) for rule in flags])
 
 
-def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False,
-                distinct: bool = False) -> DataFrame:
-    """One row: dataset, rows, distinct_rows, bad_rows and one count per rule.
-
-    ``fingerprint`` finds copies by a 128-bit row fingerprint instead of
-    grouping whole rows (see ``_fingerprint_groups``): much less shuffle for
-    wide tables, exact unless two different rows collide. ``distinct``
-    declares that ``df`` has no repeated rows (it was just deduplicated), so
-    no grouping is needed at all.
-    """
+def _rule_groups(dataset: str, df: DataFrame, fingerprint: bool = False,
+                 distinct: bool = False) -> DataFrame:
+    """``dataset, _copies`` and one flag per rule for each distinct row (or
+    fingerprint) of ``df``; rules that do not apply to the dataset are false."""
     flags = rule_flag_sql(dataset, df)
     if distinct:
         groups = df.selectExpr(f"1 AS {_COPIES}",
@@ -180,15 +174,58 @@ def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False,
     else:
         groups = distinct_rows(df).selectExpr(
             _COPIES, *[f"{sql} AS {rule}" for rule, sql in flags.items()])
-    broken = " OR ".join(flags)
-    return groups.selectExpr(
-        f"'{dataset}' AS dataset",
-        f"coalesce(sum({_COPIES}), 0) AS rows",
-        "count(1) AS distinct_rows",
-        f"coalesce(sum(CASE WHEN {broken} THEN {_COPIES} ELSE {_COPIES} - 1 END), 0) AS bad_rows",
-        f"coalesce(sum({_COPIES} - 1), 0) AS duplicate",
-        *[f"coalesce(sum(CASE WHEN {rule} THEN {_COPIES} ELSE 0 END), 0) AS {rule}"
-          for rule in flags])
+    return groups.select(F.lit(dataset).alias("dataset"), _COPIES,
+                         *[F.col(rule) for rule in RULES if rule != "duplicate"])
+
+
+def _totals(groups: DataFrame) -> DataFrame:
+    """Per dataset: rows, distinct_rows, bad_rows and one count per rule."""
+    rules = [r for r in RULES if r != "duplicate"]
+    broken = " OR ".join(rules)
+    return groups.groupBy("dataset").agg(
+        F.expr(f"coalesce(sum({_COPIES}), 0)").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.expr(f"coalesce(sum(CASE WHEN {broken} THEN {_COPIES} ELSE {_COPIES} - 1 END), 0)")
+        .alias("bad_rows"),
+        F.expr(f"coalesce(sum({_COPIES} - 1), 0)").alias("duplicate"),
+        *[F.expr(f"coalesce(sum(CASE WHEN {rule} THEN {_COPIES} ELSE 0 END), 0)").alias(rule)
+          for rule in rules])
+
+
+def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False,
+                distinct: bool = False) -> DataFrame:
+    """One row: dataset, rows, distinct_rows, bad_rows and one count per rule.
+
+    ``fingerprint`` finds copies by a 128-bit row fingerprint instead of
+    grouping whole rows (see ``_fingerprint_groups``): much less shuffle for
+    wide tables, exact unless two different rows collide. ``distinct``
+    declares that ``df`` has no repeated rows (it was just deduplicated), so
+    no grouping is needed at all. An empty table gives no row.
+    """
+    return _totals(_rule_groups(dataset, df, fingerprint, distinct))
+
+
+def _dataset_names(datasets: dict[str, DataFrame]) -> DataFrame:
+    """One row per dataset name, so that empty datasets still get a row."""
+    spark = next(iter(datasets.values())).sparkSession
+    return spark.createDataFrame([(name,) for name in datasets], "dataset string")
+
+
+def rule_totals_all(datasets: dict[str, DataFrame], fingerprint: bool = False,
+                    distinct: bool = False) -> DataFrame:
+    """``rule_totals`` of several datasets with a single final aggregation.
+
+    The copy-counted rows of all datasets are unioned and summed by dataset
+    in one shuffle, instead of one single-partition merge per dataset.
+    Datasets with no rows are reported with zero counts.
+    """
+    groups = _union([_rule_groups(name, df, fingerprint, distinct)
+                     for name, df in datasets.items()])
+    totals = _totals(groups)
+    present = _dataset_names(datasets)
+    zero = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ["rows", "distinct_rows", "bad_rows", *RULES]]
+    return present.join(totals, "dataset", "left").select("dataset", *zero)
 
 
 def score_column(bad: Column, rows: Column) -> Column:
@@ -217,14 +254,14 @@ def scored(totals: DataFrame) -> DataFrame:
 
 def rule_score(datasets: dict[str, DataFrame], fingerprint: bool = False) -> DataFrame:
     """Per dataset: rows, bad_rows, a 1-10 score (null when empty) and issues."""
-    totals = _union([rule_totals(name, df, fingerprint) for name, df in datasets.items()])
+    totals = rule_totals_all(datasets, fingerprint)
     return scored(totals).select("dataset", "rows", "bad_rows", "score", "issues")
 
 
 def rule_violation_counts(datasets: dict[str, DataFrame],
                           fingerprint: bool = False) -> DataFrame:
     """Per dataset and broken rule: the rows breaking it (excess copies for duplicate)."""
-    totals = _union([rule_totals(name, df, fingerprint) for name, df in datasets.items()])
+    totals = rule_totals_all(datasets, fingerprint)
     long = totals.unpivot("dataset", list(RULES), "rule", "violating_rows")
     return long.where(F.col("violating_rows") > 0).orderBy("dataset", "rule")
 
@@ -269,15 +306,19 @@ def sampled_rule_score(spark: SparkSession, datasets: dict[str, DataFrame],
 def duplicate_profile(datasets: dict[str, DataFrame], fingerprint: bool = False) -> DataFrame:
     """Per dataset: rows, distinct rows and excess copies (see ``rule_totals``
     for ``fingerprint``)."""
-    parts = []
-    for name, df in datasets.items():
-        groups = _fingerprint_groups(df, {}) if fingerprint else distinct_rows(df)
-        parts.append(groups.agg(
-            F.lit(name).alias("dataset"),
-            F.coalesce(F.sum(_COPIES), F.lit(0)).alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows")))
-    return _union(parts).withColumn(
-        "duplicate_rows", F.col("rows") - F.col("distinct_rows"))
+    groups = _union([
+        (_fingerprint_groups(df, {}) if fingerprint else distinct_rows(df))
+        .select(F.lit(name).alias("dataset"), _COPIES)
+        for name, df in datasets.items()])
+    totals = groups.groupBy("dataset").agg(F.sum(_COPIES).alias("rows"),
+                                           F.count(F.lit(1)).alias("distinct_rows"))
+    present = _dataset_names(datasets)
+    return (present.join(totals, "dataset", "left")
+            .select("dataset",
+                    F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+                    F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long")
+                    .alias("distinct_rows"))
+            .withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows")))
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:

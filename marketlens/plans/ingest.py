@@ -60,11 +60,22 @@ def _checkpointed(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str
 
 
 def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
-    """Per dataset: raw rows and distinct rows, from the copy-counted groups."""
-    return [g.agg(F.lit(name).alias("dataset"), F.lit("sizes").alias("_kind"),
-                  F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_in"),
-                  F.count(F.lit(1)).alias("rows_out"))
-            for name, g in grouped.items()]
+    """Per dataset: raw rows and distinct rows, from the copy-counted groups
+    (one aggregation over all datasets; an empty dataset reports zeros)."""
+    if not grouped:
+        return []
+    union = None
+    for name, g in grouped.items():
+        part = g.select(F.lit(name).alias("dataset"), COPIES)
+        union = part if union is None else union.unionByName(part)
+    totals = union.groupBy("dataset").agg(F.sum(COPIES).alias("rows_in"),
+                                          F.count(F.lit(1)).alias("rows_out"))
+    names = next(iter(grouped.values())).sparkSession.createDataFrame(
+        [(name,) for name in grouped], "dataset string")
+    return [names.join(totals, "dataset", "left").select(
+        "dataset", F.lit("sizes").alias("_kind"),
+        F.coalesce(F.col("rows_in"), F.lit(0)).cast("long").alias("rows_in"),
+        F.coalesce(F.col("rows_out"), F.lit(0)).cast("long").alias("rows_out"))]
 
 
 def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
@@ -82,10 +93,9 @@ def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
     scoring needs no grouping; ``fingerprint`` groups by row fingerprints.
     """
     frames = _sizes(grouped)
-    if scorer == "rules":
-        frames += [quality.scored(quality.rule_totals(name, df, fingerprint, distinct))
-                   .select("dataset", F.lit("rules").alias("_kind"), "score", "issues")
-                   for name, df in cleaned.items()]
+    if scorer == "rules" and cleaned:
+        frames.append(quality.scored(quality.rule_totals_all(cleaned, fingerprint, distinct))
+                      .select("dataset", F.lit("rules").alias("_kind"), "score", "issues"))
     frames += extra
     if not frames:
         return {}, {}, []

@@ -205,3 +205,10 @@ def test_successful_daily_run_writes_the_quality_report(spark, scratch, sf0001):
     assert tasks == {t: "success" for t in ingest.TASKS}
     assert len(_csv_files(f"{scratch}/store/data_quality_report")) == 1
     assert not table_exists(spark, f"{scratch}/store", "task_failures")
+
+
+def test_empty_dataset_is_unscored(spark):
+    empty = spark.createDataFrame([], ITEMS)
+    rows = {r.dataset: r for r in quality.rule_score({"items": empty}).collect()}
+    assert (rows["items"].rows, rows["items"].bad_rows, rows["items"].score,
+            rows["items"].issues) == (0, 0, None, [])
