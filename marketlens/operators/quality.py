@@ -287,17 +287,17 @@ def sampled_rule_score(spark: SparkSession, datasets: dict[str, DataFrame],
     counts, and a second job evaluates the rules on the Bernoulli samples
     only. Duplicates are not judged, as a sample cannot see them.
     """
-    counts = _union([df.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"))
-                     for name, df in datasets.items()]).collect()
-    rows = {r["dataset"]: int(r["rows"]) for r in counts}
+    counted = _union([df.select(F.lit(name).alias("dataset")) for name, df in datasets.items()])
+    rows = {name: 0 for name in datasets}
+    rows.update({r["dataset"]: int(r["count"])
+                 for r in counted.groupBy("dataset").count().collect()})
     parts = []
     for name, df in datasets.items():
         bad = _any(list(rule_flags(name, df).values()))
         fraction = sample_fraction(rows[name], max_error)
         sample = df if fraction >= 1.0 else df.sample(False, fraction, seed)
-        parts.append(sample.select(bad.cast("double").alias("bad"))
-                     .agg(F.lit(name).alias("dataset"), F.avg("bad").alias("bad_rate_estimate")))
-    estimates = _union(parts)
+        parts.append(sample.select(F.lit(name).alias("dataset"), bad.cast("double").alias("bad")))
+    estimates = _union(parts).groupBy("dataset").agg(F.avg("bad").alias("bad_rate_estimate"))
     row_counts = spark.createDataFrame(list(rows.items()), "dataset string, rows bigint")
     return row_counts.join(estimates, "dataset", "left").select(
         "dataset", "rows", "bad_rate_estimate")
