@@ -127,6 +127,8 @@ def keyed_validation_sample(datasets: dict[str, DataFrame], key: str, n: int = 5
         parts.append(keyed_head_sample(df, [key], n, buckets).select(
             F.lit(name).alias("dataset"), F.col(key).cast("string").alias("key"), "position",
             row_json(df.columns).alias("row_json")))
+    if not parts:
+        raise ValueError(f"no dataset has a column named {key!r}")
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -89,3 +89,10 @@ def test_model_scores_per_key(spark):
 
     replies = {r.key: r for r in scoring.model_score(samples, judge).collect()}
     assert set(replies) == {"a", "b"} and replies["a"].reply.endswith("[]}")
+
+
+def test_keyed_sample_needs_the_key(spark):
+    import pytest
+    df = spark.createDataFrame([("a", 1)], "k string, x int")
+    with pytest.raises(ValueError):
+        sampling.keyed_validation_sample({"t": df}, "missing")
