@@ -366,9 +366,10 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFram
     Each order contributes its earliest parseable purchase and carrier times
     (so a repeated order row does not double its items); items count as
     given. Items without both times are counted in ``delivered_items`` but
-    not in the timing figures. Mean days are rounded to 6 places. The per-order lookup is an aggregate on
-    ``order_id`` whose partitioning the join reuses; the seller aggregate
-    combines map-side, so a dominant seller does not overload one task.
+    not in the timing figures. Mean days are rounded to 6 places. The
+    per-order lookup is an aggregate on ``order_id`` whose partitioning the
+    join reuses; the seller aggregate combines map-side, so a dominant
+    seller does not overload one task.
     """
     per_order = (filter_delivered(orders)
                  .select(null_if_token(F.col("order_id")).alias("order_id"),
