@@ -1,4 +1,7 @@
-"""Small landed tables built by the tests, with the awkward rows that matter."""
+"""Small landed tables built by the tests, with the awkward rows that matter.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from marketlens.schemas import FEED_RESPONSE_SCHEMA
 from marketlens.streaming import feed as streams
 
 UTC = dt.timezone.utc
+# A weather-service body made up for the test.
 GOOD = json.dumps({"latitude": -23.5, "longitude": -46.6,
                    "current": {"temperature_2m": 21.5, "wind_speed_10m": 8.0}})
 

@@ -18,7 +18,7 @@ def _hex(i: int) -> str:
 
 
 def clean_tables(spark, folder, n=40):
-    """Well-formed exports that pass every rule."""
+    """Well-formed exports, made up for the tests, that pass every rule."""
     cust = [(_hex(i), _hex(i + 1), "01001", "sao paulo", "SP") for i in range(n)]
     ords = [(_hex(i), _hex(i), "delivered", "2017-01-05 10:00:00", "2017-01-05 11:00:00",
              "2017-01-06 10:00:00", "2017-01-09 10:00:00", "2017-01-20 00:00:00") for i in range(n)]
