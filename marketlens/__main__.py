@@ -46,7 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        width = max(map(len, JOBS))
+        for name in sorted(JOBS):
+            doc = (inspect.getdoc(JOBS[name]) or "").split("\n")[0]
+            print(f"{name:<{width}}  {doc}".rstrip())
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing DATA_DIR; use --list")

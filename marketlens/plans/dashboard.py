@@ -64,58 +64,71 @@ def filter_since_year(spark: SparkSession, data_dir: str, min_year: int = 2017)
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows per status as stored, largest first."""
     return metrics.order_status_counts(read_export(spark, data_dir, "orders"))
 
 
 def order_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order status's share of all order rows."""
     return metrics.order_status_share(read_export(spark, data_dir, "orders"))
 
 
 def payment_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows and rounded value per payment type, all payments."""
     return metrics.payment_type_summary(read_export(spark, data_dir, "payments"))
 
 
 def payment_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment type's share of total payment value."""
     return metrics.payment_type_share(read_export(spark, data_dir, "payments"))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, min_year: int = 2017) -> DataFrame:
+    """Payment rows, distinct orders and revenue per purchase month since ``min_year``."""
     return metrics.monthly_trend(_raw_orders(spark, data_dir),
                                  read_export(spark, data_dir, "payments"), min_year)
 
 
 def approx_monthly_distinct_orders(spark: SparkSession, data_dir: str,
                                    min_year: int = 2017) -> DataFrame:
+    """The monthly trend with the distinct-order count estimated."""
     return metrics.approx_monthly_distinct_orders(
         _raw_orders(spark, data_dir), read_export(spark, data_dir, "payments"), min_year)
 
 
 def kpi_total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline count of order rows, all statuses."""
     return metrics.kpi_total_orders(read_export(spark, data_dir, "orders"))
 
 
 def kpi_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline count of distinct customer ids (accounts, not persons)."""
     return metrics.kpi_unique_customers(read_export(spark, data_dir, "customers"))
 
 
 def kpi_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline total of every payment value, rounded to cents."""
     return metrics.kpi_total_revenue(read_export(spark, data_dir, "payments"))
 
 
 def kpi_unique_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline count of distinct seller ids among order items."""
     return metrics.kpi_unique_sellers(read_export(spark, data_dir, "items"))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline figures side by side in one row."""
     tables = _exports(spark, data_dir, "orders", "customers", "payments", "items")
     return metrics.kpi_overview(*tables)
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated count of distinct customer ids."""
     return metrics.approx_unique_customers(read_export(spark, data_dir, "customers"))
 
 
 def approx_unique_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated count of distinct seller ids among order items."""
     return metrics.approx_unique_sellers(read_export(spark, data_dir, "items"))
 
 

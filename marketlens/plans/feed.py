@@ -22,26 +22,32 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_accept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses with HTTP status 200."""
     return feed.feed_accept(_responses(spark, data_dir))
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted responses as feed rows, payload kept verbatim."""
     return feed.feed_flatten(_responses(spark, data_dir))
 
 
 def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows without the payload."""
     return feed.feed_log(_responses(spark, data_dir))
 
 
 def feed_recent(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most recently ingested feed rows."""
     return feed.feed_recent(_responses(spark, data_dir), n)
 
 
 def feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest accepted values and payload per location."""
     return feed.feed_latest(_responses(spark, data_dir))
 
 
 def feed_health_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known location: responses accepted, rejected, unreadable or without temperature."""
     return feed.feed_health_by_location(_responses(spark, data_dir),
                                         read_table(spark, data_dir, "feed_locations"))
 

@@ -55,10 +55,12 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def email_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact row with its email and whether it is plausible."""
     return quality.email_validity(read_export(spark, data_dir, SYNTHETIC, null_tokens=False))
 
 
 def invalid_email_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of contact rows with an implausible or missing email."""
     return quality.invalid_email_count(read_export(spark, data_dir, SYNTHETIC, null_tokens=False))
 
 

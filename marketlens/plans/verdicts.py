@@ -14,14 +14,17 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed model reply read into status, score and issues."""
     return verdicts.parse_verdict(_replies(spark, data_dir))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch and upload gate decisions for each landed model reply."""
     return verdicts.quality_gate(verdicts.parse_verdict(_replies(spark, data_dir)))
 
 
 def verdict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human-readable score and issue labels for each landed model reply."""
     return verdicts.verdict_labels(verdicts.parse_verdict(_replies(spark, data_dir)))
 
 
