@@ -218,14 +218,20 @@ def kpi_overview(orders: DataFrame, customers: DataFrame, payments: DataFrame,
     """The four headline figures in one row.
 
     Each figure is a one-row aggregate with the other three columns null; the
-    union of the four rows is folded into one with ``max``. This keeps the
-    four scans independent without joining the figures together.
+    union of the rows is folded into one with ``max``. This keeps the scans
+    independent without joining the figures together. The two exact
+    distinct counts share one shuffle of (figure, id) pairs.
     """
+    ids = (customers.select(F.lit("c").alias("_k"), F.col("customer_id").alias("_v"))
+           .unionByName(items.select(F.lit("s").alias("_k"), F.col("seller_id").alias("_v")))
+           .where(F.col("_v").isNotNull())
+           .distinct()
+           .agg(F.count_if(F.col("_k") == "c").alias("unique_customers"),
+                F.count_if(F.col("_k") == "s").alias("unique_sellers")))
     parts = [
         kpi_total_orders(orders),
-        kpi_unique_customers(customers),
+        ids,
         kpi_total_revenue(payments),
-        kpi_unique_sellers(items),
     ]
     union = parts[0]
     for part in parts[1:]:
