@@ -20,19 +20,32 @@ REPLY_SCHEMA = "dataset string, reply string, error_message string, received_at
 KEYED_REPLY_SCHEMA = ("dataset string, key string, reply string, error_message string, "
                       "received_at timestamp")
 
-PROMPT_HEAD = ("You check data quality. Below is a sample of {n} rows of the dataset "
-               "'{dataset}' as JSON records. Report obvious problems such as malformed ids, "
-               "unrealistic prices, missing values, impossible states or invalid emails. "
-               "Answer with only a JSON object of this form: "
-               '{"quality_score_1_to_10": 8, "issues_found": ["..."]}')
+# What the rule scorer checks in each dataset, put as questions for a reader.
+CHECKS = {
+    "customers": "Is customer_state two capital letters? Are both ids 32 hexadecimal digits?",
+    "orders": "Does order_status name a known step, and does no delivery precede its purchase?",
+    "items": "Is each price above zero and no more than a household would pay?",
+    "payments": "Is payment_value never below zero, and is a payment_type given?",
+    "synthetic_customers": "Could a letter reach each email? Does any person occur twice?",
+}
+REQUEST = """Dataset {dataset}, {n} rows, one JSON object each, follow the line of dashes.
+{checks}
+Take every row that fails a question, or lacks a value it needs, as bad. Start from 10 and take
+off one point for each started hundredth of bad rows; 1 is the least. Loads need 7.
+Return JSON alone, with the number under quality_score_1_to_10 and, under issues_found, a list
+that names each column at fault and how it fails.
+-----
+"""
 
 
 def prompt_text(dataset: F.Column, count: F.Column, records: F.Column) -> F.Column:
-    """The scoring request for one sample, built from literal parts."""
-    head, tail = PROMPT_HEAD.split("{n}")
-    middle, rest = tail.split("{dataset}")
-    return F.concat(F.lit(head), count.cast("string"), F.lit(middle), dataset, F.lit(rest),
-                    F.lit("\n\nSample:\n"), records)
+    """The scoring request for one sample, built in the JVM."""
+    checks = F.create_map(*[F.lit(x) for pair in CHECKS.items() for x in pair])
+    text = F.lit(REQUEST)
+    for name, value in (("dataset", dataset), ("n", count.cast("string")),
+                        ("checks", F.coalesce(checks[dataset], F.lit("")))):
+        text = F.replace(text, F.lit("{" + name + "}"), value)
+    return F.concat(text, records)
 
 
 def _caller(judge: Callable[[str], str], keyed: bool):
