@@ -335,48 +335,48 @@ def replace_export_tables(spark: SparkSession, data_dir: str, store_dir: str | N
 
 # ---------------------------------------------------------------- failure log
 
-FAILURE_TABLE = "task_failures"
+FAILURE_TABLE = "load_incidents"
+# Beside the failed task, what an operator needs to act on a stopped gate.
+INCIDENT_SCHEMA = ("incident_id bigint, job string, task string, run_at timestamp, "
+                   "error_text string, dataset string, score int, bad_rows bigint, "
+                   "broken_rules array<string>")
 
 
-def failure_rows(failures: DataFrame, dag_id: str, run_time: datetime) -> DataFrame:
-    """Audit rows from ``(task_id, error_message)`` rows.
+def log_failures(failures: DataFrame, store_dir: str, job: str, run_at: datetime) -> None:
+    """Append one row per failed task to the incident table.
 
-    ``id`` hashes the job, task and run time, so logging the same failure of
-    the same run twice gives the same id.
+    ``failures`` has ``task, error_text`` and, for a dataset that a gate
+    stopped, ``dataset, score, bad_rows, broken_rules``. The id is a hash of
+    job, task and run time: logging a failure again gives the same id.
+    A ``run_at`` without zone is UTC.
     """
-    when = F.lit(run_time).cast("timestamp")
-    return failures.select(
-        F.xxhash64(F.lit(dag_id), F.col("task_id"), when).alias("id"),
-        F.lit(dag_id).alias("dag_id"), F.col("task_id"), when.alias("execution_date"),
-        F.col("error_message"))
-
-
-def log_failures(failures: DataFrame, store_dir: str, dag_id: str,
-                 run_time: datetime) -> None:
-    """Append one audit row per failed task to the failure log table."""
-    append_table(failure_rows(failures, dag_id, run_time), store_dir, FAILURE_TABLE)
+    when = F.lit(run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc))
+    known = failures.withColumns({"job": F.lit(job), "run_at": when}).withColumn(
+        "incident_id", F.xxhash64("job", "task", "run_at"))
+    fields = [part.strip().split(" ") for part in INCIDENT_SCHEMA.split(",")]
+    append_table(known.select(*[
+        (F.col(name) if name in known.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in fields]), store_dir, FAILURE_TABLE)
 
 
 def gate_failure_log(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                     dag_id: str = "daily_ingestion", run_time: datetime | None = None,
+                     job: str = "daily_load", run_at: datetime | None = None,
                      threshold: float = THRESHOLD) -> DataFrame:
     """Log every dataset whose rule score fails the gate as a failed load task.
 
-    The failure rows are derived in Spark from the scores and appended to
-    the failure log; the log table is returned.
+    The rows are derived in Spark from the scores and appended to the
+    incident table, which is returned.
     """
     store = _store(spark, store_dir)
-    when = run_time or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
     scores = quality.rule_score(read_exports(spark, data_dir, list(ORDER_DATASETS) + [SYNTHETIC]))
     failed = scores.where(F.col("score") < threshold).select(
-        F.concat(F.lit("load_"), F.col("dataset")).alias("task_id"),
-        F.concat(F.lit("quality gate stopped "), F.col("dataset"), F.lit(": score "),
-                 F.col("score").cast("string"), F.lit("/10; issues: "),
-                 F.array_join(F.col("issues"), ", ")).alias("error_message"))
-    log_failures(failed, store, dag_id, when)
+        F.concat(F.lit("load_"), "dataset").alias("task"),
+        F.format_string("%s scored %d of 10, below the gate", "dataset", "score")
+        .alias("error_text"),
+        "dataset", "score", "bad_rows", F.col("issues").alias("broken_rules"))
+    log_failures(failed, store, job, run_at or datetime.now(timezone.utc))
     if not table_exists(spark, store, FAILURE_TABLE):
-        return spark.createDataFrame([], "id bigint, dag_id string, task_id string, "
-                                         "execution_date timestamp, error_message string")
+        return spark.createDataFrame([], INCIDENT_SCHEMA)
     return read_stored(spark, store, FAILURE_TABLE)
 
 
@@ -386,8 +386,8 @@ TASKS = ("order_ingest", "weather_ingest", "synthetic_ingest", "quality_report")
 
 
 def refresh_all(spark: SparkSession, data_dir: str, store_dir: str | None = None,
-                scorer: Scorer = None, dag_id: str = "daily_ingestion",
-                run_time: datetime | None = None) -> DataFrame:
+                scorer: Scorer = None, job: str = "daily_load",
+                run_at: datetime | None = None) -> DataFrame:
     """The daily application: three independent loads, then the quality report.
 
     The order load, the feed load and the contact load run concurrently and
@@ -399,7 +399,7 @@ def refresh_all(spark: SparkSession, data_dir: str, store_dir: str | None = None
     from marketlens.plans.feed import feed_stream
 
     store = _store(spark, store_dir)
-    when = run_time or datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+    when = run_at or datetime.now(timezone.utc)
 
     def orders_load() -> None:
         result = batch_ingest(spark, data_dir, store, scorer)
@@ -444,7 +444,7 @@ def refresh_all(spark: SparkSession, data_dir: str, store_dir: str | None = None
         status["quality_report"] = ("skipped", None)
     failures = [(t, msg) for t, (s, msg) in status.items() if s == "failed"]
     if failures:
-        log_failures(spark.createDataFrame(failures, "task_id string, error_message string"),
-                     store, dag_id, when)
+        log_failures(spark.createDataFrame(failures, "task string, error_text string"),
+                     store, job, when)
     return spark.createDataFrame([(t, *status[t]) for t in TASKS],
                                  "task_id string, status string, error_message string")

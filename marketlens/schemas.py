@@ -99,28 +99,3 @@ FEED_RESPONSE_SCHEMA = T.StructType([
     T.StructField("body", _S),
     T.StructField("ingested_at", T.TimestampType()),
 ])
-
-FEED_LOCATION_SCHEMA = T.StructType([
-    T.StructField("location_id", T.LongType()),
-    T.StructField("location_name", _S),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("active", T.BooleanType()),
-])
-
-JUDGE_REPLY_SCHEMA = T.StructType([
-    T.StructField("reply_id", T.LongType()),
-    T.StructField("dataset", _S),
-    T.StructField("sample_date", T.DateType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("reply", _S),
-    T.StructField("error_message", _S),
-])
-
-FAILURE_LOG_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("dag_id", _S),
-    T.StructField("task_id", _S),
-    T.StructField("execution_date", T.TimestampType()),
-    T.StructField("error_message", _S),
-])
