@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import feed
 from marketlens.session import run_dir
 from marketlens.sources import feed as feed_source
-from marketlens.sources.exports import read_table
+from marketlens.sources.exports import is_path_not_found, read_table, table_path
 from marketlens.sources.store import append_table, read_stored, stored_path
 from marketlens.streaming import feed as streams
 
 FEED_TABLE = "weather_data"
-LANDED_FILE = "feed_responses.parquet"
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +78,28 @@ def _stream_paths(spark: SparkSession, store_dir: str | None, table: str) -> tup
     return stored_path(store, table), stored_path(store, f"_checkpoints/{table}")
 
 
+def _landed(spark: SparkSession, data_dir: str) -> str:
+    """The path of the landed responses; fails when there are none to stream."""
+    _responses(spark, data_dir)
+    return table_path(data_dir, "feed_responses")
+
+
+def _streamed(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A stream's table, which stays empty until a response is accepted."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if not is_path_not_found(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def feed_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stream the landed responses into the append-only feed table; return the table."""
     table, checkpoint = _stream_paths(spark, store_dir, FEED_TABLE)
     streams.wait(streams.start_feed_stream(
-        spark, data_dir, table, checkpoint, file_glob=LANDED_FILE))
-    return spark.read.parquet(table)
+        spark, _landed(spark, data_dir), table, checkpoint))
+    return _streamed(spark, table, streams.FEED_SCHEMA)
 
 
 def feed_unique_stream(spark: SparkSession, data_dir: str,
@@ -91,8 +107,8 @@ def feed_unique_stream(spark: SparkSession, data_dir: str,
     """Stream the landed responses into a feed table holding each response once."""
     table, checkpoint = _stream_paths(spark, store_dir, f"{FEED_TABLE}_unique")
     streams.wait(streams.start_feed_unique_stream(
-        spark, data_dir, table, checkpoint, file_glob=LANDED_FILE))
-    return spark.read.parquet(table)
+        spark, _landed(spark, data_dir), table, checkpoint))
+    return _streamed(spark, table, streams.FEED_SCHEMA)
 
 
 def feed_latest_stream(spark: SparkSession, data_dir: str,
@@ -100,14 +116,14 @@ def feed_latest_stream(spark: SparkSession, data_dir: str,
     """Stream the landed responses into the per-location latest-measurement table."""
     table, checkpoint = _stream_paths(spark, store_dir, "weather_latest")
     streams.wait(streams.start_feed_latest_stream(
-        spark, data_dir, table, checkpoint, file_glob=LANDED_FILE))
-    return spark.read.parquet(table)
+        spark, _landed(spark, data_dir), table, checkpoint))
+    return _streamed(spark, table, streams.LATEST_SCHEMA)
 
 
 def feed_fetch(spark: SparkSession, data_dir: str,
                fetch: Callable[[float, float], tuple[int, str | None]],
                landing_path: str | None = None) -> DataFrame:
-    """Call ``fetch`` once per active location and land the responses."""
+    """Call ``fetch`` once per location and land the responses."""
     locations = read_table(spark, data_dir, "feed_locations")
     landing = landing_path or stored_path(run_dir(spark, "landing"), "feed_responses")
     return feed_source.land_responses(spark, feed_source.fetch_responses(locations, fetch),

@@ -30,12 +30,13 @@ def _caller(fetch: Callable[[float, float], tuple[int, str | None]]):
 
 def fetch_responses(locations: DataFrame,
                     fetch: Callable[[float, float], tuple[int, str | None]],
-                    only_active: bool = True, parallelism: int | None = None) -> DataFrame:
+                    only_active: bool = False, parallelism: int | None = None) -> DataFrame:
     """One landed response per location: ``fetch(latitude, longitude) -> (status, body)``.
 
     ``fetch`` runs on the executors, one call per location row; the
     locations are spread over ``parallelism`` tasks (default: the cluster's
-    default parallelism) so that calls run side by side. A call that raises
+    default parallelism) so that calls run side by side. ``only_active`` leaves
+    out locations that are switched off. A call that raises
     lands as status 599 so that the feed's status filter rejects it.
     ``response_id`` is a hash of the location and landing time.
     """

@@ -20,21 +20,19 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.operators.feed import feed_accept, feed_flatten, payload_fields
 from marketlens.schemas import FEED_RESPONSE_SCHEMA
 
+FEED_SCHEMA = ("response_id bigint, location_id bigint, latitude double, longitude double, "
+               "temperature_2m double, wind_speed_10m double, ingested_at timestamp, "
+               "raw_json string")
 
-def landed_responses(spark: SparkSession, source_path: str,
-                     max_files_per_trigger: int | None = None,
-                     file_glob: str | None = None) -> DataFrame:
-    """Landed responses (Parquet files in a folder) as a stream with a fixed schema.
 
-    ``file_glob`` limits the stream to matching file names, for a landing
-    folder shared with other tables.
-    """
+def landed_responses(spark: SparkSession, source_path: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed responses, a Parquet file or folder, as a stream with a fixed schema."""
     reader = spark.readStream.schema(FEED_RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_path)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{source_path[:-1]}[{source_path[-1]}]")
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -46,14 +44,13 @@ def start_feed_stream(spark: SparkSession, source_path: str, table_path: str,
                       checkpoint_path: str, available_now: bool = True,
                       interval: str = "1 minute",
                       max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None,
                       partition_by_day: bool = False) -> StreamingQuery:
     """Append flattened 200 responses to the feed table. Never deduplicates.
 
     ``partition_by_day`` lays the table out by landing day (``ingest_date``)
     so that readers of a date range touch only those folders.
     """
-    rows = feed_flatten(landed_responses(spark, source_path, max_files_per_trigger, file_glob))
+    rows = feed_flatten(landed_responses(spark, source_path, max_files_per_trigger))
     writer = (with_ingest_date(rows) if partition_by_day else rows).writeStream
     writer = (writer.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_path))
@@ -67,14 +64,14 @@ INGEST_DATE = "ingest_date"
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:
     """Add the landing day (UTC date of ``ingested_at``) used to partition the feed."""
-    return rows.withColumn(INGEST_DATE, F.to_date("ingested_at"))
+    days = F.floor(F.unix_seconds("ingested_at") / 86400).cast("int")
+    return rows.withColumn(INGEST_DATE, F.date_from_unix_date(days))
 
 
 def start_feed_unique_stream(spark: SparkSession, source_path: str, table_path: str,
                              checkpoint_path: str, available_now: bool = True,
                              interval: str = "1 minute", watermark: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             file_glob: str | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append flattened 200 responses, each ``response_id`` once, across restarts.
 
     Without ``watermark`` every seen id stays in the state store (RocksDB in
@@ -83,7 +80,7 @@ def start_feed_unique_stream(spark: SparkSession, source_path: str, table_path:
     than that behind the newest one is dropped as late: use it only when the
     landing delay is known to be shorter.
     """
-    rows = feed_flatten(landed_responses(spark, source_path, max_files_per_trigger, file_glob))
+    rows = feed_flatten(landed_responses(spark, source_path, max_files_per_trigger))
     if watermark:
         rows = rows.withWatermark("ingested_at", watermark).dropDuplicates(
             ["response_id", "ingested_at"])
@@ -94,14 +91,15 @@ def start_feed_unique_stream(spark: SparkSession, source_path: str, table_path:
     return _trigger(writer, available_now, interval).start(table_path)
 
 
-LATEST_COLUMNS = ["location_id", "response_id", "temperature_2m", "wind_speed_10m", "ingested_at"]
+LATEST_SCHEMA = ("location_id bigint, response_id bigint, temperature_2m double, "
+                 "wind_speed_10m double, ingested_at timestamp")
+LATEST_COLUMNS = [column.split()[0] for column in LATEST_SCHEMA.split(", ")]
 
 
 def start_feed_latest_stream(spark: SparkSession, source_path: str, table_path: str,
                              checkpoint_path: str, available_now: bool = True,
                              interval: str = "1 minute",
-                             max_files_per_trigger: int | None = None,
-                             file_glob: str | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep each location's newest accepted measurement in a table.
 
     A streaming aggregate holds, per location, the greatest
@@ -110,8 +108,7 @@ def start_feed_latest_stream(spark: SparkSession, source_path: str, table_path:
     per-location table whole from the aggregate's complete output, which
     makes a replayed batch harmless.
     """
-    accepted = feed_accept(landed_responses(spark, source_path, max_files_per_trigger,
-                                            file_glob))
+    accepted = feed_accept(landed_responses(spark, source_path, max_files_per_trigger))
     fields = payload_fields(F.col("body"))
     newest = (accepted
               .select("location_id", F.struct(
