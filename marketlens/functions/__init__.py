@@ -4,10 +4,10 @@ from marketlens.functions.email import is_valid_email
 from marketlens.functions.hashing import unit_fraction
 from marketlens.functions.money import money_sum
 from marketlens.functions.text import is_missing, map_null_tokens, null_if_token
-from marketlens.functions.timestamps import (is_real_full_time, month_label,
+from marketlens.functions.timestamps import (month_label,
                                              parse_timestamp, year_start)
 
 __all__ = [
     "is_valid_email", "unit_fraction", "money_sum", "is_missing", "map_null_tokens",
-    "null_if_token", "is_real_full_time", "month_label", "parse_timestamp", "year_start",
+    "null_if_token", "month_label", "parse_timestamp", "year_start",
 ]

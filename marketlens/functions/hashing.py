@@ -17,9 +17,3 @@ def unit_fraction(seed: int, *cols: Column | str) -> Column:
     """
     parts = [F.lit(int(seed))] + [F.col(c) if isinstance(c, str) else c for c in cols]
     return F.pmod(F.xxhash64(*parts), F.lit(_SPAN)).cast("double") / float(_SPAN)
-
-
-def md5_int(*cols: Column | str) -> Column:
-    """First 8 hex digits of md5 over the joined values, as a non-negative long."""
-    text = F.concat_ws(":", *[F.col(c) if isinstance(c, str) else c for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")

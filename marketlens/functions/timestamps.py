@@ -53,11 +53,6 @@ def time_of(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("timestamp_ntz")
 
 
-def is_real_full_time(c: Column) -> Column:
-    """True when the text is a real ``YYYY-MM-DD HH:MM:SS`` time; null for null."""
-    return F.when(c.isNotNull(),
-                  c.rlike(FULL_TIME_PATTERN) & c.try_cast("timestamp_ntz").isNotNull())
-
 
 def year_start(year: int) -> Column:
     """Midnight of 1 January of ``year`` as a ``timestamp_ntz`` literal."""
@@ -67,3 +62,12 @@ def year_start(year: int) -> Column:
 def month_label(ts: Column) -> Column:
     """``YYYY-MM`` text of a timestamp."""
     return F.date_format(ts, "yyyy-MM")
+
+
+def wall_seconds(ts: Column) -> Column:
+    """Seconds on the clock since 1970 of a time without zone.
+
+    Differences do not depend on the session's zone or its clock changes.
+    """
+    return (F.unix_date(F.to_date(ts)) * 86400 + F.hour(ts) * 3600
+            + F.minute(ts) * 60 + F.second(ts))

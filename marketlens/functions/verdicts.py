@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.json import json_document
+
 JSON_FENCE = "```json"
 FENCE = "```"
 SCORE_KEY = "quality_score_1_to_10"
@@ -30,7 +32,7 @@ def reply_candidate(reply: Column) -> Column:
 
 def parsed_reply(reply: Column) -> Column:
     """A struct ``(status, score, issues)`` for each reply."""
-    doc = F.try_parse_json(reply_candidate(reply))
+    doc = json_document(reply_candidate(reply))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     score_doc = F.try_variant_get(doc, f"$.{SCORE_KEY}", "variant")
     score_is_number = F.coalesce(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.json import json_document
 from marketlens.operators.metrics import ranked
 
 FEED_COLUMNS = ["response_id", "location_id", "latitude", "longitude", "temperature_2m",
@@ -25,7 +26,7 @@ def feed_accept(responses: DataFrame) -> DataFrame:
 
 def payload_fields(body: Column) -> dict[str, Column]:
     """Latitude, longitude and the current temperature and wind speed of a body."""
-    doc = F.try_parse_json(body)
+    doc = json_document(body)
     return {
         "latitude": F.try_variant_get(doc, "$.latitude", "double"),
         "longitude": F.try_variant_get(doc, "$.longitude", "double"),
@@ -88,7 +89,7 @@ def feed_health_by_location(responses: DataFrame, locations: DataFrame) -> DataF
     without temperature, and the last landing time (zeros where none landed).
     """
     ok = F.col("status_code") == 200
-    doc = F.try_parse_json(F.col("body"))
+    doc = json_document(F.col("body"))
     readable = doc.isNotNull()
     temperature = F.try_variant_get(doc, "$.current.temperature_2m", "double")
     per_location = responses.groupBy("location_id").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions.money import money_sum, round_money
 from marketlens.functions.text import null_if_token
-from marketlens.functions.timestamps import month_label, time_of, year_start
+from marketlens.functions.timestamps import month_label, time_of, year_start, wall_seconds
 
 DELIVERED = "delivered"
 
@@ -278,16 +278,16 @@ def delivery_delay_by_state(customers: DataFrame, orders: DataFrame,
     and customer-delivery time, delivered no earlier than purchased, joined
     to their customers. Each (state, order) counts once: its delivery days
     are the longest among its rows and it is late when any row was
-    delivered on a later calendar day than estimated. ``p90_delivery_days``
+    delivered on a later calendar day than estimated. ``late_share`` is over
+    the orders with a readable estimate. ``p90_delivery_days``
     comes from a bounded quantile sketch, so a dominant state never gathers
     its values in one task.
     """
     purchase = time_of(orders, "order_purchase_timestamp")
     delivered = time_of(orders, "order_delivered_customer_date")
     estimated = time_of(orders, "order_estimated_delivery_date")
-    days = (F.unix_timestamp(delivered.cast("timestamp"))
-            - F.unix_timestamp(purchase.cast("timestamp"))) / 86400.0
-    late = F.coalesce(F.to_date(delivered) > F.to_date(estimated), F.lit(False))
+    days = (wall_seconds(delivered) - wall_seconds(purchase)) / 86400.0
+    late = F.to_date(delivered) > F.to_date(estimated)
     timed = (filter_delivered(orders)
              .select(null_if_token(F.col("order_id")).alias("order_id"),
                      null_if_token(F.col("customer_id")).alias("customer_id"),
@@ -300,8 +300,9 @@ def delivery_delay_by_state(customers: DataFrame, orders: DataFrame,
                 F.count(F.lit(1)).alias("delivered_orders"),
                 F.avg("days").alias("avg_delivery_days"),
                 F.percentile_approx("days", 0.9, accuracy).alias("p90_delivery_days"),
-                F.count_if("late").alias("late_orders"))
-            .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+                F.count_if("late").alias("late_orders"),
+                F.count("late").alias("checked_orders"))
+            .withColumn("late_share", F.try_divide("late_orders", "checked_orders"))
             .orderBy(F.col("delivered_orders").desc(), F.col("customer_state").asc_nulls_last()))
 
 
@@ -324,8 +325,7 @@ def seller_revenue_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
     return (items.select("order_id", "seller_id", "price")
             .join(order_month, "order_id")
             .groupBy("seller_id", "month")
-            .agg(F.count(F.lit(1)).alias("items_sold"), money_sum("price").alias("revenue"))
-            .orderBy(F.col("seller_id").asc_nulls_last(), "month"))
+            .agg(F.count(F.lit(1)).alias("items_sold"), money_sum("price").alias("revenue")))
 
 
 def customer_repeat_rate(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -385,8 +385,7 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFram
                  .agg(F.min("purchased").alias("purchased"), F.min("handed").alias("handed")))
     limit = time_of(items, "shipping_limit_date")
     timed = F.col("purchased").isNotNull() & F.col("handed").isNotNull()
-    days = (F.unix_timestamp(F.col("handed").cast("timestamp"))
-            - F.unix_timestamp(F.col("purchased").cast("timestamp"))) / 86400.0
+    days = (wall_seconds(F.col("handed")) - wall_seconds(F.col("purchased"))) / 86400.0
     late = F.when(F.col("handed").isNotNull() & limit.isNotNull(), F.col("handed") > limit)
     rows = (items.select("order_id", "seller_id", "shipping_limit_date")
             .join(per_order, "order_id")
@@ -397,5 +396,4 @@ def seller_delivery_performance(items: DataFrame, orders: DataFrame) -> DataFram
                 F.count_if("late").alias("late_handoffs"),
                 F.count("late").alias("checked_handoffs"))
             .withColumn("late_share", F.try_divide(F.col("late_handoffs"),
-                                                   F.col("checked_handoffs")))
-            .orderBy(F.col("delivered_items").desc(), F.col("seller_id").asc_nulls_last()))
+                                                   F.col("checked_handoffs"))))

@@ -109,8 +109,9 @@ def rule_flag_sql(dataset: str, df: DataFrame) -> dict[str, str]:
     if dataset == "orders":
         statuses = ", ".join(f"'{x}'" for x in ORDER_STATUSES)
         states.append(f"coalesce(NOT (order_status IN ({statuses})), false)")
-        states.append(f"coalesce({as_time('order_delivered_customer_date')} "
-                      f"< {as_time('order_purchase_timestamp')}, false)")
+        if {"order_delivered_customer_date", "order_purchase_timestamp"} <= set(types):
+            states.append(f"coalesce({as_time('order_delivered_customer_date')} "
+                          f"< {as_time('order_purchase_timestamp')}, false)")
     time_cols = ORDER_TIME_COLUMNS if dataset == "orders" else (
         ["shipping_limit_date"] if dataset == "items" else [])
     for c in time_cols:
@@ -230,8 +231,8 @@ def rule_totals_all(datasets: dict[str, DataFrame], fingerprint: bool = False,
 
 def score_column(bad: Column, rows: Column) -> Column:
     """``max(1, 10 - ceil(100 * bad / rows))`` in exact integer arithmetic; null if empty."""
-    pct = F.floor((bad * 100 + rows - 1) / rows)
-    return F.when(rows > 0, F.greatest(F.lit(1), F.lit(10) - pct).cast("int"))
+    rounded_up = F.call_function("div", bad * 100 + rows - 1, rows)
+    return F.when(rows > 0, F.greatest(F.lit(1), F.lit(10) - rounded_up).cast("int"))
 
 
 def issues_column() -> Column:

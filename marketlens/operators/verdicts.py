@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,7 +69,3 @@ def validation_log(profiles: DataFrame, replies: DataFrame,
                     score_label(F.col("score")).alias("score_label"),
                     F.when(upload, F.lit("PASSED")).otherwise(F.lit("FAILED")).alias("status"),
                     issues_label(F.col("issues")).alias("issues_label")))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -103,7 +103,8 @@ def kpi_total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline count of distinct customer ids (accounts, not persons)."""
-    return metrics.kpi_unique_customers(read_export(spark, data_dir, "customers"))
+    return metrics.kpi_unique_customers(
+        read_export(spark, data_dir, "customers", null_tokens=False))
 
 
 def kpi_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,23 +114,26 @@ def kpi_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_unique_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline count of distinct seller ids among order items."""
-    return metrics.kpi_unique_sellers(read_export(spark, data_dir, "items"))
+    return metrics.kpi_unique_sellers(
+        read_export(spark, data_dir, "items", null_tokens=False))
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline figures side by side in one row."""
-    tables = _exports(spark, data_dir, "orders", "customers", "payments", "items")
-    return metrics.kpi_overview(*tables)
+    return metrics.kpi_overview(*[read_export(spark, data_dir, name, null_tokens=False)
+                                  for name in ("orders", "customers", "payments", "items")])
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated count of distinct customer ids."""
-    return metrics.approx_unique_customers(read_export(spark, data_dir, "customers"))
+    return metrics.approx_unique_customers(
+        read_export(spark, data_dir, "customers", null_tokens=False))
 
 
 def approx_unique_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated count of distinct seller ids among order items."""
-    return metrics.approx_unique_sellers(read_export(spark, data_dir, "items"))
+    return metrics.approx_unique_sellers(
+        read_export(spark, data_dir, "items", null_tokens=False))
 
 
 def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -1,14 +1,5 @@
--- The four headline figures in one row.
--- DuckDB over the landed tables; CSV null tokens count as null.
-WITH c AS (
-  SELECT CASE WHEN customer_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE customer_id END AS customer_id, CASE WHEN customer_unique_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE customer_unique_id END AS customer_unique_id, CASE WHEN customer_zip_code_prefix IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE customer_zip_code_prefix END AS customer_zip_code_prefix, CASE WHEN customer_city IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE customer_city END AS customer_city, CASE WHEN customer_state IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE customer_state END AS customer_state
-  FROM shop_customers
-),
-i AS (
-  SELECT CASE WHEN order_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE order_id END AS order_id, order_item_id, CASE WHEN product_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE product_id END AS product_id, CASE WHEN seller_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE seller_id END AS seller_id, CASE WHEN shipping_limit_date IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE shipping_limit_date END AS shipping_limit_date, price, freight_value
-  FROM order_items
-)
+-- The four headline figures in one row; ids are compared as exact text.
 SELECT (SELECT count(*) FROM shop_orders) AS total_orders,
-       (SELECT count(DISTINCT customer_id) FROM c) AS unique_customers,
+       (SELECT count(DISTINCT customer_id) FROM shop_customers) AS unique_customers,
        (SELECT CAST(round(sum(payment_value), 2) AS DOUBLE) FROM order_payments) AS total_revenue,
-       (SELECT count(DISTINCT seller_id) FROM i) AS unique_sellers
+       (SELECT count(DISTINCT seller_id) FROM order_items) AS unique_sellers

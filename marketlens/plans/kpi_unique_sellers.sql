@@ -1,7 +1,2 @@
--- Distinct seller ids among order items.
--- DuckDB over the landed tables; CSV null tokens count as null.
-WITH i AS (
-  SELECT CASE WHEN order_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE order_id END AS order_id, order_item_id, CASE WHEN product_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE product_id END AS product_id, CASE WHEN seller_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE seller_id END AS seller_id, CASE WHEN shipping_limit_date IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None') THEN NULL ELSE shipping_limit_date END AS shipping_limit_date, price, freight_value
-  FROM order_items
-)
-SELECT count(DISTINCT seller_id) AS unique_sellers FROM i
+-- Distinct seller ids among order items, as exact text.
+SELECT count(DISTINCT seller_id) AS unique_sellers FROM order_items

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality
 from marketlens.schemas import ALL_DATASETS, ORDER_DATASETS, SYNTHETIC
 from marketlens.session import run_dir
 from marketlens.sources.csv import export_csv
-from marketlens.sources.exports import read_export, read_exports, read_table
+from marketlens.sources.exports import is_path_not_found, read_export, read_exports, read_table
 
 
 def _all(spark: SparkSession, data_dir: str, null_tokens: bool = True) -> dict[str, DataFrame]:
@@ -79,9 +82,22 @@ def write_quality_report(spark: SparkSession, contacts: DataFrame | None,
     return result
 
 
+def _if_landed(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None when the table is not there."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if not is_path_not_found(error):
+            raise
+        return None
+
+
 def quality_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Contact list versus customer export: rows, copies, bad emails, missing states."""
-    contacts = read_export(spark, data_dir, SYNTHETIC, null_tokens=False)
-    customers = read_export(spark, data_dir, "customers")
+    """Contact list versus customer export: rows, copies, bad emails, missing states.
+
+    A table that has not landed has no row.
+    """
+    contacts = _if_landed(lambda: read_export(spark, data_dir, SYNTHETIC, null_tokens=False))
+    customers = _if_landed(lambda: read_export(spark, data_dir, "customers"))
     path = report_path or f"{run_dir(spark, 'reports')}/data_quality_report"
     return write_quality_report(spark, contacts, customers, path)

@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
     if master:
         builder = builder.master(master)
     conf = {
+        # A repeated key is valid JSON; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

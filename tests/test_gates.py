@@ -119,14 +119,11 @@ def test_refresh_all_logs_a_failed_load_and_skips_the_report(spark, scratch):
     assert tasks["order_ingest"].status == "success"
     assert tasks["weather_ingest"].status == "failed"
     assert tasks["quality_report"].status == "skipped"
-    log = spark.read.parquet(f"{scratch}/store/task_failures").collect()
-    assert {r.task_id for r in log} == {"weather_ingest", "synthetic_ingest"}
+    log = spark.read.parquet(f"{scratch}/store/load_incidents").collect()
+    assert {r.task for r in log} == {"weather_ingest", "synthetic_ingest"}
     assert not Path(f"{scratch}/store/data_quality_report").exists()
 
 
-def test_unused_fixture_rows_are_consistent():
-    assert len(orders) == 7 and len(items) == 4 and len(payments) == 6
-
 
 def test_upload_from_csv_files(spark, scratch):
     from marketlens.sources.store import query_stored
@@ -204,7 +201,7 @@ def test_successful_daily_run_writes_the_quality_report(spark, scratch, sf0001):
                                                              f"{scratch}/store").collect()}
     assert tasks == {t: "success" for t in ingest.TASKS}
     assert len(_csv_files(f"{scratch}/store/data_quality_report")) == 1
-    assert not table_exists(spark, f"{scratch}/store", "task_failures")
+    assert not table_exists(spark, f"{scratch}/store", "load_incidents")
 
 
 def test_empty_dataset_is_unscored(spark):
