@@ -9,7 +9,7 @@ form a class. The join is exact (n-grams are compared by 56-bit hashes):
    over all documents. Sets similar enough share several of their first
    n-grams (the prefix), so a document with too few shared ones has no partner.
 3. Documents that share a prefix n-gram meet in one task, where a prefix tree
-   finds the links between them (:mod:`marketlens.llm.set_trie`). A group too
+   finds the links between them (:mod:`marketlens.llm.set_trie`). A meeting too
    large for a task is cut into blocks, and every two blocks meet. Tasks give
    a few links per document, never all pairs.
 4. Linked documents are joined into classes.
@@ -117,7 +117,7 @@ def _signatures(docs: DataFrame, n: int, num: int, den: int, rarity: np.ndarray)
 
 
 def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Which documents meet in which task: ``ngram, block_a, block_b, doc_id``.
+    """Which documents meet in which task: ``meeting, block_a, block_b, doc_id``.
 
     If two sets have at least ``least`` n-grams in common, then the first
     ``SHARED`` common ones lie in the first ``size - least + SHARED`` n-grams
@@ -131,19 +131,20 @@ def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
     able = (met.groupBy("doc_id").agg(F.count("*").alias("found"), F.first("least").alias("least"))
             .where(F.col("found") >= F.least("least", F.lit(SHARED))).select("doc_id"))
     meeting = met.where("place <= n_shingles - least").join(able, "doc_id")
-    # Groups with the same members need to meet once only.
-    groups = (meeting.groupBy("ngram")
-              .agg(F.count("*").alias("members"), F.sum("n_shingles").alias("load"),
-                   F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
-              .where("members > 1").groupBy("members", "load", "who")
-              .agg(F.min("ngram").alias("ngram"))
-              .select("ngram", F.ceil(F.col("load") / BLOCK).cast("int").alias("blocks")))
+    # The documents of an n-gram meet at the smallest of them. Near duplicates
+    # share many n-grams and so meet in few places, not in one per n-gram.
+    places = (meeting.groupBy("ngram").agg(F.min("doc_id").alias("place"),
+                                           F.count("*").alias("members"))
+              .where("members > 1").select("ngram", F.col("place").alias("meeting")))
+    pairs = meeting.join(places, "ngram").select("meeting", "doc_id", "n_shingles").distinct()
+    groups = pairs.groupBy("meeting").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != F.col("own")))
-    return (meeting.join(groups, "ngram").withColumn("own", own)
+    return (pairs.join(groups, "meeting").withColumn("own", own)
             .withColumn("other", F.explode(others))
-            .select("ngram", F.least("own", "other").alias("block_a"),
+            .select("meeting", F.least("own", "other").alias("block_a"),
                     F.greatest("own", "other").alias("block_b"), "doc_id"))
 
 
@@ -166,7 +167,7 @@ def _links(members: DataFrame, num: int, den: int) -> DataFrame:
         moved = to != np.arange(len(to))
         return pd.DataFrame({"a": ids[moved], "b": ids[to[moved]]})
 
-    return members.groupBy("ngram", "block_a", "block_b").applyInPandas(link, "a long, b long")
+    return members.groupBy("meeting", "block_a", "block_b").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
