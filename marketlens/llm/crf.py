@@ -17,7 +17,7 @@ class LinearChainCRF:
         self.move = np.zeros((labels, labels))
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
-        return self.emit[features].sum(axis=-2)
+        return sum(self.emit[features[..., i]] for i in range(features.shape[-1]))
 
     def train(self, features: np.ndarray, labels: np.ndarray, real: np.ndarray,
               steps: int = 150, rate: float = 0.1, shrink: float = 1e-3) -> None:

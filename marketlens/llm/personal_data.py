@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,7 @@ _DIGITS = re.compile(r"[0-9][0-9a-fA-F]*")
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 _NEAR = 32        # characters on either side of a digit that are decoded with it
 _LONGEST = 64     # tokens that a stretch is decoded in at a time
+TOGETHER = 256    # texts that are decoded side by side
 
 Span = tuple[str, int, int]
 
@@ -248,7 +250,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     labeller = Labeller()
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, TOGETHER):
             spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in found]
                      for found in find_spans(texts_of(batch), labeller)]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
@@ -270,11 +272,14 @@ def redact(documents: DataFrame) -> DataFrame:
     labeller = Labeller()
 
     @F.pandas_udf("string")
-    def clean(texts):
-        filled = texts.fillna("")
-        return texts.where(texts.isna(), [
-            replace_spans(t, s) for t, s in zip(filled, find_spans(list(filled), labeller),
-                                                strict=True)])
+    def clean(texts: pd.Series) -> pd.Series:
+        filled, cleaned = list(texts.fillna("")), []
+        for at in range(0, len(filled), TOGETHER):
+            part = filled[at:at + TOGETHER]
+            cleaned += [replace_spans(t, s) for t, s in
+                        zip(part, find_spans(part, labeller), strict=True)]
+        # Objects, since an array of fixed-width text is as wide as the longest.
+        return pd.Series(cleaned, texts.index, dtype=object).mask(texts.isna(), None)
 
     return documents.withColumn("text", clean("text"))
 
