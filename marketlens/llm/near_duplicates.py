@@ -37,7 +37,8 @@ from marketlens.llm.tables import list_array, pieces, read_landed, stage, texts_
 from marketlens.llm.words import RollingHash, hashes
 
 COUNTERS = 1 << 16  # word counts are kept by hash, in a table of this fixed size
-SHARED = 8          # how many n-grams two similar prefixes must have in common
+SHARED = 16         # similar prefixes share one n-gram for so many in a set, and
+LEAST_SHARED = 8    # this many at least
 BLOCK = 1 << 21     # n-grams that one side of a task holds at most, 16 MB
 
 
@@ -105,7 +106,8 @@ def _signatures(docs: DataFrame, n: int, num: int, den: int, rarity: np.ndarray)
         rolling = RollingHash()
         for batch in pieces(batches):
             sets = [ngram_set(t, n, rarity, rolling) for t in texts_of(batch)]
-            prefixes = [s[:len(s) - -(-num * len(s) // den) + SHARED].view(np.int64) for s in sets]
+            prefixes = [s[:len(s) - -(-num * len(s) // den) + max(LEAST_SHARED, len(s) // SHARED)]
+                        .view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -119,9 +121,10 @@ def _signatures(docs: DataFrame, n: int, num: int, den: int, rarity: np.ndarray)
 def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
     """Which documents meet in which task: ``meeting, block_a, block_b, doc_id``.
 
-    If two sets have at least ``least`` n-grams in common, then the first
-    ``SHARED`` common ones lie in the first ``size - least + SHARED`` n-grams
-    of both, and the first common one in the first ``size - least + 1``.
+    If two sets have at least ``least`` n-grams in common, then for any smaller
+    ``k`` the first ``k`` common ones lie in the first ``size - least + k``
+    n-grams of both. Sets are compared at a ``k`` that grows with ``least``, as
+    chance finds do, and meet at the first common one, where ``k`` is 1.
     """
     least = F.ceil(F.col("n_shingles") * num / F.lit(den))
     prefix = sets.select("doc_id", "n_shingles", least.alias("least"),
@@ -129,7 +132,8 @@ def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
     shared = prefix.groupBy("ngram").count().where("count > 1").select("ngram")
     met = stage(prefix.join(shared, "ngram"), "shared_prefixes")
     able = (met.groupBy("doc_id").agg(F.count("*").alias("found"), F.first("least").alias("least"))
-            .where(F.col("found") >= F.least("least", F.lit(SHARED))).select("doc_id"))
+            .where(F.col("found") >= F.least("least", F.greatest(
+                F.lit(LEAST_SHARED), F.floor(F.col("least") / SHARED)))).select("doc_id"))
     meeting = met.where("place <= n_shingles - least").join(able, "doc_id")
     # The documents of an n-gram meet at the smallest of them. Near duplicates
     # share many n-grams and so meet in few places, not in one per n-gram.
