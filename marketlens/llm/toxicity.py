@@ -232,8 +232,9 @@ def train_toxicity(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityM
     for part in range(PARTS):
         rows = [r for r in sample if r["part"] == part]
         others = slot_weights(counts.sum(axis=0) - counts[part], documents - totals[part])
-        for row, x in zip(rows, WordInputs(others).of_texts([r["text"] for r in rows]),
-                          strict=True):
+        inputs = WordInputs(others)
+        for row in rows:
+            x, = inputs.of_texts([row["text"]])
             if len(x):
                 found.append(_telling_windows(x, row["toxic"]))
     network = WindowNetwork()
