@@ -232,7 +232,7 @@ def train_toxicity(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityM
     for part in range(PARTS):
         rows = [r for r in sample if r["part"] == part]
         others = slot_weights(counts.sum(axis=0) - counts[part], documents - totals[part])
-        inputs = WordInputs(others)
+        inputs = WordInputs(others, keep=50_000)
         for row in rows:
             x, = inputs.of_texts([row["text"]])
             if len(x):
