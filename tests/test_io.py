@@ -41,7 +41,7 @@ def test_replace_is_idempotent_and_ready_needs_all(spark, scratch):
     assert all(r.ready for r in tables_ready(spark, store).collect())
 
 
-def test_fetch_lands_one_response_per_active_location(spark, scratch):
+def test_fetch_lands_one_response_per_location(spark, scratch):
     import json
 
     from marketlens.sources.feed import fetch_responses, land_responses
@@ -57,7 +57,9 @@ def test_fetch_lands_one_response_per_active_location(spark, scratch):
         return 200, json.dumps({"latitude": lat, "longitude": lon,
                                 "current": {"temperature_2m": 20.0, "wind_speed_10m": 3.0}})
 
-    landed = land_responses(spark, fetch_responses(locations, fetch), f"{scratch}/landing")
+    landed = land_responses(spark, fetch_responses(locations, fetch, only_active=True),
+                            f"{scratch}/landing")
+    assert fetch_responses(locations, fetch).count() == 3
     got = {r.location_id: r for r in landed.collect()}
     assert set(got) == {1, 2}
     assert got[1].status_code == 200 and got[2].status_code == 599
