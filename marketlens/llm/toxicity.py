@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,16 +228,16 @@ def train_toxicity(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityM
     keep = F.when(F.col("toxic") == 1, F.lit(per_label / documents[1])).otherwise(
         F.lit(per_label / documents[0]))
     sample = (known.where((unit_fraction(1, "doc_id") < keep) & (F.length("text") <= LONGEST))
-              .orderBy("doc_id").collect())
+              .orderBy("doc_id").toArrow())
     found = []
     for part in range(PARTS):
-        rows = [r for r in sample if r["part"] == part]
+        rows = sample.filter(pc.field("part") == part)
         others = slot_weights(counts.sum(axis=0) - counts[part], documents - totals[part])
         inputs = WordInputs(others, keep=50_000)
-        for row in rows:
-            x, = inputs.of_texts([row["text"]])
+        for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
+            x, = inputs.of_texts([text.as_py()])
             if len(x):
-                found.append(_telling_windows(x, row["toxic"]))
+                found.append(_telling_windows(x, toxic.as_py()))
     network = WindowNetwork()
     if found:
         x = np.concatenate([x for x, _, _ in found])
@@ -276,9 +277,9 @@ def _count_slots(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                                              ["slot", "documents"])
 
     rows = (known.select("text", "toxic", "part").mapInArrow(count, "slot long, documents long")
-            .groupBy("slot").agg(F.sum("documents").alias("documents")).toPandas())
+            .groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow())
     total = np.zeros(size + PARTS * 2)
-    total[rows["slot"]] = rows["documents"]
+    total[rows["slot"].to_numpy()] = rows["documents"].to_numpy()
     return total[:size].reshape(PARTS, 2, SLOTS), total[size:].reshape(PARTS, 2)
 
 
