@@ -216,23 +216,29 @@ class ToxicityModel:
         return scores
 
 
-def train_toxicity(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel | None:
-    """A model from ``doc_id, text, toxic``; None unless both labels occur."""
-    known = labelled.where("doc_id is not null and toxic in (0, 1) and length(text) > 0").select(
-        "doc_id", "text", F.col("toxic").cast("int").alias("toxic"),
+def train_toxicity(documents: DataFrame, labels: DataFrame,
+                   per_label: int = PER_LABEL) -> ToxicityModel | None:
+    """A model from ``doc_id, text`` and ``doc_id, toxic``; None unless both labels occur."""
+    texts = documents.where("length(text) > 0").select("doc_id", "text")
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"),
         F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"))
-    counts, totals = _count_slots(known)
-    documents = totals.sum(axis=0)
-    if not documents.all():
+    # Labels are as many as documents, so both sides are dealt by id at every size.
+    counts, totals = _count_slots(texts.join(known.hint("shuffle_hash"), "doc_id"))
+    documents_by_label = totals.sum(axis=0)
+    if not documents_by_label.all():
         return None
-    keep = F.when(F.col("toxic") == 1, F.lit(per_label / documents[1])).otherwise(
-        F.lit(per_label / documents[0]))
-    sample = (known.where((unit_fraction(1, "doc_id") < keep) & (F.length("text") <= LONGEST))
+    keep = F.when(F.col("toxic") == 1, F.lit(per_label / documents_by_label[1])).otherwise(
+        F.lit(per_label / documents_by_label[0]))
+    # About ``per_label`` rows of each label are left here, few enough to broadcast.
+    chosen = F.broadcast(known.where(unit_fraction(1, "doc_id") < keep))
+    sample = (texts.where(F.length("text") <= LONGEST).join(chosen, "doc_id")
               .orderBy("doc_id").toArrow())
     found = []
     for part in range(PARTS):
         rows = sample.filter(pc.field("part") == part)
-        others = slot_weights(counts.sum(axis=0) - counts[part], documents - totals[part])
+        others = slot_weights(counts.sum(axis=0) - counts[part],
+                              documents_by_label - totals[part])
         inputs = WordInputs(others, keep=50_000)
         for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
             x, = inputs.of_texts([text.as_py()])
@@ -245,7 +251,7 @@ def train_toxicity(labelled: DataFrame, per_label: int = PER_LABEL) -> ToxicityM
         if 0 < truth.sum() < len(truth):
             network.train(np.ascontiguousarray(x.transpose(1, 2, 0)),
                           np.concatenate([r for _, r, _ in found]).T, truth)
-    return ToxicityModel(slot_weights(counts.sum(axis=0), documents), network)
+    return ToxicityModel(slot_weights(counts.sum(axis=0), documents_by_label), network)
 
 
 def _telling_windows(inputs: np.ndarray, toxic: int) -> tuple[np.ndarray, ...]:
@@ -302,7 +308,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all landed documents; a fifth of the labels is held out of training."""
     documents = read_landed(spark, data_dir, "documents")
     labels = read_landed(spark, data_dir, "labels").select("doc_id", "toxic").where(fold(5) != 0)
-    model = train_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = train_toxicity(documents, labels)
     return score_toxicity(documents, model).select(
         "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

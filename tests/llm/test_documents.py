@@ -186,7 +186,7 @@ def test_models_without_labels(spark):
     tagger = language_id.train_tagger(docs.where("false"))
     assert {(r.lang_pred, r.score) for r in
             language_id.identify_languages(docs, tagger).collect()} == {("und", 0.0)}
-    model = toxicity.train_toxicity(docs.selectExpr("*", "0 as toxic"))
+    model = toxicity.train_toxicity(docs, docs.selectExpr("doc_id", "0 as toxic"))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
 
 
