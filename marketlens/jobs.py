@@ -7,7 +7,7 @@ service) take a callable and are run from Python, not from this catalogue.
 
 from __future__ import annotations
 
-from marketlens.plans import cleaning, dashboard, feed, ingest, quality, samples, verdicts
+from marketlens.plans import cleaning, dashboard, feed, ingest, orders, quality, samples, verdicts
 
 JOBS = {
     # cleaning
@@ -42,6 +42,14 @@ JOBS = {
     "customer_repeat_rate": dashboard.customer_repeat_rate,
     "payment_installment_profile": dashboard.payment_installment_profile,
     "seller_delivery_performance": dashboard.seller_delivery_performance,
+    # order analysis
+    "order_facts": orders.order_facts,
+    "payment_mismatches": orders.payment_mismatches,
+    "products_bought_together": orders.products_bought_together,
+    "customer_cohorts": orders.customer_cohorts,
+    "state_seller_flows": orders.state_seller_flows,
+    "standard_city_names": orders.standard_city_names,
+    "mixed_format_orders": orders.mixed_format_orders,
     # quality
     "rule_score": quality.rule_score,
     "rule_violation_counts": quality.rule_violation_counts,

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.formats import EXPORT_FORMATS, parse_formats
 from marketlens.functions.timestamps import time_of
-from marketlens.schemas import ITEM_TIME_COLUMNS, ORDER_TIME_COLUMNS
+from marketlens.schemas import EXPORT_SCHEMAS, ITEM_TIME_COLUMNS, ORDER_TIME_COLUMNS
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:
@@ -74,3 +75,19 @@ def clean_for_upload(dataset: str, df: DataFrame) -> DataFrame:
     if dataset == "orders":
         return clean_orders_upload(df)
     return drop_exact_duplicates(df)
+
+
+def clean_mixed_orders(orders: DataFrame,
+                       formats: tuple[str, ...] = EXPORT_FORMATS) -> DataFrame:
+    """Distinct orders whose times come in several formats.
+
+    ``unreadable`` names the time columns that hold text but no readable time,
+    so that a new format is noticed instead of lost.
+    """
+    columns = EXPORT_SCHEMAS["orders"].names
+    times = [c for c in columns if c in ORDER_TIME_COLUMNS]
+    parsed = {c: parse_formats(F.col(c), formats) for c in times}
+    failed = F.array(*[F.when(F.col(c).isNotNull() & parsed[c].isNull(), F.lit(c)) for c in times])
+    return orders.select(*columns).distinct().select(
+        *[parsed[c].alias(c) if c in parsed else F.col(c) for c in columns],
+        F.array_compact(failed).alias("unreadable"))

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["shop_customers", "shop_orders", "order_items", "order_payments", "feed_locations",
-          "feed_responses", "synthetic_customers", "judge_replies"]
+          "feed_responses", "synthetic_customers", "judge_replies", "sellers"]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
