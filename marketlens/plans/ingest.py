@@ -25,7 +25,7 @@ from marketlens.operators.verdicts import THRESHOLD
 from marketlens.plans.quality import write_quality_report
 from marketlens.schemas import BATCH_TIME_COLUMNS, ORDER_DATASETS, REQUIRED_COLUMNS, SYNTHETIC
 from marketlens.session import run_dir, shared_dir
-from marketlens.sources.csv import export_csv, read_csv_text
+from marketlens.sources.csv import csv_scan, export_csv, read_csv_text
 from marketlens.sources.exports import bind_schema, read_export, read_exports, read_table
 from marketlens.sources.store import (append_table, read_stored, replace_tables,
                                       stored_path, table_exists)
@@ -161,6 +161,22 @@ def batch_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     that time parsing creates by row fingerprints (see ``quality.rule_totals``).
     """
     exports = read_exports(spark, data_dir, list(ORDER_DATASETS), skip_missing=True)
+    return load_exports(spark, exports, store_dir, scorer, threshold, fingerprint)
+
+
+def batch_csv(spark: SparkSession, paths: dict[str, str], store_dir: str | None = None,
+              scorer: Scorer = "rules", threshold: float = THRESHOLD,
+              multiline: bool = True) -> DataFrame:
+    """The daily load of CSV exports given as ``dataset -> path``; see ``batch_ingest``."""
+    exports = {name: csv_scan(spark, paths[name], name, multiline)
+               for name in ORDER_DATASETS if name in paths}
+    return load_exports(spark, exports, store_dir, scorer, threshold)
+
+
+def load_exports(spark: SparkSession, exports: dict[str, DataFrame],
+                 store_dir: str | None = None, scorer: Scorer = "rules",
+                 threshold: float = THRESHOLD, fingerprint: bool = False) -> DataFrame:
+    """Clean, score and store exports that were read already; see ``batch_ingest``."""
     grouped = _checkpointed(spark, {
         name: cleaning.coerce_timestamps(quality.distinct_rows(raw),
                                          BATCH_TIME_COLUMNS.get(name, []))

@@ -10,6 +10,10 @@ import pytest
 from marketlens.functions.formats import parse_format
 from marketlens.operators import cleaning, orders, places
 from marketlens.plans import orders as plans
+from marketlens.plans.stored_reports import csv_load_report
+from marketlens.schemas import ORDER_DATASETS
+from marketlens.sources.csv import export_csv
+from marketlens.sources.store import table_exists
 from tests.fixtures import ITEMS, ORDERS, PAYMENTS, hand_tables
 
 
@@ -69,3 +73,34 @@ def test_a_format_must_name_a_whole_date(spark):
     from pyspark.sql import functions as F
     with pytest.raises(ValueError, match="needs YYYY"):
         parse_format(F.lit("x"), "MM/YYYY")
+
+
+def _write_csv(spark, data: str, folder: str) -> dict[str, str]:
+    paths = {}
+    for name, table in ORDER_DATASETS.items():
+        paths[name] = f"{folder}/{name}_csv"
+        export_csv(spark.read.parquet(f"{data}/{table}.parquet"), paths[name])
+    return paths
+
+
+def test_reports_of_a_csv_load_equal_those_of_its_tables(spark, sf0001, scratch):
+    store = f"{scratch}/store"
+    got = csv_load_report(spark, _write_csv(spark, sf0001, scratch), store).collect()
+    lines = {(r["report"], r["label"]): (r["count"], r["value"]) for r in got}
+    assert len(lines) == len(got)
+    stored = {name: spark.read.parquet(f"{store}/{name}") for name in ORDER_DATASETS}
+    assert all(lines["load", name][0] == df.count() for name, df in stored.items())
+    assert lines["kpi_overview", "total_orders"] == (stored["orders"].count(), None)
+    months = [v for (report, _), v in lines.items() if report == "monthly_trend"]
+    joined = stored["orders"].where("order_purchase_timestamp >= '2017-01-01'").join(
+        stored["payments"], "order_id")
+    assert months and sum(count for count, _ in months) == joined.count()
+
+
+def test_a_failed_load_reports_and_stores_nothing_else(spark, scratch):
+    data = hand_tables(spark, scratch)
+    spark.createDataFrame([("o1", 1, "boleto", -5, D("-1.00"))], PAYMENTS).write.mode(
+        "overwrite").parquet(f"{data}/order_payments.parquet")
+    got = csv_load_report(spark, _write_csv(spark, data, scratch), f"{scratch}/store").collect()
+    assert {r["report"] for r in got} == {"load"}
+    assert not table_exists(spark, f"{scratch}/store", "orders")
