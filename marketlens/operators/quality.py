@@ -21,6 +21,7 @@ group contributes its copy count.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -213,14 +214,15 @@ def _dataset_names(datasets: dict[str, DataFrame]) -> DataFrame:
 
 
 def rule_totals_all(datasets: dict[str, DataFrame], fingerprint: bool = False,
-                    distinct: bool = False) -> DataFrame:
+                    distinct: Collection[str] = ()) -> DataFrame:
     """``rule_totals`` of several datasets with a single final aggregation.
 
     The copy-counted rows of all datasets are unioned and summed by dataset
     in one shuffle, instead of one single-partition merge per dataset.
-    Datasets with no rows are reported with zero counts.
+    Datasets with no rows are reported with zero counts. ``distinct`` names
+    the datasets without repeated rows, which need no grouping.
     """
-    groups = _union([_rule_groups(name, df, fingerprint, distinct)
+    groups = _union([_rule_groups(name, df, fingerprint, name in distinct)
                      for name, df in datasets.items()])
     totals = _totals(groups)
     present = _dataset_names(datasets)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +81,7 @@ def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
 def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
                        cleaned: dict[str, DataFrame], scorer: Scorer,
                        extra: list[DataFrame] = (), fingerprint: bool = False,
-                       distinct: bool = False):
+                       distinct: Collection[str] = ()):
     """Sizes and verdicts of every dataset, computed in as few jobs as possible.
 
     With the rule scorer, sizes and rule totals of all datasets are branches
@@ -89,7 +89,7 @@ def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
     Verdicts are ``(score, issues, status)`` with status ``OK``, ``UNSCORED``
     or ``ERROR`` (a model reply that could not be read). ``extra`` frames
     (with a ``_kind`` column) join the same job; their rows come back third.
-    ``distinct`` says the cleaned frames hold no repeated rows, so rule
+    ``distinct`` names the cleaned frames without repeated rows, for which rule
     scoring needs no grouping; ``fingerprint`` groups by row fingerprints.
     """
     frames = _sizes(grouped)
@@ -182,8 +182,10 @@ def load_exports(spark: SparkSession, exports: dict[str, DataFrame],
                                          BATCH_TIME_COLUMNS.get(name, []))
         for name, raw in exports.items()})
     cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
+    # Only parsing times can make new copies of rows that were distinct before.
+    settled = [name for name in cleaned if name not in BATCH_TIME_COLUMNS]
     counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer,
-                                          fingerprint=fingerprint)
+                                          fingerprint=fingerprint, distinct=settled)
     results, all_pass = [], True
     for name in cleaned:
         score, issues, status = scores[name]
@@ -253,7 +255,7 @@ def upload_exports(spark: SparkSession, raws: dict[str, DataFrame],
     grouped = _checkpointed(spark, {name: quality.distinct_rows(df)
                                     for name, df in parsed.items()})
     cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
-    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer, distinct=True)
+    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer, distinct=cleaned)
     results = []
     for name in ORDER_DATASETS:
         if name in schema_errors:
