@@ -15,6 +15,7 @@ class LinearChainCRF:
     def __init__(self, features: int, labels: int):
         self.emit = np.zeros((features, labels))
         self.move = np.zeros((labels, labels))
+        self.start = np.zeros(labels)     # for decoding only, as is a move of minus infinity
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
         return sum(self.emit[features[..., i]] for i in range(features.shape[-1]))
@@ -66,17 +67,32 @@ class LinearChainCRF:
         marginal = ahead * back
         return marginal / marginal.sum(axis=-1, keepdims=True), pairs
 
-    def decode(self, features: np.ndarray) -> np.ndarray:
-        """The best label sequence of each row (Viterbi, all rows at once)."""
-        emit = self.emissions(features)
-        n, length, _ = emit.shape
-        best, came = emit[:, 0], []
-        for t in range(1, length):
-            paths = best[:, :, None] + self.move
-            came.append(paths.argmax(axis=1))
-            best = paths.max(axis=1) + emit[:, t]
-        labels = np.empty((n, length), np.int64)
-        labels[:, -1] = best.argmax(axis=1)
-        for t in range(length - 1, 0, -1):
-            labels[:, t - 1] = came[t - 1][np.arange(n), labels[:, t]]
-        return labels
+    def decode(self, sequences: list[np.ndarray]) -> list[np.ndarray]:
+        """The best label sequence of each (Viterbi over its whole length).
+
+        Sequences may have any lengths but 0. They advance side by side, the
+        longest first, so that those still running are always the first ones.
+        """
+        lengths = np.array([len(s) for s in sequences])
+        ends = np.cumsum(lengths)
+        rank = np.argsort(np.argsort(-lengths, kind="stable"))
+        running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        begin = np.append(0, np.cumsum(running))
+        # Tokens are laid out by their place in the sequence, then by rank.
+        place = begin[np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)]
+        place += np.repeat(rank, lengths)
+        tokens = np.concatenate(sequences)
+        tokens[place] = tokens.copy()
+        emit = self.emissions(tokens)
+        came = np.zeros(emit.shape, np.uint8)
+        best = emit[:len(lengths)] + self.start
+        for n, low, high in zip(running[1:], begin[1:-1], begin[2:], strict=True):
+            paths = best[:n, :, None] + self.move
+            came[low:high] = paths.argmax(axis=1)
+            best[:n] = paths.max(axis=1) + emit[low:high]
+        labels = np.empty(len(emit), np.int64)
+        last, rows = best.argmax(axis=1), np.arange(len(lengths))
+        for n, low, high in zip(running[::-1], begin[-2::-1], begin[:0:-1], strict=True):
+            labels[low:high] = last[:n]
+            last[:n] = came[low:high][rows[:n], last[:n]]
+        return np.split(labels[place], ends[:-1])

@@ -7,7 +7,7 @@ numbers. It learns from the small labelled table below.
 
 The labeller gives a label only near a digit, since each of its kinds holds
 one. A text is therefore read whole, but only the stretches around digits
-are decoded, all stretches of a batch at once.
+are decoded, each as a whole and all stretches of a batch at once.
 
 Defined cases: null and empty texts have no spans; repeated rows each get
 their own; other columns are ignored, or kept by :func:`redact`.
@@ -49,6 +49,10 @@ tel. {local_phone:999 999 9999} w
 w phone: {local_phone:(999) 999-9999}.
 w ssn {national_id:999-99-9999} w w
 w id number {national_id:999-99-9999}.
+w 99 phone {local_phone:(999) 999-9999}, 9 w phone {local_phone:(999) 999-9999}; call 9
+call {local_phone:999-999-9999} call {local_phone:999-999-9999} 999 w call {local_phone:999-999-9999}
+9999 tel. {local_phone:999 999 9999}, tel. {local_phone:999 999 9999} w 99 phone {local_phone:999-999-9999}
+w ssn {national_id:999-99-9999}, 99 ssn {national_id:999-99-9999} phone {local_phone:(999) 999-9999} 99.9
 w w commit HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH w w
 w checksum HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH w w
 w w HHHHHHHHHHHHHHHH w w
@@ -74,10 +78,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_DIGITS = re.compile(r"[0-9][0-9a-fA-F]*")
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-_NEAR = 32        # characters on either side of a digit that are decoded with it
-_LONGEST = 64     # tokens that a stretch is decoded in at a time
+_DIGITS = re.compile(r"[0-9][^\W_]*+")
+_REST = re.compile(r"[^\W_]*+")
+_NEAR = 32        # characters on either side of a token with digits that are decoded with it
 TOGETHER = 256    # texts that are decoded side by side
 
 Span = tuple[str, int, int]
@@ -134,6 +138,10 @@ class Labeller:
         labels[real] = np.concatenate([y for _, y in rows])
         self.crf = LinearChainCRF(len(self.numbers) + 1, len(self.labels))
         self.crf.train(features, labels, real)
+        for i, label in enumerate(self.labels):
+            if label[0] == "I":     # goes on with a span, so only one of its kind comes before
+                self.crf.start[i] = -np.inf
+                self.crf.move[[x[2:] != label[2:] for x in self.labels], i] = -np.inf
 
     def _label(self, token: tuple[int, int], spans: list[Span]) -> int:
         for kind, start, end in spans:
@@ -171,23 +179,20 @@ class Labeller:
         for row, text in enumerate(texts):
             for start, end in _stretches(text):
                 tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
-                numbers = self._features(text, tokens)
-                for at in range(0, len(tokens), _LONGEST):
-                    places.append((row, tokens[at:at + _LONGEST]))
-                    features.append(numbers[at:at + _LONGEST])
+                places.append((row, tokens))
+                features.append(self._features(text, tokens))
         if places:
-            padded, _ = _pad(features)
-            for (row, tokens), labels in zip(places, self.crf.decode(padded), strict=True):
+            for (row, tokens), labels in zip(places, self.crf.decode(features), strict=True):
                 found[row] += self._read(texts[row], tokens, labels)
         return found
 
     def _read(self, text: str, tokens: list[tuple[int, int]], labels: np.ndarray) -> list[Span]:
         spans: list[Span] = []
-        for (start, end), label in zip(tokens, labels, strict=False):
+        for (start, end), label in zip(tokens, labels, strict=True):
             prefix, _, kind = self.labels[label].partition("-")
             if prefix == "B":
                 spans.append((kind, start, end))
-            elif prefix == "I" and spans and spans[-1][0] == kind:
+            elif prefix == "I":
                 spans[-1] = (kind, spans[-1][1], end)
         return [s for s in spans if any(c.isdigit() for c in text[s[1]:s[2]])]
 
@@ -209,21 +214,26 @@ def _fill(line: str, draw: random.Random) -> tuple[str, list[Span]]:
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of the text around digits, cut at white space."""
+    """Parts of the text around tokens with digits, cut between tokens."""
     start = end = -1
     for m in _DIGITS.finditer(text):
-        low, high = max(0, m.start() - _NEAR), min(len(text), m.end() + _NEAR)
+        low = _token_start(text, max(0, _token_start(text, m.start()) - _NEAR))
         if low > end:
             if end >= 0:
                 yield start, end
             start = low
-            while 0 < start < m.start() and not text[start - 1].isspace():
-                start += 1
-        end = high
+        end = _REST.match(text, min(len(text), m.end() + _NEAR)).end()
     if end >= 0:
         yield start, end
 
 
+def _token_start(text: str, at: int) -> int:
+    """Where the token that holds the character at ``at`` begins."""
+    while at and text[at].isalnum() and text[at - 1].isalnum():
+        at -= 1
+    return at
+
+
 def _pad(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(s) for s in sequences])
     real = np.arange(lengths.max()) < lengths[:, None]
@@ -302,7 +312,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{kind}") for kind in BASE_KINDS]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))

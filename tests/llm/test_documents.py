@@ -135,12 +135,37 @@ def test_personal_data_patterns_and_labels():
     assert personal_data.replace_spans(text, spans[0]).startswith("mail [email], 10.0.0.256 or [ip]")
 
 
+def test_personal_data_anywhere_in_dense_text():
+    # Made-up numbers and tokens.
+    labeller = personal_data.Labeller()
+    contacts = [f"{i} w phone (212) 555-{1000 + i}" for i in range(300)]
+    text = "; ".join(contacts)
+    found = [text[a:b] for _, a, b in personal_data.find_spans([text], labeller)[0]]
+    assert found == [c[-14:] for c in contacts]
+    texts = ["7 " * before + "ssn 078-05-1120" + " 7" * 90 for before in range(90)]
+    assert [[t[a:b] for _, a, b in spans] for t, spans in
+            zip(texts, personal_data.find_spans(texts, labeller), strict=True)] == [["078-05-1120"]] * 90
+    secret = "feedbeefcafe0123456789abcdefabcdefabcdefabcdefabcdefabcdefabcdef"
+    packed = f'{{"name":"{"x" * 40}","token":"{secret}","next":"y"}}'
+    assert personal_data.replace_spans(packed, personal_data.find_spans([packed], labeller)[0]) \
+        == packed.replace(secret, "[secret]")
+
+
 def test_personal_data_of_odd_rows(spark):
     found = personal_data.personal_data(frame(spark)).collect()
     assert len(found) == len(odd_documents()) and not any(r.spans for r in found)
     assert personal_data.redact(frame(spark)).exceptAll(frame(spark)).isEmpty()
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses.
+    rows = [(1, "a@b.de, c@d.de and 10.0.0.25", None, None, None), (2, "none", None, None, None)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(2, 1, 0, 0), (0, 0, 0, 0)]
+    assert found[0].spans == "email:0:6,email:8:14,ip:19:28"
+
+
 def test_benchmark_items_are_found_reworded(spark):
     docs = [r for r in odd_documents() if r[1] and len(r[1].split()) > 40][:20]
     item = docs[3][1].split()[5:30]
