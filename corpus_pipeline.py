@@ -29,11 +29,23 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id."""
-    classes = near_duplicate_classes(docs)
-    chosen = classes.where("doc_id = component_id").select("doc_id").distinct()
-    distinct = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return distinct.select(*docs.columns).union(docs.where("doc_id is null"))
+    """One document of each class of near duplicates, the one with the smallest id.
+
+    A row is known by its id and text together, so different texts under one id
+    both stay. Rows without an id are chosen only where no other is in the class.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    # Any number of copies may lack an id; one of each goes on.
+    unnamed = stage(keyed.where("doc_id is null").dropDuplicates(["row_key"]), "unnamed")
+    keyed = keyed.where("doc_id is not null").union(unnamed)
+    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("row_key"), "component_id")
+    members = (keyed.select("row_key", "doc_id").dropDuplicates(["row_key"])
+               .join(classes.dropDuplicates(["row_key"]), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    chosen = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    distinct = keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return distinct.select(*docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -49,6 +49,16 @@ def test_vector_search_matches_brute_force(spark, monkeypatch, shard):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_distinct_texts_stay_whatever_their_ids(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(7, one), (7, other), (7, other), (3, one + " more"), (None, one), (None, third),
+            (None, third), (8, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
+        (3, one + " more"), (7, other), (None, third), (8, None), (9, None)]))
+
+
 def test_pipeline_on_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
