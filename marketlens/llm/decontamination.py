@@ -10,16 +10,20 @@
 4. A candidate counts if the longest common subsequence of words holds most of
    the item, its answer included. The answer is the item's last quarter.
 
+Items of fewer than ``SHORT`` words would meet rewordings by chance. They count
+where all their words stand in a row, with a similarity and overlap of 1.
+
 The benchmark is a query set: it is read in blocks of a fixed size, each
 against every document.
 
-Defined cases: case and punctuation do not matter; items of fewer than
-``LEAST_WORDS`` words match nothing, as do null and empty texts; repeated items
-and rows match each on their own; other columns are ignored.
+Defined cases: case and punctuation do not matter; in scripts without spaces
+between words each character is a word; null and empty texts match nothing;
+repeated items and rows match each on their own; other columns are ignored.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.tables import pieces, read_landed, stage, texts_of
 from marketlens.llm.words import hashes
 
-LEAST_WORDS = 8
+SHORT = 8
 HALF = 32               # words from one passage to the next; a passage has twice as many
 ITEMS = 2000            # items in a block
 RANK = 256              # dimensions of the latent space
@@ -41,11 +45,17 @@ ALWAYS = 8              # except for the rarest few of each probe
 COSINE = 0.5
 OVERLAP = 0.7           # share of an item's words that must occur in order
 ANSWER = 0.5            # and of its answer's words
+# Thai to Burmese, Khmer, and Chinese and Japanese with their punctuation.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff00-\uff0f\uff1a-\uff1f\U00020000-\U0003ffff])")
+_MARKS = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff00-\uff0f\uff1a-\uff1f]")
 _BLANKS = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
 
 
 def word_hashes(text: str) -> np.ndarray:
     """Hashes of the words, in lower case and without punctuation."""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", _MARKS.sub(" ", text))
     return hashes(text.lower().encode().translate(_BLANKS).split())
 
 
@@ -78,12 +88,12 @@ class Block:
 
     def __init__(self, rows: list[tuple[object, str]]):
         words = [(item_id, word_hashes(text or "")) for item_id, text in rows]
-        words = [(i, w) for i, w in words if len(w) >= LEAST_WORDS]
+        words = [(i, w) for i, w in words if len(w)]
         self.vocabulary = np.unique(np.concatenate([w for _, w in words])) if words else \
             np.empty(0, np.uint64)
         self.items = [Item(i, 1 + np.searchsorted(self.vocabulary, w)) for i, w in words]
-        self.probes = [(n, part) for n, item in enumerate(self.items) for part in
-                       np.array_split(item.words, -(-len(item.words) // HALF))]
+        self.probes = [(n, part) for n, item in enumerate(self.items) if len(item.words) >= SHORT
+                       for part in np.array_split(item.words, -(-len(item.words) // HALF))]
 
     def encode(self, text: str) -> np.ndarray:
         """Vocabulary numbers of the text's words, 0 for others."""
@@ -94,7 +104,17 @@ class Block:
     def weigh(self, counts: np.ndarray, documents: int) -> None:
         """Set word weights from the number of documents that hold each word."""
         rarity = np.log((1 + documents) / (1 + counts)) + 1
-        telling = counts <= COMMON * documents
+        self.short: dict[int, list[tuple[int, int]]] = {}   # by rarest word: item, its place
+        for n, item in enumerate(self.items):
+            if len(item.words) < SHORT:
+                place = int(counts[item.words].argmin())
+                self.short.setdefault(int(item.words[place]), []).append((n, place))
+        self.rarest = np.zeros(len(counts), bool)
+        self.rarest[list(self.short)] = True
+        probed = np.zeros(len(counts), bool)
+        for _, part in self.probes:
+            probed[part] = True
+        telling = probed & (counts <= COMMON * documents)
         for _, part in self.probes:
             terms = np.unique(part)
             telling[terms[np.argsort(counts[terms], kind="stable")[:ALWAYS]]] = True
@@ -104,6 +124,17 @@ class Block:
         for row, (_, part) in zip(self.queries, self.probes, strict=True):
             np.add.at(row, part, self.weights[part])
 
+    def copies(self, codes: np.ndarray) -> set[int]:
+        """Short items whose words stand in a row in the text."""
+        found: set[int] = set()
+        for at in np.flatnonzero(self.rarest[codes]) if self.short else ():
+            for n, place in self.short[int(codes[at])]:
+                words = self.items[n].words
+                if n not in found and at >= place and np.array_equal(
+                        codes[at - place:at - place + len(words)], words):
+                    found.add(n)
+        return found
+
     def passages(self, coded: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Telling words of each passage that has two or more.
 
@@ -170,14 +201,18 @@ def _match_block(docs: DataFrame, block: Block, item_type: str) -> DataFrame:
         (np.bincount(np.unique(t), minlength=len(block.vocabulary) + 1) for t in texts),
         np.zeros(len(block.vocabulary) + 1)), len(block.vocabulary) + 1)
     block.weigh(counts, coded.count())
-    basis = latent_basis(coded, block)
-    probes = block.queries @ basis
-    probes /= np.maximum(np.linalg.norm(probes, axis=1, keepdims=True), 1e-9)
+    if block.probes:
+        basis = latent_basis(coded, block)
+        probes = block.queries @ basis
+        probes /= np.maximum(np.linalg.norm(probes, axis=1, keepdims=True), 1e-9)
+    else:
+        basis = probes = np.zeros((0, 0), np.float32)
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = _codes(batch)
-            best: dict[tuple[int, int], tuple[float, float]] = {}
+            best = {(row, item): (1.0, 1.0) for row, codes in enumerate(texts)
+                    for item in block.copies(codes)}
             for row, item, place, cosine in _candidates(block, texts, basis, probes):
                 reach = len(block.items[item].words)
                 start = max(0, place * HALF - reach)
@@ -205,7 +240,7 @@ def _candidates(block: Block, texts: list[np.ndarray], basis: np.ndarray, probes
                 ) -> Iterator[tuple[int, int, int, float]]:
     """Document, item, place and cosine wherever a passage is close to a probe."""
     owner, place, words, first = block.passages(texts)
-    if len(owner):
+    if len(owner):      # never without probes, as no word tells anything then
         latent = block.project(words, first, basis)
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         cosines = latent @ probes.T

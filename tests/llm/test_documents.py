@@ -178,6 +178,19 @@ def test_benchmark_items_are_found_reworded(spark):
     assert {900, docs[3][0]} <= {r.doc_id for r in found} and {r.item_id for r in found} == {1}
 
 
+def test_short_benchmark_items_are_found_as_copies(spark):
+    rows = [(1, "Asked: who wrote the red book? Nobody knew.", None, None, None),
+            (2, "who wrote of the red and blue book", None, None, None),
+            (3, "前文。水在多少度沸腾？后文", None, None, None), (4, "水在沸腾", None, None, None),
+            (5, "他问水的沸点是多少度呢", None, None, None), (6, None, None, None, None)]
+    short = [(1, "Who wrote the red book?"), (2, "水的沸点是多少"), (3, " ?"), (4, None)]
+    long = [(5, "水在多少度沸腾？"), (6, "none of these invented words occurs in any document here")]
+    for items, expected in ((short, {(1, 1), (5, 2)}), (short + long, {(1, 1), (5, 2), (3, 5)})):
+        found = decontamination.find_benchmark_items(
+            frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence(np.array([1, 2, 3, 2]), np.array([2, 9, 3, 1, 2])) == 3
 
