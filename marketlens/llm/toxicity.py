@@ -9,7 +9,9 @@ the next. A document is as toxic as its worst window.
 
 The network is trained in numpy on a bounded sample of labelled documents,
 ``PER_LABEL`` of each label. For these, counts leave out the part of the
-documents that they are in, so that a word does not vouch for itself.
+documents that they are in, so that a word does not vouch for itself. Equal
+texts are in one part. Executors cut the sampled texts into windows, so the
+driver holds a few windows per text however long it is.
 
 Defined cases: null and empty texts score 0; without both labels to learn
 from, all texts do; repeated rows each get a row; other columns are ignored.
@@ -21,7 +23,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ SLOTS = 1 << 18         # words and character runs are counted by hash, in this
 RUNS = (3, 4, 5)        # lengths of character runs, word ends included
 PARTS = 4               # parts of the labelled documents that are counted apart
 PER_LABEL = 2000        # documents of each label that training looks at
-LONGEST = 100_000       # characters of a training text beyond which it is not sampled
+SURE_AT = 4000          # labelled documents beyond which more add no certainty
 INPUTS = 3
 _EDGE = b".,;:!?\"'()[]{}<>|#*$%&+-=_/\\~^`@"
 
@@ -114,12 +115,16 @@ def slot_weights(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """How surely a slot speaks for toxicity, from -4 to 4.
 
     ``counts`` are documents with the slot, (label, slot), of ``documents`` in
-    all. The weight is the log odds ratio in units of half its standard error
-    and more, so that chance finds in few documents weigh little.
+    all. The weight is the log odds ratio in units of its standard error, so
+    that chance finds in few documents weigh little. The error never falls
+    below that of ``SURE_AT`` documents: otherwise every slight difference would
+    become certain as the corpus grows, and weights would mean something else
+    at every size.
     """
     seen, total = counts + 0.5, documents[:, None] + 1.0
     odds = np.log(seen / total)
-    sure = (odds[1] - odds[0]) / np.sqrt((1 / seen).sum(axis=0))
+    least = seen * min(1, SURE_AT / max(documents.sum(), 1))
+    sure = (odds[1] - odds[0]) / np.sqrt((1 / least).sum(axis=0))
     return np.clip(sure, -4, 4).astype(np.float32)
 
 
@@ -221,10 +226,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame,
     """A model from ``doc_id, text`` and ``doc_id, toxic``; None unless both labels occur."""
     texts = documents.where("length(text) > 0").select("doc_id", "text")
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"))
+        "doc_id", F.col("toxic").cast("int").alias("toxic"))
+    part = F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part")
     # Labels are as many as documents, so both sides are dealt by id at every size.
-    counts, totals = _count_slots(texts.join(known.hint("shuffle_hash"), "doc_id"))
+    counts, totals = _count_slots(texts.join(known.hint("shuffle_hash"), "doc_id")
+                                  .select("text", "toxic", part))
     documents_by_label = totals.sum(axis=0)
     if not documents_by_label.all():
         return None
@@ -232,34 +238,52 @@ def train_toxicity(documents: DataFrame, labels: DataFrame,
         F.lit(per_label / documents_by_label[0]))
     # About ``per_label`` rows of each label are left here, few enough to broadcast.
     chosen = F.broadcast(known.where(unit_fraction(1, "doc_id") < keep))
-    sample = (texts.where(F.length("text") <= LONGEST).join(chosen, "doc_id")
-              .orderBy("doc_id").toArrow())
-    found = []
-    for part in range(PARTS):
-        rows = sample.filter(pc.field("part") == part)
-        others = slot_weights(counts.sum(axis=0) - counts[part],
-                              documents_by_label - totals[part])
-        inputs = WordInputs(others, keep=50_000)
-        for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
-            x, = inputs.of_texts([text.as_py()])
-            if len(x):
-                found.append(_telling_windows(x, toxic.as_py()))
+    others = np.stack([slot_weights(counts.sum(axis=0) - counts[part],
+                                    documents_by_label - totals[part]) for part in range(PARTS)])
+    x, real, truth = _training_windows(texts.join(chosen, "doc_id")
+                                       .select("doc_id", "text", "toxic", part), others)
     network = WindowNetwork()
-    if found:
-        x = np.concatenate([x for x, _, _ in found])
-        truth = np.concatenate([t for _, _, t in found])
-        if 0 < truth.sum() < len(truth):
-            network.train(np.ascontiguousarray(x.transpose(1, 2, 0)),
-                          np.concatenate([r for _, r, _ in found]).T, truth)
+    if 0 < truth.sum() < len(truth):
+        network.train(x, real, truth)
     return ToxicityModel(slot_weights(counts.sum(axis=0), documents_by_label), network)
 
 
-def _telling_windows(inputs: np.ndarray, toxic: int) -> tuple[np.ndarray, ...]:
+def _training_windows(sample: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows to learn from, (word, input + 1, window), their real words and labels.
+
+    ``weights`` are the slot weights for the texts of each part.
+    """
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs = [WordInputs(w, keep=50_000) for w in weights]
+        for batch in pieces(batches, 64):
+            ids, found, toxics = [], [], []
+            for doc_id, text, toxic, part in zip(
+                    batch.column("doc_id").to_pylist(), texts_of(batch),
+                    batch.column("toxic").to_pylist(), batch.column("part").to_pylist(),
+                    strict=True):
+                words, = inputs[part].of_texts([text])
+                if len(words):
+                    for window in _telling_windows(words, toxic):
+                        ids.append(doc_id)
+                        found.append(window.astype("<f4").tobytes())
+                        toxics.append(toxic)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(found, pa.binary()),
+                 pa.array(toxics, pa.int32())], ["doc_id", "window", "toxic"])
+
+    rows = (sample.withColumn("doc_id", F.col("doc_id").cast("long"))
+            .mapInArrow(cut, "doc_id long, window binary, toxic int")
+            .orderBy("doc_id", "window").toArrow())
+    x = np.frombuffer(b"".join(rows["window"].to_pylist()), "<f4").reshape(-1, WINDOW, INPUTS + 1)
+    return (np.ascontiguousarray(x.transpose(1, 2, 0)), (x[:, :, INPUTS] > 0).T,
+            rows["toxic"].to_numpy())
+
+
+def _telling_windows(inputs: np.ndarray, toxic: int) -> np.ndarray:
     """The windows to learn from: the worst of a toxic text, the worst four of another."""
-    x, real = windows(inputs)
-    worst = np.argsort(-np.sort(x[:, :, 0] + x[:, :, 1], axis=1)[:, -3:].sum(axis=1),
-                       kind="stable")[:1 if toxic else 4]
-    return x[worst], real[worst], np.full(len(worst), toxic)
+    x, _ = windows(inputs)
+    return x[np.argsort(-np.sort(x[:, :, 0] + x[:, :, 1], axis=1)[:, -3:].sum(axis=1),
+                        kind="stable")[:1 if toxic else 4]]
 
 
 def _count_slots(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
