@@ -28,14 +28,14 @@ CHECKS = {
     "payments": "Is payment_value never below zero, and is a payment_type given?",
     "synthetic_customers": "Could a letter reach each email? Does any person occur twice?",
 }
+RECORDS_START = "-----\n"
 REQUEST = """Dataset {dataset}, {n} rows, one JSON object each, follow the line of dashes.
 {checks}
 Take every row that fails a question, or lacks a value it needs, as bad. Start from 10 and take
 off one point for each started hundredth of bad rows; 1 is the least. Loads need 7.
 Return JSON alone, with the number under quality_score_1_to_10 and, under issues_found, a list
 that names each column at fault and how it fails.
------
-"""
+""" + RECORDS_START
 
 
 def prompt_text(dataset: F.Column, count: F.Column, records: F.Column) -> F.Column:
@@ -48,6 +48,11 @@ def prompt_text(dataset: F.Column, count: F.Column, records: F.Column) -> F.Colu
     return F.concat(text, records)
 
 
+def records_of(prompt: str) -> str:
+    """The JSON records inside a scoring request, for models that take data apart."""
+    return prompt.split(RECORDS_START, 1)[1]
+
+
 def _caller(judge: Callable[[str], str], keyed: bool):
     def call(batches):
         for pdf in batches:
