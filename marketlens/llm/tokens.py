@@ -1,13 +1,19 @@
-"""Token ids of texts under the word-level tokenizer."""
+"""Token ids of texts under the word-level and the byte-level tokenizer."""
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+# Control characters that ``str.split`` takes for white space and the tokenizer does not.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+VISIBLE = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 
 
 def word_tokenizer_path(folder: str | None = None) -> str:
@@ -47,4 +53,47 @@ class WordTokens(dict):
         """All ids of a text, four bytes each."""
         if text.isascii() and "<|" not in text:
             text = text.lower()  # as the tokenizer does; fewer different words
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, (
+            VISIBLE.findall(text) if SEPARATORS.search(text) else text.split())))
+
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+# Where the byte-level tokenizer starts a new token at the latest.
+SPLITS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer's file in ``folder``, by default where TOKENIZER_DIR points."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+
+
+class ByteTokens:
+    """Token ids of texts under the byte-level tokenizer, as little-endian bytes.
+
+    Most texts go through a quicker encoder with the same vocabulary; texts with
+    a control token of the tokenizer take the tokenizer itself.
+    """
+
+    def __init__(self, path: str):
+        self.exact = Tokenizer.from_file(path)
+        self.control = [t.content for t in self.exact.get_added_tokens_decoder().values()]
+        as_byte = _bytes_by_letter()
+        ranks = {bytes(map(as_byte.__getitem__, token)): rank
+                 for token, rank in self.exact.get_vocab(with_added_tokens=False).items()
+                 if token not in self.control}
+        self.quick = Encoding("bytes", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
+
+    def of_text(self, text: str) -> bytes:
+        """All ids of a text, four bytes each."""
+        if any(c in text for c in self.control):
+            ids = self.exact.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.quick.encode_ordinary(text)
+        return array("I", ids).tobytes()
+
+
+def _bytes_by_letter() -> dict[str, int]:
+    """The vocabulary writes visible Latin-1 bytes as themselves, others from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {**{chr(b): b for b in visible}, **{chr(256 + i): b for i, b in enumerate(others)}}

@@ -20,6 +20,7 @@ smaller vector; other columns are ignored.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -141,13 +142,17 @@ def _search(points: DataFrame, queries: DataFrame, key: list[str], k: int) -> Da
             .applyInPandas(search, FOUND))
 
 
-def scaled_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id, vector`` with each component times ``scale``, rounded down."""
+def scaled_vectors(embeddings: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id, vector`` with each component times ``scale``, rounded down.
+
+    Columns named in ``keep`` come along.
+    """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                      & (F.abs(x) != float("inf")))
     return embeddings.where(F.col("embedding").isNotNull() & sound).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
+        *keep)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
