@@ -33,7 +33,14 @@ from xxhash import xxh3_128_digest
 
 from marketlens.llm.components import connected_components
 from marketlens.llm.set_trie import link_sets
-from marketlens.llm.tables import list_array, pieces, read_landed, stage, texts_of
+from marketlens.llm.tables import (
+    list_array,
+    pieces,
+    read_landed,
+    stage,
+    stage_alone,
+    texts_of,
+)
 from marketlens.llm.words import RollingHash, hashes
 
 COUNTERS = 1 << 16  # word counts are kept by hash, in a table of this fixed size
@@ -52,15 +59,21 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, num: int = 80,
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rarity = _rarity(docs)
     signed = stage(_signatures(docs, n, num, den, rarity), "signatures")
-    sets = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                 F.first("prefix").alias("prefix")))
-    groups = stage(_meeting_groups(sets, num, den), "groups")
-    needed = groups.select("doc_id").distinct()
-    members = groups.join(_ngram_sets(docs.join(needed, "doc_id"), n, rarity), "doc_id")
-    classes = connected_components(_links(members, num, den))
-    named = (sets.select("content", "doc_id")
-             .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # Only ids and digests are grouped. An id that occurs twice may stand here twice,
+    # which costs a comparison with itself.
+    first = stage(signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
+                  .agg(F.min("doc_id").alias("doc_id")), "first_of_content")
+    sets = signed.select("content", "doc_id", "n_shingles", "prefix").join(
+        first, ["content", "doc_id"], "left_semi")
+
+    def classes_of_links() -> DataFrame:
+        groups = stage(_meeting_groups(sets, num, den), "groups")
+        needed = stage(groups.select("doc_id").distinct(), "needed")
+        members = groups.join(_ngram_sets(docs.join(needed, "doc_id"), n, rarity), "doc_id")
+        return connected_components(_links(members, num, den))
+
+    classes = stage_alone(docs.sparkSession, classes_of_links, "classes")
+    named = (first.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .select("content", F.coalesce("component", "doc_id").alias("component_id")))
     return signed.join(named, "content", "left").select(
         "doc_id", "n_shingles",
@@ -127,20 +140,24 @@ def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
     chance finds do, and meet at the first common one, where ``k`` is 1.
     """
     least = F.ceil(F.col("n_shingles") * num / F.lit(den))
-    prefix = sets.select("doc_id", "n_shingles", least.alias("least"),
-                         F.posexplode("prefix").alias("place", "ngram"))
+    sizes = sets.select("doc_id", "n_shingles").distinct()
+    # The largest table here has a row per n-gram, so it holds nothing that a document can tell.
+    early = F.transform("prefix", lambda ngram, place: F.struct(
+        ngram.alias("ngram"), (place <= F.col("n_shingles") - least).alias("early")))
+    prefix = sets.select("doc_id", F.inline(early))
     shared = prefix.groupBy("ngram").count().where("count > 1").select("ngram")
     met = stage(prefix.join(shared, "ngram"), "shared_prefixes")
-    able = (met.groupBy("doc_id").agg(F.count("*").alias("found"), F.first("least").alias("least"))
-            .where(F.col("found") >= F.least("least", F.greatest(
-                F.lit(LEAST_SHARED), F.floor(F.col("least") / SHARED)))).select("doc_id"))
-    meeting = met.where("place <= n_shingles - least").join(able, "doc_id")
+    able = (met.groupBy("doc_id").agg(F.count("*").alias("found")).join(sizes, "doc_id")
+            .where(F.col("found") >= F.least(least, F.greatest(
+                F.lit(LEAST_SHARED), F.floor(least / SHARED)))).select("doc_id", "n_shingles"))
+    meeting = met.where("early").select("ngram", "doc_id").join(able, "doc_id", "left_semi")
     # The documents of an n-gram meet at the smallest of them. Near duplicates
     # share many n-grams and so meet in few places, not in one per n-gram.
     places = (meeting.groupBy("ngram").agg(F.min("doc_id").alias("place"),
                                            F.count("*").alias("members"))
               .where("members > 1").select("ngram", F.col("place").alias("meeting")))
-    pairs = meeting.join(places, "ngram").select("meeting", "doc_id", "n_shingles").distinct()
+    pairs = (meeting.join(places, "ngram").select("meeting", "doc_id").distinct()
+             .join(able, "doc_id"))
     groups = pairs.groupBy("meeting").agg(
         F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")

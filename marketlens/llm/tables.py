@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.session import run_dir
 
 
+# Folders of the tables staged since the innermost ``stage_alone`` began.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
 def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One landed table, by any path that Spark can read."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
@@ -24,9 +29,35 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{run_dir(df.sparkSession, 'llm')}/{name}"
     df.write.parquet(path)
+    if (staged := _staged.get()) is not None:
+        staged.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stage what ``build`` gives, then delete the tables that it staged on the way."""
+    outer = _staged.set([])
+    try:
+        result = stage(build(), name)
+        *used, kept = _staged.get()
+    finally:
+        _staged.reset(outer)
+    if (staged := _staged.get()) is not None:
+        staged.append(kept)
+    for path in used:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
+def free_name(df: DataFrame, wish: str) -> str:
+    """A column name that ``df`` does not use, ``wish`` if possible."""
+    taken = {c.lower() for c in df.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The text column of a batch, null read as empty."""
     return [t or "" for t in batch.column(column).to_pylist()]

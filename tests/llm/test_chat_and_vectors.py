@@ -59,6 +59,19 @@ def test_distinct_texts_stay_whatever_their_ids(spark):
         (3, one + " more"), (7, other), (None, third), (8, None), (9, None)]))
 
 
+def test_stages_keep_extra_columns(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, 5, 6, 7), (2, text + " more", 5, 6, 7), (3, text[::-1], 8, 9, 10)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, row_key int, leaked_text int, surplus_key int")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, text[::-1])], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    assert list(map(tuple, corpus_pipeline.drop_benchmark(spark, kept, folder).collect())) == [rows[0]]
+
+
 def test_pipeline_on_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
