@@ -19,7 +19,7 @@ from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.personal_data import redact
 from marketlens.llm.quality_filter import learn_quality, quality_score
-from marketlens.llm.tables import read_landed, stage
+from marketlens.llm.tables import free_name, read_landed, stage, stage_alone
 from marketlens.llm.tokens import word_tokenizer_path
 
 
@@ -34,18 +34,28 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     A row is known by its id and text together, so different texts under one id
     both stay. Rows without an id are chosen only where no other is in the class.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    # Any number of copies may lack an id; one of each goes on.
-    unnamed = stage(keyed.where("doc_id is null").dropDuplicates(["row_key"]), "unnamed")
-    keyed = keyed.where("doc_id is not null").union(unnamed)
-    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    classes = classes.select(F.col("doc_id").alias("row_key"), "component_id")
-    members = (keyed.select("row_key", "doc_id").dropDuplicates(["row_key"])
-               .join(classes.dropDuplicates(["row_key"]), "row_key"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    chosen = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    distinct = keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return distinct.select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("row_key"), "doc_id", "text")
+
+    def surplus() -> DataFrame:
+        """Keys of rows that go and, with ``keep``, of those that stay once."""
+        rows = keyed.groupBy("row_key").agg(F.min("doc_id").alias("doc_id"),
+                                            F.count("*").alias("copies"))
+        classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+        members = rows.join(classes.select(F.col("doc_id").alias("row_key"), "component_id")
+                            .distinct(), "row_key")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+        chosen = members.groupBy("component_id").agg(first.alias("first")).select(
+            "first.row_key", F.lit(True).alias("keep"))
+        return (rows.join(chosen, "row_key", "left").where("keep is null or copies > 1")
+                .select(F.col("row_key").alias("surplus_key"), "keep"))
+
+    found = stage_alone(spark, surplus, "surplus")
+    name = free_name(docs, "surplus_key")
+    found = found.withColumnRenamed("surplus_key", name)
+    matches = key == F.col(name)
+    once = docs.join(found.where("keep"), matches, "left_semi")
+    return docs.join(found, matches, "left_anti").union(once.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +63,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     # Texts stand for themselves here, so that rows without an id are checked too.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     found = find_benchmark_items(texts, read_landed(spark, data_dir, "benchmark"))
-    leaked = found.select(F.col("doc_id").alias("leaked_text")).distinct()
-    return docs.join(leaked, F.xxhash64("text") == F.col("leaked_text"), "left_anti")
+    name = free_name(docs, "leaked_text")
+    leaked = found.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaked, F.xxhash64("text") == F.col(name), "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
