@@ -10,10 +10,12 @@ def json_document(text: Column) -> Column:
     """The JSON value that ``text`` holds, or null unless all of it is one value.
 
     The parser stops after the first value, so text behind it would go
-    unnoticed. Inside an array with an end mark, the mark must come second.
+    unnoticed. Inside an array with an end mark, the mark must come second. The
+    mark is a hash of the text, so that no text holds its own.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
-    alone = F.try_variant_get(both, "$[1]", "string") == "~end"
+    mark = F.concat(F.lit("~"), F.xxhash64(text).cast("string"))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    alone = F.try_variant_get(both, "$[1]", "string") == mark
     return F.when(alone & F.try_variant_get(both, "$[2]", "variant").isNull(),
                   F.try_variant_get(both, "$[0]", "variant"))
 

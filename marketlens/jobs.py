@@ -7,7 +7,7 @@ service) take a callable and are run from Python, not from this catalogue.
 
 from __future__ import annotations
 
-from marketlens.plans import cleaning, dashboard, feed, ingest, orders, quality, samples, verdicts
+from marketlens.plans import cleaning, dashboard, feed, ingest, orders, quality, samples, updates, verdicts
 
 JOBS = {
     # cleaning
@@ -79,6 +79,7 @@ JOBS = {
     "summary_report": ingest.summary_report,
     "failure_log": ingest.gate_failure_log,
     "refresh_all": ingest.refresh_all,
+    "quarantine_load": updates.quarantine_load,
     # weather feed
     "feed_accept": feed.feed_accept,
     "feed_flatten": feed.feed_flatten,
@@ -90,4 +91,5 @@ JOBS = {
     "feed_stream": feed.feed_stream,
     "feed_unique_stream": feed.feed_unique_stream,
     "feed_latest_stream": feed.feed_latest_stream,
+    "feed_daily_stream": feed.feed_daily_stream,
 }

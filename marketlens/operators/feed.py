@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.json import json_document
+from marketlens.functions.verdicts import NUMBER_TYPES
 from marketlens.operators.metrics import ranked
 
 FEED_COLUMNS = ["response_id", "location_id", "latitude", "longitude", "temperature_2m",
@@ -145,3 +146,37 @@ def feed_gaps_by_location(responses: DataFrame, locations: DataFrame) -> DataFra
                     (F.col("gap_us") / 3.6e9).alias("longest_gap_hours"),
                     (F.datediff("last_day", "first_day") + 1 - F.col("days_with_data"))
                     .cast("long").alias("days_without_data")))
+
+
+MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+
+
+def daily_readings(responses: DataFrame) -> DataFrame:
+    """``response_id, location_id, temperature, wind, day`` of the accepted responses.
+
+    ``day`` is that of the measurement. Responses without a readable time are left out;
+    a measurement that is absent or no number is null.
+    """
+    doc = json_document(F.col("body"))
+    minute = F.try_variant_get(doc, "$.current.time", "string")
+    day = F.when(minute.rlike(MINUTE_PATTERN), minute.try_cast("timestamp_ntz")).cast("date")
+
+    def number(path: str) -> Column:
+        value = F.try_variant_get(doc, path, "variant")
+        return F.when(F.schema_of_variant(value).rlike(NUMBER_TYPES), value.try_cast("double"))
+
+    return feed_accept(responses).select(
+        "response_id", "location_id", number("$.current.temperature_2m").alias("temperature"),
+        number("$.current.wind_speed_10m").alias("wind"), day.alias("day")).where("day is not null")
+
+
+def daily_weather(readings: DataFrame) -> DataFrame:
+    """Daily figures per location, each ``response_id`` counted once."""
+    # Sums of decimals do not depend on their order, as those of doubles do.
+    mean = F.avg(F.col("temperature").cast("decimal(24,10)")).cast("double")
+    return (readings.dropDuplicates(["location_id", "day", "response_id"])
+            .groupBy("location_id", "day").agg(
+                F.count("*").alias("readings"), mean.alias("mean_temperature"),
+                F.min("temperature").alias("min_temperature"),
+                F.max("temperature").alias("max_temperature"),
+                F.max("wind").alias("max_wind_speed")))

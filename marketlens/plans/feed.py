@@ -11,7 +11,7 @@ from marketlens.operators import feed
 from marketlens.session import run_dir
 from marketlens.sources import feed as feed_source
 from marketlens.sources.exports import is_path_not_found, read_table, table_path
-from marketlens.sources.store import append_table, read_stored, stored_path
+from marketlens.sources.store import append_table, read_stored, stored_path, table_exists
 from marketlens.streaming import feed as streams
 
 FEED_TABLE = "weather_data"
@@ -120,6 +120,18 @@ def feed_latest_stream(spark: SparkSession, data_dir: str,
     return _streamed(spark, table, streams.LATEST_SCHEMA)
 
 
+def feed_daily_stream(spark: SparkSession, data_dir: str,
+                      store_dir: str | None = None) -> DataFrame:
+    """Stream the landed responses into daily weather per location."""
+    store_dir = store_dir or run_dir(spark, "store")
+    streams.wait(streams.start_feed_daily_stream(
+        spark, _landed(spark, data_dir), store_dir,
+        stored_path(store_dir, f"_checkpoints/{streams.DAILY}")))
+    if not table_exists(spark, store_dir, streams.DAILY):
+        return spark.createDataFrame([], streams.DAILY_SCHEMA)
+    return read_stored(spark, store_dir, streams.DAILY)
+
+
 def feed_fetch(spark: SparkSession, data_dir: str,
                fetch: Callable[[float, float], tuple[int, str | None]],
                landing_path: str | None = None) -> DataFrame:

@@ -377,6 +377,20 @@ def log_failures(failures: DataFrame, store_dir: str, job: str, run_at: datetime
         for name, kind in fields]), store_dir, FAILURE_TABLE)
 
 
+def logged_load(task: str, load: Callable[[], object], spark: SparkSession, store_dir: str,
+                job: str, run_at: datetime) -> str | None:
+    """Run ``load``; record a failure in the incident table and return its text."""
+    try:
+        load()
+        return None
+    except Exception as exc:
+        log.exception("task %s failed", task)
+        text = f"{type(exc).__name__}: {exc}"
+        log_failures(spark.createDataFrame([(task, text)], "task string, error_text string"),
+                     store_dir, job, run_at)
+        return text
+
+
 def gate_failure_log(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                      job: str = "daily_load", run_at: datetime | None = None,
                      threshold: float = THRESHOLD) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import metrics
 from marketlens.plans.ingest import batch_csv
 from marketlens.session import run_dir
-from marketlens.sources.store import CORE_TABLES, read_stored
+from marketlens.sources.store import CORE_TABLES, read_together
 
 
 def _lines(df: DataFrame, report: str, label: str | Column, count: str | None,
@@ -25,8 +25,7 @@ def _lines(df: DataFrame, report: str, label: str | Column, count: str | None,
 
 def stored_reports(spark: SparkSession, store_dir: str) -> DataFrame:
     """The order reports over the stored tables, one row per report and label."""
-    customers, orders, items, payments = [read_stored(spark, store_dir, name)
-                                          for name in CORE_TABLES]
+    customers, orders, items, payments = read_together(spark, store_dir, CORE_TABLES).values()
     headline = metrics.kpi_overview(orders, customers, payments, items)
     figures = [_lines(headline, "kpi_overview", F.lit(name), None if money else name,
                       name if money else None)

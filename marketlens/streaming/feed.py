@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.operators.feed import feed_accept, feed_flatten, payload_fields
+from marketlens.operators.feed import (daily_readings, daily_weather, feed_accept,
+                                       feed_flatten, payload_fields)
 from marketlens.schemas import FEED_RESPONSE_SCHEMA
+from marketlens.sources.store import read_stored, replace_tables, stored_path, table_exists
 
 FEED_SCHEMA = ("response_id bigint, location_id bigint, latitude double, longitude double, "
                "temperature_2m double, wind_speed_10m double, ingested_at timestamp, "
@@ -127,6 +129,45 @@ def start_feed_latest_stream(spark: SparkSession, source_path: str, table_path:
     return _trigger(writer, available_now, interval).start()
 
 
+READINGS, DAILY = "weather_readings", "weather_daily"
+READING_SCHEMA = ("response_id bigint, location_id bigint, temperature double, wind double, "
+                  "batch bigint, day date")
+DAILY_SCHEMA = ("location_id bigint, day date, readings bigint, mean_temperature double, "
+                "min_temperature double, max_temperature double, max_wind_speed double")
+
+
+def start_feed_daily_stream(spark: SparkSession, source_path: str, store_dir: str,
+                            checkpoint_path: str, available_now: bool = True,
+                            interval: str = "1 minute",
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep daily weather per location in the stored table ``weather_daily``.
+
+    Each batch adds its readings to a log that is laid out by day. Then the days that
+    it touches, and no others, are computed again from the log, where every response
+    counts once. So a response may land any time late or twice, and no state has to
+    be kept for it. A batch that is replayed after a restart replaces its own part of
+    the log. The checkpoint belongs to the store: use a new one only for a new store.
+    """
+    landed = landed_responses(spark, source_path, max_files_per_trigger)
+    log = stored_path(store_dir, READINGS)
+
+    def update(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        own = f"{log}/batch={number}"
+        daily_readings(batch).write.mode("overwrite").partitionBy("day").parquet(own)
+        readings = session.read.schema(READING_SCHEMA).parquet(log)
+        days = readings.where(F.col("batch") == number).select("day").distinct()
+        fresh = daily_weather(readings.join(days, "day", "left_semi"))
+        if table_exists(session, store_dir, DAILY):
+            fresh = fresh.union(read_stored(session, store_dir, DAILY)
+                                .join(days, "day", "left_anti").select(*fresh.columns))
+        replace_tables({DAILY: fresh}, store_dir)
+
+    writer = (landed.writeStream.foreachBatch(update)
+              .option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, interval).start()
+
+
 def wait(query: StreamingQuery) -> None:
     """Block until an ``available_now`` query has caught up; re-raise its failure."""
     query.awaitTermination()

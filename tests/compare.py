@@ -40,6 +40,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):  # DuckDB gives dates as times
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.floating, decimal.Decimal)):
