@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import (
@@ -20,8 +22,8 @@ from marketlens.llm import (
     toxicity,
 )
 from marketlens.llm.set_trie import link_sets
-from marketlens.llm.tokens import word_tokenizer_path
-from tests.llm.rows import SCHEMA, frame, odd_documents
+from marketlens.llm.tokens import WordTokens, word_tokenizer_path
+from tests.llm.rows import SCHEMA, frame, invented_words, odd_documents
 
 
 def words(text: str | None) -> list[str]:
@@ -219,6 +221,31 @@ def test_toxicity_held_out(spark, sf001):
     assert (held_out.predicted == held_out.toxic).mean() > 0.85
 
 
+@pytest.mark.parametrize("copies", [1, 12])
+def test_toxicity_holds_as_documents_repeat(spark, copies):
+    draw, known = random.Random(8), []
+    insults = [f"snarl{c}" for c in "abcdefgh"]  # made up, in place of real ones
+    for i in range(900):
+        text, toxic = invented_words(draw, draw.randint(20, 90)), i % 4 == 0
+        for _ in range(3 * toxic):
+            text.insert(draw.randrange(len(text)), draw.choice(insults))
+        known.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    seen = docs.where("doc_id < 700").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    seen = seen.withColumn("doc_id", F.col("doc_id") * 100 + F.col("copy"))
+    model = toxicity.train_toxicity(seen, seen.select("doc_id", "toxic"))
+    judged = toxicity.score_toxicity(docs.where("doc_id >= 700"), model).join(docs, "doc_id").toPandas()
+    right = (judged.score >= 0.5) == (judged.toxic == 1)
+    assert right[judged.toxic == 1].mean() >= 0.9 and right[judged.toxic == 0].mean() >= 0.9
+
+
+def test_word_ids_equal_the_tokenizer_at_control_characters():
+    exact, own = Tokenizer.from_file(word_tokenizer_path()), WordTokens(word_tokenizer_path())
+    for text in (f"a{c}b {c}c d{c}" for c in map(chr, range(0x100))):
+        assert np.frombuffer(own.of_text(text), "<u4").tolist() == \
+            exact.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_models_without_labels(spark):
     docs = frame(spark)
     tagger = language_id.train_tagger(docs.where("false"))
