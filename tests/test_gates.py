@@ -6,7 +6,7 @@ from pathlib import Path
 
 from marketlens.operators import quality
 from marketlens.plans import ingest
-from marketlens.sources.store import table_exists
+from marketlens.sources.store import read_stored, table_exists
 from tests.fixtures import (CUSTOMERS, ITEMS, ORDERS, PAYMENTS, hand_tables, items, orders,
                             payments, write_tables)
 
@@ -50,11 +50,11 @@ def test_passing_load_replaces_all_tables(spark, scratch):
     assert all(r.score == 10 for r in result)
     for name in ("customers", "orders", "items", "payments"):
         assert table_exists(spark, store, name)
-    stored = spark.read.parquet(f"{store}/orders")
+    stored = read_stored(spark, store, "orders")
     assert dict(stored.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     before = sorted(stored.collect())
     again = ingest.batch_ingest(spark, data, store).collect()
-    assert again == result and sorted(spark.read.parquet(f"{store}/orders").collect()) == before
+    assert again == result and sorted(read_stored(spark, store, "orders").collect()) == before
 
 
 def test_unscored_batch_passes_but_upload_fails(spark, scratch):
@@ -138,7 +138,7 @@ def test_upload_from_csv_files(spark, scratch):
     store = f"{scratch}/store"
     result = ingest.upload_csv(spark, paths, store).collect()
     assert [r.status for r in result] == ["PASSED"] * 4
-    stored = spark.read.parquet(f"{store}/customers").first()
+    stored = read_stored(spark, store, "customers").first()
     assert stored.customer_zip_code_prefix == "01001"
     total = query_stored(spark, store, "SELECT count(*) AS n FROM orders o "
                                        "JOIN payments p ON o.order_id = p.order_id").first().n
@@ -161,7 +161,7 @@ def test_generated_contacts_are_refused_by_rules_and_loaded_unscored(spark, scra
     assert 20 <= refused.invalid_emails <= 90
     assert not table_exists(spark, f"{scratch}/a", "synthetic_customers")
     loaded = ingest.generate_and_ingest(spark, 1000, store_dir=f"{scratch}/b", scorer=None).first()
-    assert loaded.loaded and spark.read.parquet(f"{scratch}/b/synthetic_customers").count() == 1010
+    assert loaded.loaded and read_stored(spark, f"{scratch}/b", "synthetic_customers").count() == 1010
 
 
 def test_missing_export_is_skipped_with_a_warning(spark, scratch, caplog):

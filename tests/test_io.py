@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from marketlens.sources.csv import csv_scan
-from marketlens.sources.store import replace_tables, table_exists, tables_ready
+from marketlens.sources.store import read_stored, replace_tables, table_exists, tables_ready
 
 
 def test_csv_round_trip_by_header_name(spark, scratch):
@@ -35,7 +35,7 @@ def test_replace_is_idempotent_and_ready_needs_all(spark, scratch):
     first = replace_tables({"customers": df, "orders": df}, store)
     second = replace_tables({"customers": df, "orders": df}, store)
     assert first == second == [("customers", 5), ("orders", 5)]
-    assert spark.read.parquet(f"{store}/orders").count() == 5
+    assert read_stored(spark, store, "orders").count() == 5
     assert table_exists(spark, store, "orders") and not table_exists(spark, store, "items")
     replace_tables({"items": df, "payments": df}, store)
     assert all(r.ready for r in tables_ready(spark, store).collect())

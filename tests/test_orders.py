@@ -13,7 +13,7 @@ from marketlens.plans import orders as plans
 from marketlens.plans.stored_reports import csv_load_report
 from marketlens.schemas import ORDER_DATASETS
 from marketlens.sources.csv import export_csv
-from marketlens.sources.store import table_exists
+from marketlens.sources.store import read_stored, table_exists
 from tests.fixtures import ITEMS, ORDERS, PAYMENTS, hand_tables
 
 
@@ -88,7 +88,7 @@ def test_reports_of_a_csv_load_equal_those_of_its_tables(spark, sf0001, scratch)
     got = csv_load_report(spark, _write_csv(spark, sf0001, scratch), store).collect()
     lines = {(r["report"], r["label"]): (r["count"], r["value"]) for r in got}
     assert len(lines) == len(got)
-    stored = {name: spark.read.parquet(f"{store}/{name}") for name in ORDER_DATASETS}
+    stored = {name: read_stored(spark, store, name) for name in ORDER_DATASETS}
     assert all(lines["load", name][0] == df.count() for name, df in stored.items())
     assert lines["kpi_overview", "total_orders"] == (stored["orders"].count(), None)
     months = [v for (report, _), v in lines.items() if report == "monthly_trend"]
