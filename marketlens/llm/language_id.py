@@ -15,11 +15,11 @@ columns are ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ STRETCH = 64            # positions that the network reads in a row
 ROWS = 2048             # stretches that are read side by side
 PER_LANGUAGE = 600      # labelled documents that training looks at, per language
 TAKEN = 4 * STRETCH     # characters that training reads of each
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class ByteTagger:

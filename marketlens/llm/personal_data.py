@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -247,7 +249,10 @@ def find_spans(texts: list[str], labeller: Labeller) -> list[list[Span]]:
     result = []
     for text, added in zip(texts, labeller.spans(texts), strict=True):
         base = pattern_spans(text)
-        added = [s for s in added if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+        in_order = sorted(base, key=lambda s: s[1])
+        starts, reach = [s[1] for s in in_order], [0, *accumulate((s[2] for s in in_order), max)]
+        # How far the pattern spans reach that begin before an added one ends.
+        added = [s for s in added if reach[bisect_left(starts, s[2])] <= s[1]]
         result.append(base + sorted(added, key=lambda s: (ADDED_KINDS.index(s[0]), s[1])))
     return result
 
