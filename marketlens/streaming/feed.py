@@ -154,7 +154,9 @@ def start_feed_daily_stream(spark: SparkSession, source_path: str, store_dir: st
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         own = f"{log}/batch={number}"
-        daily_readings(batch).write.mode("overwrite").partitionBy("day").parquet(own)
+        # Few files per day, and still several tasks for a day with very many readings.
+        (daily_readings(batch).hint("rebalance", "day")
+         .write.mode("overwrite").partitionBy("day").parquet(own))
         readings = session.read.schema(READING_SCHEMA).parquet(log)
         days = readings.where(F.col("batch") == number).select("day").distinct()
         fresh = daily_weather(readings.join(days, "day", "left_semi"))
