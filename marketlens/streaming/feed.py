@@ -131,7 +131,7 @@ def start_feed_latest_stream(spark: SparkSession, source_path: str, table_path:
 
 READINGS, DAILY = "weather_readings", "weather_daily"
 READING_SCHEMA = ("response_id bigint, location_id bigint, temperature double, wind double, "
-                  "batch bigint, day date")
+                  "day date, batch bigint, month string")
 DAILY_SCHEMA = ("location_id bigint, day date, readings bigint, mean_temperature double, "
                 "min_temperature double, max_temperature double, max_wind_speed double")
 
@@ -142,7 +142,7 @@ def start_feed_daily_stream(spark: SparkSession, source_path: str, store_dir: st
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep daily weather per location in the stored table ``weather_daily``.
 
-    Each batch adds its readings to a log that is laid out by day. Then the days that
+    Each batch adds its readings to a log that is laid out by month. Then the days that
     it touches, and no others, are computed again from the log, where every response
     counts once. So a response may land any time late or twice, and no state has to
     be kept for it. A batch that is replayed after a restart replaces its own part of
@@ -154,12 +154,13 @@ def start_feed_daily_stream(spark: SparkSession, source_path: str, store_dir: st
     def update(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         own = f"{log}/batch={number}"
-        # Few files per day, and still several tasks for a day with very many readings.
-        (daily_readings(batch).hint("rebalance", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(own))
+        # Few files per month, and still several tasks for one with very many readings.
+        (daily_readings(batch).withColumn("month", F.date_format("day", "yyyy-MM"))
+         .hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(own))
         readings = session.read.schema(READING_SCHEMA).parquet(log)
-        days = readings.where(F.col("batch") == number).select("day").distinct()
-        fresh = daily_weather(readings.join(days, "day", "left_semi"))
+        days = readings.where(F.col("batch") == number).select("month", "day").distinct()
+        fresh = daily_weather(readings.join(days, ["month", "day"], "left_semi"))
         if table_exists(session, store_dir, DAILY):
             fresh = fresh.union(read_stored(session, store_dir, DAILY)
                                 .join(days, "day", "left_anti").select(*fresh.columns))
