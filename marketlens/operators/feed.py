@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.json import json_document
+from marketlens.functions.timestamps import wall_seconds
 from marketlens.functions.verdicts import NUMBER_TYPES
 from marketlens.operators.metrics import ranked
 
@@ -69,15 +70,15 @@ def feed_recent(responses: DataFrame, n: int = 10) -> DataFrame:
 def feed_latest(responses: DataFrame) -> DataFrame:
     """Per location, the newest accepted response's values (ties: higher id).
 
-    The newest response per location is picked on the landed rows with a
-    map-side partial ``max_by``, so a location holding a large share of the
-    responses does not overload one task, and only the winners are parsed.
+    Time and id alone tell the newest response of each location; only then are
+    the payloads of those few fetched and parsed.
     """
-    newest = (feed_accept(responses)
-              .groupBy("location_id")
-              .agg(F.max_by(F.struct("response_id", "ingested_at", "body"),
-                            F.struct("ingested_at", "response_id")).alias("r"))
-              .select("location_id", "r.response_id", "r.ingested_at", "r.body"))
+    accepted = feed_accept(responses)
+    last = (accepted.groupBy("location_id")
+            .agg(F.max(F.struct("ingested_at", "response_id")).alias("last"))
+            .select("location_id", "last.ingested_at", "last.response_id"))
+    newest = (accepted.join(last, ["location_id", "ingested_at", "response_id"], "left_semi")
+              .dropDuplicates(["location_id"]))
     fields = payload_fields(F.col("body"))
     return newest.select("location_id", "response_id",
                          fields["temperature_2m"].alias("temperature_2m"),
@@ -151,6 +152,22 @@ def feed_gaps_by_location(responses: DataFrame, locations: DataFrame) -> DataFra
 MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 
+def _measured_at(doc: Column) -> Column:
+    """The time of a payload's measurement, without zone; null if unreadable."""
+    minute = F.try_variant_get(doc, "$.current.time", "string")
+    return F.when(minute.rlike(MINUTE_PATTERN), minute.try_cast("timestamp_ntz"))
+
+
+def _number(value: Column) -> Column:
+    """A JSON number as double; null for anything else."""
+    return F.when(F.schema_of_variant(value).rlike(NUMBER_TYPES), value.try_cast("double"))
+
+
+def _mean(values: str) -> Column:
+    """A mean that does not depend on the order of rows, as that of doubles does."""
+    return F.avg(F.col(values).cast("decimal(24,10)")).cast("double")
+
+
 def daily_readings(responses: DataFrame) -> DataFrame:
     """``response_id, location_id, temperature, wind, day`` of the accepted responses.
 
@@ -158,25 +175,49 @@ def daily_readings(responses: DataFrame) -> DataFrame:
     a measurement that is absent or no number is null.
     """
     doc = json_document(F.col("body"))
-    minute = F.try_variant_get(doc, "$.current.time", "string")
-    day = F.when(minute.rlike(MINUTE_PATTERN), minute.try_cast("timestamp_ntz")).cast("date")
 
     def number(path: str) -> Column:
-        value = F.try_variant_get(doc, path, "variant")
-        return F.when(F.schema_of_variant(value).rlike(NUMBER_TYPES), value.try_cast("double"))
+        return _number(F.try_variant_get(doc, path, "variant"))
 
     return feed_accept(responses).select(
         "response_id", "location_id", number("$.current.temperature_2m").alias("temperature"),
-        number("$.current.wind_speed_10m").alias("wind"), day.alias("day")).where("day is not null")
+        number("$.current.wind_speed_10m").alias("wind"),
+        _measured_at(doc).cast("date").alias("day")).where("day is not null")
 
 
 def daily_weather(readings: DataFrame) -> DataFrame:
     """Daily figures per location, each ``response_id`` counted once."""
-    # Sums of decimals do not depend on their order, as those of doubles do.
-    mean = F.avg(F.col("temperature").cast("decimal(24,10)")).cast("double")
     return (readings.dropDuplicates(["location_id", "day", "response_id"])
             .groupBy("location_id", "day").agg(
-                F.count("*").alias("readings"), mean.alias("mean_temperature"),
+                F.count("*").alias("readings"), _mean("temperature").alias("mean_temperature"),
                 F.min("temperature").alias("min_temperature"),
                 F.max("temperature").alias("max_temperature"),
                 F.max("wind").alias("max_wind_speed")))
+
+
+def hourly_forecast(responses: DataFrame) -> DataFrame:
+    """The last forecast for each location and hour, beside what was measured in it.
+
+    Kept payloads may hold a temperature per hour, from midnight UTC of the day they
+    were made. The newest number counts; a gap in a later forecast does not remove
+    it. Responses without a readable time are left out.
+    """
+    doc = json_document(F.col("body"))
+    # Counting each response once comes first, so that later conditions do not
+    # make Spark read the payloads again.
+    made = feed_accept(responses).select(
+        "response_id", "location_id", wall_seconds(_measured_at(doc)).alias("made"),
+        _number(F.try_variant_get(doc, "$.current.temperature_2m", "variant")).alias("temperature"),
+        F.transform(F.try_variant_get(doc, "$.hourly.temperature_2m", "array<variant>"),
+                    _number).alias("hours")).dropDuplicates(["response_id"])
+    forecast = (made.select("response_id", "location_id", "made",
+                            F.posexplode("hours").alias("number", "forecast"))
+                .where("made is not null and forecast is not null")
+                .withColumn("hour", F.expr("made - made % 86400 + number * 3600"))
+                .groupBy("location_id", "hour").agg(
+                    F.max(F.struct("made", "response_id", "forecast")).alias("last")))
+    measured = made.groupBy("location_id", F.expr("made - made % 3600").alias("hour")).agg(
+        _mean("temperature").alias("measured"))
+    return forecast.join(measured, ["location_id", "hour"], "left").select(
+        "location_id", F.timestamp_seconds("hour").alias("hour"), "last.forecast",
+        F.timestamp_seconds("last.made").alias("forecast_at"), "measured")

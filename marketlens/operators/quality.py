@@ -13,10 +13,11 @@ of an identical row or breaks any rule:
   ``YYYY-MM-DD HH:MM:SS``, or delivery before purchase;
 * ``bad_email``        - an implausible contact email.
 
-Rules other than ``missing_values`` skip nulls. Scoring groups the table by
-all of its columns once: the map-side partial aggregate collapses copies
-before the shuffle, rule flags are evaluated once per distinct row, and each
-group contributes its copy count.
+Rules other than ``missing_values`` skip nulls. Copies are counted by the key
+of the export where it has one (``COPY_KEYS``), so only keys and rule flags
+are shuffled. Customers and orders have none and are grouped by all columns:
+the map-side partial aggregate collapses copies before the shuffle, and rule
+flags are evaluated once per distinct row.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.email import is_valid_email, valid_email_sql
-from marketlens.functions.text import TOKEN_LIST, is_missing, quoted
+from marketlens.functions.text import TOKEN_LIST, is_missing, map_null_tokens, quoted
 from marketlens.functions.timestamps import bad_full_time_sql, parse_timestamp_sql
-from marketlens.schemas import (EXPORT_SCHEMAS, ORDER_STATUSES, ORDER_TIME_COLUMNS,
+from marketlens.schemas import (COPY_KEYS, EXPORT_SCHEMAS, ORDER_STATUSES, ORDER_TIME_COLUMNS,
                                 REQUIRED_COLUMNS, SYNTHETIC)
 
 RULES = ("duplicate", "missing_values", "malformed_id", "unrealistic_price",
@@ -163,6 +164,21 @@ def _fingerprint_groups(df: DataFrame, flags: dict[str, str]) -> DataFrame:
         F.count(F.lit(1)).alias(_COPIES), *[F.bool_or(rule).alias(rule) for rule in flags])
 
 
+def _keyed_groups(df: DataFrame, key: list[str], flags: dict[str, str]) -> DataFrame:
+    """Copy counts and rule flags per key, for rows whose key tells copies."""
+    marked = df.selectExpr(*[quoted(c) for c in key],
+                           *[f"{sql} AS {rule}" for rule, sql in flags.items()])
+    return marked.groupBy(*key).agg(
+        F.count(F.lit(1)).alias(_COPIES), *[F.bool_or(rule).alias(rule) for rule in flags])
+
+
+def _copy_groups(dataset: str, df: DataFrame, fingerprint: bool = False) -> DataFrame:
+    """The number of copies of each distinct row."""
+    if dataset in COPY_KEYS:
+        return _keyed_groups(df, COPY_KEYS[dataset], {})
+    return _fingerprint_groups(df, {}) if fingerprint else distinct_rows(df)
+
+
 def _rule_groups(dataset: str, df: DataFrame, fingerprint: bool = False,
                  distinct: bool = False) -> DataFrame:
     """``dataset, _copies`` and one flag per rule for each distinct row (or
@@ -171,6 +187,8 @@ def _rule_groups(dataset: str, df: DataFrame, fingerprint: bool = False,
     if distinct:
         groups = df.selectExpr(f"1 AS {_COPIES}",
                                *[f"{sql} AS {rule}" for rule, sql in flags.items()])
+    elif dataset in COPY_KEYS:
+        groups = _keyed_groups(df, COPY_KEYS[dataset], flags)
     elif fingerprint:
         groups = _fingerprint_groups(df, flags)
     else:
@@ -180,8 +198,8 @@ def _rule_groups(dataset: str, df: DataFrame, fingerprint: bool = False,
                          *[F.col(rule) for rule in RULES if rule != "duplicate"])
 
 
-def _totals(groups: DataFrame) -> DataFrame:
-    """Per dataset: rows, distinct_rows, bad_rows and one count per rule."""
+def _totals(groups: DataFrame, *more: Column) -> DataFrame:
+    """Per dataset: rows, distinct_rows, bad_rows, one count per rule and ``more``."""
     rules = [r for r in RULES if r != "duplicate"]
     broken = " OR ".join(rules)
     return groups.groupBy("dataset").agg(
@@ -191,7 +209,21 @@ def _totals(groups: DataFrame) -> DataFrame:
         .alias("bad_rows"),
         F.expr(f"coalesce(sum({_COPIES} - 1), 0)").alias("duplicate"),
         *[F.expr(f"coalesce(sum(CASE WHEN {rule} THEN {_COPIES} ELSE 0 END), 0)").alias(rule)
-          for rule in rules])
+          for rule in rules], *more)
+
+
+def contact_totals(contacts: DataFrame) -> DataFrame:
+    """Rule totals, score and issues of a contact list, with its ``invalid_emails``.
+
+    The rules read CSV null tokens as missing; ``invalid_emails`` counts emails
+    as they stand. An empty list gives no row.
+    """
+    marked = map_null_tokens(contacts.withColumn("_invalid", ~is_valid_email(F.col("email"))))
+    groups = _keyed_groups(marked, COPY_KEYS[SYNTHETIC],
+                           {**rule_flag_sql(SYNTHETIC, marked), "_invalid": "_invalid"})
+    invalid = F.sum(F.when(F.col("_invalid"), F.col(_COPIES)).otherwise(0))
+    return scored(_totals(groups.withColumn("dataset", F.lit(SYNTHETIC)),
+                          invalid.alias("invalid_emails")))
 
 
 def rule_totals(dataset: str, df: DataFrame, fingerprint: bool = False,
@@ -310,8 +342,7 @@ def duplicate_profile(datasets: dict[str, DataFrame], fingerprint: bool = False)
     """Per dataset: rows, distinct rows and excess copies (see ``rule_totals``
     for ``fingerprint``)."""
     groups = _union([
-        (_fingerprint_groups(df, {}) if fingerprint else distinct_rows(df))
-        .select(F.lit(name).alias("dataset"), _COPIES)
+        _copy_groups(name, df, fingerprint).select(F.lit(name).alias("dataset"), _COPIES)
         for name, df in datasets.items()])
     totals = groups.groupBy("dataset").agg(F.sum(_COPIES).alias("rows"),
                                            F.count(F.lit(1)).alias("distinct_rows"))
@@ -375,13 +406,14 @@ def quality_report(contacts: DataFrame | None, customers: DataFrame | None) -> D
     """
     parts = []
     if contacts is not None:
-        g = distinct_rows(contacts)
+        g = _keyed_groups(contacts.withColumn("_invalid", ~is_valid_email(F.col("email"))),
+                          COPY_KEYS[SYNTHETIC], {"_invalid": "_invalid"})
         parts.append(g.agg(
             F.lit(SYNTHETIC).alias("dataset"),
             F.coalesce(F.sum(_COPIES), F.lit(0)).alias("total_rows"),
             (F.coalesce(F.sum(_COPIES), F.lit(0)) - F.count(F.lit(1))).alias("duplicate_rows"),
-            F.coalesce(F.sum(F.when(~is_valid_email(F.col("email")), F.col(_COPIES))
-                             .otherwise(0)), F.lit(0)).alias("invalid_emails"),
+            F.coalesce(F.sum(F.when(F.col("_invalid"), F.col(_COPIES)).otherwise(0)),
+                       F.lit(0)).alias("invalid_emails"),
             F.lit(None).cast("bigint").alias("null_states")))
     if customers is not None:
         g = distinct_rows(customers)

@@ -11,7 +11,8 @@ from marketlens.operators import feed
 from marketlens.session import run_dir
 from marketlens.sources import feed as feed_source
 from marketlens.sources.exports import is_path_not_found, read_table, table_path
-from marketlens.sources.store import append_table, read_stored, stored_path, table_exists
+from marketlens.sources.store import (append_table, read_stored, replace_tables, stored_path,
+                                      table_exists)
 from marketlens.streaming import feed as streams
 
 FEED_TABLE = "weather_data"
@@ -58,6 +59,13 @@ def feed_gaps_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "feed_locations"))
 
 
+def hourly_forecast(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Hourly forecasts from the kept payloads, written as the stored table ``hourly_forecast``."""
+    store_dir = store_dir or run_dir(spark, "store")
+    replace_tables({"hourly_forecast": feed.hourly_forecast(_responses(spark, data_dir))}, store_dir)
+    return read_stored(spark, store_dir, "hourly_forecast")
+
+
 def append_feed(spark: SparkSession, data_dir: str, store_dir: str,
                 partition_by_day: bool = False) -> DataFrame:
     """Append the flattened accepted responses to the feed table (created on first use).

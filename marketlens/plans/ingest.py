@@ -2,31 +2,35 @@
 the summary report, the failure log and the daily application around them.
 
 Every gate is decided before the first write: each dataset is cleaned once
-into a checkpointed frame, one Spark job scores all of them, and only when
-the gate passes are the same checkpointed rows written. Nothing is written when a
+into the shared work folder, one Spark job scores all of them, and only when
+the gate passes are the same cleaned rows stored. Nothing is written when a
 dataset fails, so the stored tables stay as they were.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Collection
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.email import is_valid_email
 from marketlens.functions.text import map_null_tokens
 from marketlens.functions.verdicts import parsed_reply
 from marketlens.operators import cleaning, quality, sampling, scoring, synthetic
 from marketlens.operators.verdicts import THRESHOLD
 from marketlens.plans.quality import write_quality_report
-from marketlens.schemas import BATCH_TIME_COLUMNS, ORDER_DATASETS, REQUIRED_COLUMNS, SYNTHETIC
-from marketlens.session import run_dir, shared_dir
+from marketlens.schemas import (BATCH_TIME_COLUMNS, COPY_KEYS, ORDER_DATASETS, REQUIRED_COLUMNS,
+                                SYNTHETIC)
+from marketlens.session import run_dir, work_dir
 from marketlens.sources.csv import csv_scan, export_csv, read_csv_text
-from marketlens.sources.exports import bind_schema, read_export, read_exports, read_table
+from marketlens.sources.exports import (bind_schema, is_path_not_found, read_export, read_exports,
+                                        read_table)
 from marketlens.sources.store import (append_table, read_stored, replace_tables,
                                       stored_path, table_exists)
 
@@ -43,20 +47,21 @@ def _store(spark: SparkSession, store_dir: str | None) -> str:
     return store_dir or run_dir(spark, "store")
 
 
-def _checkpointed(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Materialise each cleaned frame once in the shared checkpoint folder.
+@contextmanager
+def _staged(spark: SparkSession, frames: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """The frames as Parquet in the shared work folder, for the length of a load.
 
-    Scoring and writing then read the same stored rows, so the gate judges
-    exactly what gets written, and losing an executor costs a re-read rather
-    than a re-run of the cleaning. The datasets are materialised as
-    concurrent Spark jobs.
+    Scoring and storing then read the same rows, so the gate judges exactly
+    what gets stored, each step reads only its columns, and losing an executor
+    costs a re-read rather than a re-run of the cleaning.
     """
-    if not frames:
-        return {}
-    shared_dir(spark)
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        futures = {name: pool.submit(df.checkpoint, True) for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
+    with work_dir(spark, "cleaned") as folder:
+        def write(name: str) -> DataFrame:
+            frames[name].write.parquet(f"{folder}/{name}")
+            return spark.read.schema(frames[name].schema).parquet(f"{folder}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            yield dict(zip(frames, pool.map(write, frames)))
 
 
 def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
@@ -79,16 +84,14 @@ def _sizes(grouped: dict[str, DataFrame]) -> list[DataFrame]:
 
 
 def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
-                       cleaned: dict[str, DataFrame], scorer: Scorer,
-                       extra: list[DataFrame] = (), fingerprint: bool = False,
+                       cleaned: dict[str, DataFrame], scorer: Scorer, fingerprint: bool = False,
                        distinct: Collection[str] = ()):
     """Sizes and verdicts of every dataset, computed in as few jobs as possible.
 
     With the rule scorer, sizes and rule totals of all datasets are branches
-    of one union, so a single Spark job reads each checkpointed frame once.
+    of one union, so a single Spark job computes them.
     Verdicts are ``(score, issues, status)`` with status ``OK``, ``UNSCORED``
-    or ``ERROR`` (a model reply that could not be read). ``extra`` frames
-    (with a ``_kind`` column) join the same job; their rows come back third.
+    or ``ERROR`` (a model reply that could not be read).
     ``distinct`` names the cleaned frames without repeated rows, for which rule
     scoring needs no grouping; ``fingerprint`` groups by row fingerprints.
     """
@@ -96,14 +99,8 @@ def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
     if scorer == "rules" and cleaned:
         frames.append(quality.scored(quality.rule_totals_all(cleaned, fingerprint, distinct))
                       .select("dataset", F.lit("rules").alias("_kind"), "score", "issues"))
-    frames += extra
-    if not frames:
-        return {}, {}, []
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f, allowMissingColumns=True)
-    rows = union.collect()
-    others = [r for r in rows if r["_kind"] not in ("sizes", "rules")]
+    rows = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames).collect()
+            if frames else [])
     sizes = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in rows if r["_kind"] == "sizes"}
     verdicts: dict[str, tuple[int | None, list[str], str]] = {
         name: (None, [], "UNSCORED") for name in cleaned}
@@ -114,7 +111,7 @@ def _profile_and_score(spark: SparkSession, grouped: dict[str, DataFrame],
                                           "OK" if r["score"] is not None else "UNSCORED")
     elif scorer is not None:
         verdicts.update(_model_verdicts(spark, cleaned, scorer))
-    return sizes, verdicts, others
+    return sizes, verdicts
 
 
 def _model_verdicts(spark: SparkSession, cleaned: dict[str, DataFrame],
@@ -166,10 +163,21 @@ def batch_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def batch_csv(spark: SparkSession, paths: dict[str, str], store_dir: str | None = None,
               scorer: Scorer = "rules", threshold: float = THRESHOLD,
-              multiline: bool = True) -> DataFrame:
-    """The daily load of CSV exports given as ``dataset -> path``; see ``batch_ingest``."""
-    exports = {name: csv_scan(spark, paths[name], name, multiline)
-               for name in ORDER_DATASETS if name in paths}
+              multiline: bool = False) -> DataFrame:
+    """The daily load of CSV exports given as ``dataset -> path``; see ``batch_ingest``.
+
+    An absent file is skipped with a warning. ``multiline`` says that quoted
+    values may hold line breaks (see ``read_csv_text``).
+    """
+    exports = {}
+    for name in ORDER_DATASETS:
+        if name in paths:
+            try:
+                exports[name] = csv_scan(spark, paths[name], name, multiline)
+            except AnalysisException as exc:
+                if not is_path_not_found(exc):
+                    raise
+                log.warning("export %s not found at %s; skipped", name, paths[name])
     return load_exports(spark, exports, store_dir, scorer, threshold)
 
 
@@ -177,27 +185,28 @@ def load_exports(spark: SparkSession, exports: dict[str, DataFrame],
                  store_dir: str | None = None, scorer: Scorer = "rules",
                  threshold: float = THRESHOLD, fingerprint: bool = False) -> DataFrame:
     """Clean, score and store exports that were read already; see ``batch_ingest``."""
-    grouped = _checkpointed(spark, {
-        name: cleaning.coerce_timestamps(quality.distinct_rows(raw),
-                                         BATCH_TIME_COLUMNS.get(name, []))
-        for name, raw in exports.items()})
-    cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
-    # Only parsing times can make new copies of rows that were distinct before.
-    settled = [name for name in cleaned if name not in BATCH_TIME_COLUMNS]
-    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer,
-                                          fingerprint=fingerprint, distinct=settled)
-    results, all_pass = [], True
-    for name in cleaned:
-        score, issues, status = scores[name]
-        ok = _passes(score, status, True, threshold)
-        results.append((name, *counts[name], score, "PASSED" if ok else "FAILED", issues))
-        if not ok:
-            all_pass = False
-            log.error("load stopped: %s failed the quality gate (score %s, issues %s)",
-                      name, score, issues)
-            break
-    if all_pass and cleaned:
-        replace_tables(cleaned, _store(spark, store_dir))
+    parsed = {name: cleaning.coerce_timestamps(quality.distinct_rows(raw),
+                                               BATCH_TIME_COLUMNS.get(name, []))
+              for name, raw in exports.items()}
+    # Only parsing times can make new copies of rows that were distinct before,
+    # and not where a key tells copies.
+    settled = [name for name in parsed if name in COPY_KEYS or name not in BATCH_TIME_COLUMNS]
+    with _staged(spark, parsed) as grouped:
+        cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
+        counts, scores = _profile_and_score(spark, grouped, cleaned, scorer,
+                                            fingerprint=fingerprint, distinct=settled)
+        results, all_pass = [], True
+        for name in cleaned:
+            score, issues, status = scores[name]
+            ok = _passes(score, status, True, threshold)
+            results.append((name, *counts[name], score, "PASSED" if ok else "FAILED", issues))
+            if not ok:
+                all_pass = False
+                log.error("load stopped: %s failed the quality gate (score %s, issues %s)",
+                          name, score, issues)
+                break
+        if all_pass and cleaned:
+            replace_tables(cleaned, _store(spark, store_dir))
     return spark.createDataFrame(results, BATCH_SCHEMA)
 
 
@@ -217,7 +226,7 @@ def upload_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def upload_csv(spark: SparkSession, paths: dict[str, str], store_dir: str | None = None,
                scorer: Scorer = "rules", threshold: float = THRESHOLD,
-               multiline: bool = True) -> DataFrame:
+               multiline: bool = False) -> DataFrame:
     """The checked upload of four CSV exports given as ``dataset -> path``.
 
     All four datasets (customers, orders, items, payments) are required.
@@ -252,25 +261,24 @@ def upload_exports(spark: SparkSession, raws: dict[str, DataFrame],
         frames[name] = bind_schema(raw, name, strict=False, null_tokens=True)
     parsed = {name: (cleaning.coerce_timestamps(df, cleaning.time_like_columns(df))
                      if name == "orders" else df) for name, df in frames.items()}
-    grouped = _checkpointed(spark, {name: quality.distinct_rows(df)
-                                    for name, df in parsed.items()})
-    cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
-    counts, scores, _ = _profile_and_score(spark, grouped, cleaned, scorer, distinct=cleaned)
-    results = []
-    for name in ORDER_DATASETS:
-        if name in schema_errors:
-            results.append((name, None, None, None, "SCHEMA ERROR", schema_errors[name]))
-            continue
-        rows_in, rows_out = counts[name]
-        score, issues, status = scores[name]
-        ok = _passes(score, status, False, threshold)
-        results.append((name, rows_out, rows_in - rows_out, score,
-                        "PASSED" if ok else "FAILED", issues))
-    refused = [f"{r[0]} ({r[4]})" for r in results if r[4] != "PASSED"]
-    if refused:
-        log.error("upload refused; datasets not passing: %s", ", ".join(refused))
-    else:
-        replace_tables(cleaned, _store(spark, store_dir))
+    with _staged(spark, {name: quality.distinct_rows(df) for name, df in parsed.items()}) as grouped:
+        cleaned = {name: g.drop(COPIES) for name, g in grouped.items()}
+        counts, scores = _profile_and_score(spark, grouped, cleaned, scorer, distinct=cleaned)
+        results = []
+        for name in ORDER_DATASETS:
+            if name in schema_errors:
+                results.append((name, None, None, None, "SCHEMA ERROR", schema_errors[name]))
+                continue
+            rows_in, rows_out = counts[name]
+            score, issues, status = scores[name]
+            ok = _passes(score, status, False, threshold)
+            results.append((name, rows_out, rows_in - rows_out, score,
+                            "PASSED" if ok else "FAILED", issues))
+        refused = [f"{r[0]} ({r[4]})" for r in results if r[4] != "PASSED"]
+        if refused:
+            log.error("upload refused; datasets not passing: %s", ", ".join(refused))
+        else:
+            replace_tables(cleaned, _store(spark, store_dir))
     return spark.createDataFrame(results, UPLOAD_SCHEMA)
 
 
@@ -308,24 +316,21 @@ def ingest_contacts(spark: SparkSession, contacts: DataFrame, store_dir: str | N
     The whole table is scored, not a tail sample; copies and bad emails are
     part of what is loaded. Unscored passes.
     """
-    g = quality.distinct_rows(contacts)
-    stats_frame = g.agg(
-        F.lit("stats").alias("_kind"),
-        F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(~is_valid_email(F.col("email")), F.col(COPIES)).otherwise(0)),
-                   F.lit(0)).alias("invalid_emails"))
-    _, verdicts, others = _profile_and_score(
-        spark, {}, {SYNTHETIC: map_null_tokens(contacts)}, scorer, [stats_frame])
-    stats = others[0]
-    score, issues, status = verdicts[SYNTHETIC]
+    totals = quality.contact_totals(contacts).first()
+    rows, distinct, invalid = ((totals["rows"], totals["distinct_rows"], totals["invalid_emails"])
+                               if totals else (0, 0, 0))
+    if scorer == "rules":
+        score, issues, status = ((totals["score"], totals["issues"], "OK") if totals
+                                 else (None, [], "UNSCORED"))
+    else:
+        _, verdicts = _profile_and_score(spark, {}, {SYNTHETIC: map_null_tokens(contacts)}, scorer)
+        score, issues, status = verdicts[SYNTHETIC]
     ok = _passes(score, status, True, threshold)
     if ok:
         replace_tables({SYNTHETIC: contacts}, _store(spark, store_dir))
     else:
         log.error("contact list refused: score %s, issues %s", score, issues)
-    row = (SYNTHETIC, stats["rows"], stats["rows"] - stats["distinct_rows"],
-           stats["invalid_emails"], score, "PASSED" if ok else "FAILED", ok)
+    row = (SYNTHETIC, rows, rows - distinct, invalid, score, "PASSED" if ok else "FAILED", ok)
     return spark.createDataFrame([row], SYNTHETIC_SCHEMA)
 
 

@@ -57,3 +57,9 @@ def mixed_format_orders(spark: SparkSession, data_dir: str,
                         formats: tuple[str, ...] = EXPORT_FORMATS) -> DataFrame:
     """Orders with times in several formats, unreadable ones named."""
     return cleaning.clean_mixed_orders(read_export(spark, data_dir, "orders"), formats)
+
+
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each person has spent, how recently, and who brings most of the revenue."""
+    return orders.customer_value(*[read_export(spark, data_dir, name)
+                                   for name in ("customers", "orders", "payments")])

@@ -76,6 +76,13 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
                  "payment_installments", "payment_value"],
 }
 
+# Rows of an export that agree in these columns are copies of one row.
+COPY_KEYS: dict[str, list[str]] = {
+    "items": ["order_id", "order_item_id"],
+    "payments": ["order_id", "payment_sequential"],
+    SYNTHETIC: ["customer_id"],
+}
+
 # The order lifecycle times parsed by the daily load, and the item time.
 ORDER_TIME_COLUMNS = [
     "order_purchase_timestamp",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +76,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared work folder."""
     return f"{shared_dir(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder below the shared work folder, deleted when the block ends."""
+    path = run_dir(spark, job)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

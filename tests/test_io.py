@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from marketlens.sources.csv import csv_scan
 from marketlens.sources.store import read_stored, replace_tables, table_exists, tables_ready
 
@@ -20,7 +22,7 @@ def test_csv_round_trip_by_header_name(spark, scratch):
        .write.option("header", True).option("quoteAll", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
-    got = {r.customer_id: r for r in csv_scan(spark, path, "customers").collect()}
+    got = {r.customer_id: r for r in csv_scan(spark, path, "customers", multiline=True).collect()}
     assert got["c1"].customer_city == ' são "x" ' and got["c1"].customer_zip_code_prefix == "01001"
     assert got["c2"].customer_city == "line\nbreak" and got["c2"].customer_state is None
     assert got["c3"].customer_zip_code_prefix is None and len(got["c3"].customer_city) == 650
@@ -28,6 +30,16 @@ def test_csv_round_trip_by_header_name(spark, scratch):
     assert csv_scan(spark, path, "customers").columns[-1] == "note"
 
 
+def test_a_record_broken_over_lines_stops_a_read_in_splits(spark, scratch):
+    path = f"{scratch}/broken.csv"
+    with open(path, "w") as file:
+        file.write('"customer_id","customer_unique_id","customer_zip_code_prefix",'
+                   '"customer_city","customer_state"\n"c1","u1","1","line\nbreak","SP"\n')
+    assert csv_scan(spark, path, "customers", multiline=True).count() == 1
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv_scan(spark, path, "customers").select("customer_id").collect()
+
+
 def test_replace_is_idempotent_and_ready_needs_all(spark, scratch):
     store = f"{scratch}/store"
     df = spark.range(5).selectExpr("id", "id * 2 AS twice")
