@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.shards import ask_shards
+from marketlens.llm.shards import ask_shards, long_batch, matrix, shard_number
 from marketlens.llm.tables import read_landed, stage
 from marketlens.llm.vector_search import scaled_vectors
 
@@ -107,12 +107,8 @@ def _spread_directions(points: np.ndarray, norms: np.ndarray) -> np.ndarray:
     return units[chosen]
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.int64)
-
-
 def _index(rows: pa.Table) -> AngleWindows:
-    return AngleWindows(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["vector"]))
+    return AngleWindows(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["vector"]))
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 10,
@@ -126,19 +122,19 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     points, asked = (stage(_sound(df), name) for df, name in
                      ((vectors, "vectors"), (anchors, "anchors")))
     shards = 1 + points.count() // SHARD
-    dealt = points.withColumn("shard", _shard("vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards))))
+    dealt = points.withColumn("shard", shard_number("vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards))))
     everywhere = F.explode(F.transform(F.sequence(F.lit(0), F.lit(shards - 1)),
-                                       lambda part: _shard("vector", part)))
+                                       lambda part: shard_number("vector", part)))
 
     def find_positives(index: AngleWindows, batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for anchor, label, query in zip(batch.column("vec_id").to_pylist(),
                                         batch.column("label").to_pylist(),
-                                        _matrix(batch.column("vector")), strict=True):
+                                        matrix(batch.column("vector")), strict=True):
             allowed = (index.labels == label) & (index.ids != anchor)
             found = index.best(query, index.score_bounds(query), allowed, positives, *ANY)
             rows += [(anchor, i, s) for s, i in zip(*found, strict=True)]
-        return _batch(rows, POSITIVES)
+        return long_batch(rows, POSITIVES)
 
     first = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     pairs = stage(ask_shards(dealt, asked.withColumn("shard", everywhere), _index, find_positives,
@@ -150,7 +146,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
         rows = []
         for anchor, label, query, found in zip(
                 batch.column("vec_id").to_pylist(), batch.column("label").to_pylist(),
-                _matrix(batch.column("vector")), batch.column("positives").to_pylist(),
+                matrix(batch.column("vector")), batch.column("positives").to_pylist(),
                 strict=True):
             bounds, allowed = index.score_bounds(query), index.labels != label
             for positive in found:
@@ -159,7 +155,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
                                   high * score // 100)
                 rows += [(anchor, positive["positive_id"], score, i, s)
                          for s, i in zip(*best, strict=True)]
-        return _batch(rows, NEGATIVES)
+        return long_batch(rows, NEGATIVES)
 
     matched = pairs.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
@@ -178,17 +174,6 @@ def _sound(vectors: DataFrame) -> DataFrame:
             .select("vec_id", F.col("row.label").cast("long").alias("label"), "row.vector"))
 
 
-def _shard(vector: str, part: F.Column) -> F.Column:
-    """Vectors of different length never share a shard."""
-    return (F.size(vector).cast("long") * (1 << 32) + part).cast("long")
-
-
-def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    names = [field.split()[0] for field in schema.split(", ")]
-    columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
-
 def label_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard negatives for every hundredth landed embedding.
 

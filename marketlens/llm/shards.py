@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,20 @@ def ask_shards(rows: DataFrame, queries: DataFrame, build: Callable[[pa.Table],
                     yield answer(index, part)
 
     return both.mapInArrow(search, schema)
+
+
+def shard_number(vector: str, part: Column) -> Column:
+    """The shard of a part of the rows; vectors of different length never share one."""
+    return (F.size(vector).cast("long") * (1 << 32) + part).cast("long")
+
+
+def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Integer vectors of the same length as rows of a matrix."""
+    return np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.int64)
+
+
+def long_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows of integers as a batch with the column names of ``schema``."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)

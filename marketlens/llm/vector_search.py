@@ -7,9 +7,9 @@ reach with a query, so a search opens the most promising node first and stops
 once no box can beat the k-th best score so far.
 
 A query first searches the shard it lies in. The k-th score found there goes
-with it to all other shards, where most boxes then need no visit. Queries
-travel in blocks, so a task holds one shard and one block however many there
-are.
+with it to all other shards, where most boxes then need no visit. Each of the
+two searches builds a shard's tree once and lets its queries pass by in batches,
+so a task holds one shard and one batch however many queries there are.
 
 Defined cases: vectors that are null or hold null or non-finite components
 take no part; vectors of different length are never compared; rows with the
@@ -23,14 +23,14 @@ import heapq
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.shards import ask_shards, long_batch, matrix, shard_number
 from marketlens.llm.tables import read_landed, stage
 
 SHARD = 16_384   # vectors in a shard, about
-BLOCK = 4_096    # queries in a block, about
 LEAF = 128
 FOUND = "query_id long, vec_id long, score long"
 
@@ -99,47 +99,39 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     of equal scores the smaller ``vec_id`` comes first.
     """
     points = stage(vectors.where("vec_id is not null and size(vector) > 0")
-                   .withColumn("dim", F.size("vector")), "vectors")
+                   .select("vec_id", "vector"), "vectors")
     asked = stage(queries.where("vec_id is not null and size(vector) > 0")
-                  .groupBy("vec_id").agg(F.min("vector").alias("vector"))
-                  .withColumn("dim", F.size("vector")), "queries")
-    shards, blocks = 1 + points.count() // SHARD, 1 + asked.count() // BLOCK
-    dealt = points.withColumn("shard", _deal(shards))
-    home = asked.withColumn("shard", _deal(shards)).withColumn("bound", F.lit(None).cast("long"))
-    near = stage(_search(dealt, home, ["dim", "shard"], k), "home_results")
-
-    kth = near.groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").alias("least"))
-    away = (home.drop("bound").join(kth.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
-            .withColumn("bound", F.when(F.col("found") >= k, F.col("least")))
-            .withColumn("block", _deal(blocks))
-            .withColumn("shard", F.explode(F.filter(
-                F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard")))))
-    copies = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    far = _search(copies, away, ["dim", "shard", "block"], k)
+                  .groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    shards = 1 + points.count() // SHARD
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    dealt = points.withColumn("shard", shard_number("vector", part))
+
+    def search(index: KDTree, batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for query_id, query, bound in zip(batch.column("vec_id").to_pylist(),
+                                          matrix(batch.column("vector")),
+                                          batch.column("bound").to_pylist(), strict=True):
+            found += [(query_id, -minus_id, score)
+                      for score, minus_id in index.search(query_id, query, k, bound)]
+        return long_batch(found, FOUND)
+
+    home = asked.withColumns({"shard": shard_number("vector", part),
+                              "bound": F.lit(None).cast("long")})
+    near = stage(ask_shards(dealt, home, _index, search, FOUND), "home_results")
+    kth = near.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.count("*").alias("found"), F.min("score").alias("least"))
+    others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda other: other != part)
+    away = asked.join(kth, "vec_id", "left").select(
+        "vec_id", "vector", F.when(F.col("found") >= k, F.col("least")).alias("bound"),
+        F.explode(F.transform(others, lambda other: shard_number("vector", other))).alias("shard"))
+    far = ask_shards(dealt, away, _index, search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.union(far).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _deal(n: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-
-
-def _search(points: DataFrame, queries: DataFrame, key: list[str], k: int) -> DataFrame:
-    def search(shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(shard) and len(asked):
-            tree = KDTree(shard["vec_id"].to_numpy(np.int64), np.stack(shard["vector"].to_list()))
-            for query_id, query, bound in zip(asked["vec_id"], asked["vector"], asked["bound"],
-                                              strict=True):
-                best = tree.search(query_id, query, k, None if pd.isna(bound) else int(bound))
-                found += [(query_id, -minus_id, score) for score, minus_id in best]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype=np.int64)
-
-    columns = ["vec_id", "vector"]
-    return (points.select(*key, *columns).groupBy(*key)
-            .cogroup(queries.select(*key, *columns, "bound").groupBy(*key))
-            .applyInPandas(search, FOUND))
+def _index(rows: pa.Table) -> KDTree:
+    return KDTree(rows["vec_id"].to_numpy(), matrix(rows["vector"]))
 
 
 def scaled_vectors(embeddings: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:

@@ -33,7 +33,6 @@ def test_chat_round_trip(spark):
 @pytest.mark.parametrize("shard", [40, 16384])
 def test_vector_search_matches_brute_force(spark, monkeypatch, shard):
     monkeypatch.setattr(vector_search, "SHARD", shard)
-    monkeypatch.setattr(vector_search, "BLOCK", 7)
     draw = np.random.default_rng(2)
     rows = [(i, draw.integers(-3, 4, 6).astype(float).tolist()) for i in range(300)]
     odd = [(300, None), (350, [1.0, None]), (400, [math.nan] * 6), (450, [1.0, 2.0]), (None, [1.0] * 6)]
