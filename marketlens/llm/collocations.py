@@ -47,7 +47,9 @@ WORDS_HELD = 500_000        # different words that a task counts before it passe
 SLICE = 100_000             # words of a text that are read at once
 BUFFER = 1 << 20            # words that are sorted before they enter the trie
 ENTRIES = 1_500_000         # phrases in a task's trie before subtrees are spilled
+SPILL = 500_000             # phrases in a run, about
 RUN = 20_000                # phrases in a row of a run, so that 16 bits number its words
+ROWS = 32                   # rows of a run that are passed on together
 PARTITION = 2_000_000       # words in a prefix partition, about
 COMMON = 1000               # a word with more than one in so many is very common
 SALTS = 64
@@ -151,26 +153,35 @@ def _runs(docs: DataFrame, common: np.ndarray, partitions: int) -> DataFrame:
         buffer: list[np.ndarray] = []
 
         def spill(keep: int) -> Iterator[pa.RecordBatch]:
-            """Sort the buffer into the trie and spill what is over ``keep`` phrases."""
+            """Pass phrases on, a run at a time, until at most ``keep`` stay."""
+            hashed = np.array(keys, np.int64)
+            while trie.size > keep:
+                run = entries(trie.take(max(keep, trie.size - SPILL)))
+                yield from _cut_run(*run, hashed, common, partitions)
+
+        def sort_in() -> Iterator[pa.RecordBatch]:
+            """Sort the buffer into the trie, which makes room for it before."""
             if buffer:
-                trie.add(*np.unique(np.concatenate(buffer), return_counts=True))
+                phrases, counts = np.unique(np.concatenate(buffer), return_counts=True)
                 buffer.clear()
-            if trie.size > keep:
-                run = entries(trie.take(keep // 2))
-                yield from _cut_run(*run, np.array(keys, np.int64), common, partitions)
+                if trie.size + len(phrases) > ENTRIES:
+                    yield from spill(ENTRIES // 2)
+                trie.add(phrases, counts)
 
         for batch in pieces(batches, 64):
             for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch), strict=True):
                 words = split_words(text) + [BREAK, BREAK]
                 for at in range(0, len(words) - 2, SLICE):
                     if len(keys) + SLICE + 2 > MASK:  # word ids are used up
+                        yield from sort_in()
                         yield from spill(0)
                         keys, ids = [0], {}
                     if lang not in ids:
                         ids[lang] = _WordIds(lang, keys)
                     buffer.append(_phrases(words[at:at + SLICE + 2], ids[lang]))
                 if sum(map(len, buffer)) > BUFFER:
-                    yield from spill(ENTRIES)
+                    yield from sort_in()
+        yield from sort_in()
         yield from spill(0)
 
     return docs.mapInArrow(count, RUNS)
@@ -186,32 +197,47 @@ def _phrases(words: list[bytes], ids: _WordIds) -> np.ndarray:
 
 def _cut_run(run: np.ndarray, counts: np.ndarray, keys: np.ndarray, common: np.ndarray,
              partitions: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``RUNS``: phrases of one prefix partition, numbered by the row's own words."""
-    ids = np.stack([run >> (2 * BITS), run >> BITS & MASK, run & MASK])
-    is_common = np.isin(keys, common)[ids]
-    by_two = is_common[0]
-    by_three = by_two & is_common[1]
-    path = keys[ids].view(np.uint64)
-    mixed = path[0] + np.where(by_two, path[1] * np.uint64(3), 0) + np.where(
-        by_three, path[2] * np.uint64(5), 0)
-    prefix = (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) % np.uint64(partitions)
+    """Rows of ``RUNS``: phrases of one prefix partition, numbered by the row's own words.
+
+    Phrases are taken apart a slice at a time, as a run may fill much of a task's memory.
+    """
+    is_common, hashed = np.isin(keys, common), keys.view(np.uint64)
+    prefix = np.empty(len(run), np.int32)
+    for at in range(0, len(run), SLICE):
+        first, second, third = _word_ids(run[at:at + SLICE])
+        by_two = is_common[first]
+        by_three = by_two & is_common[second]
+        mixed = hashed[first] + np.where(by_two, hashed[second] * np.uint64(3), 0) + np.where(
+            by_three, hashed[third] * np.uint64(5), 0)
+        prefix[at:at + SLICE] = (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) \
+            % np.uint64(partitions)
     order = np.argsort(prefix, kind="stable")
-    prefix, ids, counts = prefix[order].astype(np.int64), ids[:, order], counts[order]
-    ends = np.append(np.flatnonzero(np.diff(prefix)) + 1, len(prefix))
+    ends = np.append(np.flatnonzero(np.diff(prefix[order])) + 1, len(prefix))
     rows, start = [], 0
     for end in ends.tolist():
         for at in range(start, end, RUN):
-            part = slice(at, min(at + RUN, end))
-            words, numbers = np.unique(ids[:, part], return_inverse=True)
-            rows.append((prefix[at], keys[words].tobytes(),
+            part = order[at:min(at + RUN, end)]
+            words, numbers = np.unique(_word_ids(run[part]), return_inverse=True)
+            rows.append((int(prefix[part[0]]), keys[words].tobytes(),
                          numbers.reshape(3, -1).astype(np.uint16).tobytes(),
                          counts[part].astype(np.uint32).tobytes()))
+            if len(rows) == ROWS:
+                yield _run_rows(rows)
+                rows = []
         start = end
-    for at in range(0, len(rows), 256):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(zip(*rows[at:at + 256], strict=True),
-                                            [pa.int64(), *[pa.binary()] * 3], strict=True)],
-            ["prefix", "words", "phrases", "counts"])
+    if rows:
+        yield _run_rows(rows)
+
+
+def _word_ids(phrases: np.ndarray) -> np.ndarray:
+    return np.stack([phrases >> (2 * BITS), phrases >> BITS & MASK, phrases & MASK])
+
+
+def _run_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, k) for c, k in zip(zip(*rows, strict=True),
+                                        [pa.int64(), *[pa.binary()] * 3], strict=True)],
+        ["prefix", "words", "phrases", "counts"])
 
 
 def _merger(common: np.ndarray, least: int):

@@ -34,8 +34,9 @@ class PhraseTrie:
         """Add counts of distinct keys in ascending order."""
         firsts = keys >> (2 * BITS)
         starts = np.flatnonzero(np.diff(firsts, prepend=-1)).tolist()
-        suffixes, amounts = (keys & ((1 << 2 * BITS) - 1)).tolist(), counts.tolist()
-        for start, end in zip(starts, [*starts[1:], len(suffixes)], strict=True):
+        below = keys & ((1 << 2 * BITS) - 1)
+        for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+            suffixes, amounts = below[start:end].tolist(), counts[start:end].tolist()
             first = int(firsts[start])
             node = self.root.get(first)
             if node is None:
@@ -44,12 +45,12 @@ class PhraseTrie:
             before = self.sizes[first]
             if isinstance(node, _Node):
                 grown = before
-                for suffix, amount in zip(suffixes[start:end], amounts[start:end], strict=True):
+                for suffix, amount in zip(suffixes, amounts, strict=True):
                     container = node.setdefault(suffix >> BITS, {})
                     grown += suffix not in container
                     container[suffix] = container.get(suffix, 0) + amount
             else:
-                for suffix, amount in zip(suffixes[start:end], amounts[start:end], strict=True):
+                for suffix, amount in zip(suffixes, amounts, strict=True):
                     node[suffix] = node.get(suffix, 0) + amount
                 grown = len(node)
                 if grown > self.burst:

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -90,6 +91,28 @@ def test_trie_bursts_and_spills_without_loss():
     assert taken == expected and trie.size == 0
 
 
+def test_phrases_leave_the_trie_before_it_is_overfull(monkeypatch):
+    sizes = []
+
+    class Watched(PhraseTrie):
+        def add(self, keys, counts):
+            super().add(keys, counts)
+            sizes.append(self.size)
+
+    class Here:
+        """Gives the function that tasks run."""
+        def mapInArrow(self, function, schema):
+            return function
+
+    for name, value in {"PhraseTrie": Watched, "ENTRIES": 3000, "BUFFER": 1000, "SLICE": 100}.items():
+        monkeypatch.setattr(collocations, name, value)
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(100)]
+    count = collocations._runs(Here(), np.empty(0, np.int64), 3)
+    rows = pa.table({"lang": ["en"] * 100, "text": texts}).to_batches()
+    passed = sum(len(c) // 4 for b in count(iter(rows)) for c in b.column("counts").to_pylist())
+    assert passed == 100 * 100 and max(sizes) <= 3000
+
+
 def test_unpadded_sequences(spark):
     rows, capacity = odd_documents(), 64
     exact = Tokenizer.from_file(byte_tokenizer_path())
