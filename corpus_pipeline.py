@@ -19,7 +19,7 @@ from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.personal_data import redact
 from marketlens.llm.quality_filter import learn_quality, quality_score
-from marketlens.llm.tables import free_name, read_landed, stage, stage_alone
+from marketlens.llm.tables import free_name, maybe_among, read_landed, stage, stage_alone
 from marketlens.llm.tokens import word_tokenizer_path
 
 
@@ -54,18 +54,28 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     name = free_name(docs, "surplus_key")
     found = found.withColumnRenamed("surplus_key", name)
     matches = key == F.col(name)
-    once = docs.join(found.where("keep"), matches, "left_semi")
-    return docs.join(found, matches, "left_anti").union(once.dropDuplicates(["doc_id", "text"]))
+    suspect = maybe_among(key, found.select(name))
+    suspects = docs.where(suspect)
+    once = suspects.join(found.where("keep"), matches, "left_semi")
+    return (docs.where(~suspect).union(suspects.join(found, matches, "left_anti"))
+            .union(once.dropDuplicates(["doc_id", "text"])))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     # Texts stand for themselves here, so that rows without an id are checked too.
-    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = find_benchmark_items(texts, read_landed(spark, data_dir, "benchmark"))
+    key = F.xxhash64("text")
+    texts = docs.select(key.alias("doc_id"), "text")
     name = free_name(docs, "leaked_text")
-    leaked = found.select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(leaked, F.xxhash64("text") == F.col(name), "left_anti")
+
+    def leaked_texts() -> DataFrame:
+        found = find_benchmark_items(texts, read_landed(spark, data_dir, "benchmark"))
+        return found.select(F.col("doc_id").alias(name)).distinct()
+
+    leaked = stage_alone(spark, leaked_texts, "leaked")
+    suspect = maybe_among(key, leaked)
+    return docs.where(~suspect).union(
+        docs.where(suspect).join(leaked, key == F.col(name), "left_anti"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ HALF = 32               # words from one passage to the next; a passage has twic
 ITEMS = 2000            # items in a block
 RANK = 256              # dimensions of the latent space
 EXTRA = 16              # dimensions that the sketch has beyond them
+SPAN = 64               # dimensions worked on at once, since each word takes a row of them
 COMMON = 0.002          # share of documents from which on a word tells nothing,
 ALWAYS = 8              # except for the rarest few of each probe
 COSINE = 0.5
@@ -162,7 +163,9 @@ class Block:
 
     def project(self, words: np.ndarray, first: np.ndarray, onto: np.ndarray) -> np.ndarray:
         """Each passage's vector times ``onto``, whose rows are words."""
-        return np.add.reduceat((self.weights[:, None] * onto)[words], first, axis=0)
+        weighted = self.weights[:, None] * onto
+        return np.concatenate([np.add.reduceat(weighted[:, at:at + SPAN][words], first, axis=0)
+                               for at in range(0, onto.shape[1], SPAN)], axis=1)
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -266,11 +269,15 @@ def latent_basis(coded: DataFrame, block: Block, seed: int = 8) -> np.ndarray:
         _, _, words, first = block.passages(texts)
         if len(first):
             lengths = np.diff(np.append(first, len(words)))
-            seen = np.repeat(block.project(words, first, random), lengths, axis=0)
+            latent = block.project(words, first, random)
+            passage = np.repeat(np.arange(len(first)), lengths)
             order = np.argsort(words, kind="stable")
             each, begin = np.unique(words[order], return_index=True)
             weight = block.weights[each]
-            total[each, :-1] = np.add.reduceat(seen[order], begin, axis=0) * weight[:, None]
+            for at in range(0, rank, SPAN):
+                seen = latent[:, at:at + SPAN][passage[order]]
+                total[each, at:at + seen.shape[1]] = \
+                    np.add.reduceat(seen, begin, axis=0) * weight[:, None]
             total[each, -1] = np.diff(np.append(begin, len(words))) * weight ** 2
         return total
 

@@ -35,6 +35,7 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.set_trie import link_sets
 from marketlens.llm.tables import (
     list_array,
+    maybe_among,
     pieces,
     read_landed,
     stage,
@@ -61,15 +62,16 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, num: int = 80,
     signed = stage(_signatures(docs, n, num, den, rarity), "signatures")
     # Only ids and digests are grouped. An id that occurs twice may stand here twice,
     # which costs a comparison with itself.
-    first = stage(signed.where("n_shingles > 0 and doc_id is not null").groupBy("content")
-                  .agg(F.min("doc_id").alias("doc_id")), "first_of_content")
-    sets = signed.select("content", "doc_id", "n_shingles", "prefix").join(
-        first, ["content", "doc_id"], "left_semi")
+    usable = signed.where("n_shingles > 0 and doc_id is not null")
+    first = stage(usable.groupBy("content").agg(F.min("doc_id").alias("doc_id")),
+                  "first_of_content")
 
     def classes_of_links() -> DataFrame:
-        groups = stage(_meeting_groups(sets, num, den), "groups")
-        needed = stage(groups.select("doc_id").distinct(), "needed")
-        members = groups.join(_ngram_sets(docs.join(needed, "doc_id"), n, rarity), "doc_id")
+        groups = _meeting_groups(_first_sets(usable, first), num, den)
+        places = stage(groups.groupBy("doc_id").agg(F.collect_list(
+            F.struct("meeting", "block_a", "block_b")).alias("places")), "places")
+        needed = docs.where(maybe_among(F.col("doc_id"), places.select("doc_id")))
+        members = _ngram_sets(needed.join(places, "doc_id"), n, rarity)
         return connected_components(_links(members, num, den))
 
     classes = stage_alone(docs.sparkSession, classes_of_links, "classes")
@@ -131,6 +133,16 @@ def _signatures(docs: DataFrame, n: int, num: int, den: int, rarity: np.ndarray)
         sign, "doc_id long, n_shingles long, content binary, prefix array<long>")
 
 
+def _first_sets(signed: DataFrame, first: DataFrame) -> DataFrame:
+    """One document of each content. Prefixes are shuffled only where a content repeats."""
+    row = ["content", "doc_id"]
+    repeats = stage(signed.select(row).join(first, row, "left_anti")
+                    .select(F.xxhash64(*row).alias("row_key")), "repeats")
+    repeated = maybe_among(F.xxhash64(*row), repeats)
+    return signed.where(~repeated).union(
+        signed.where(repeated).join(first, row, "left_semi").select(signed.columns))
+
+
 def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
     """Which documents meet in which task: ``meeting, block_a, block_b, doc_id``.
 
@@ -170,14 +182,19 @@ def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:
 
 
 def _ngram_sets(docs: DataFrame, n: int, rarity: np.ndarray) -> DataFrame:
+    """The whole set of each document, once for each of its ``places``."""
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
         for batch in pieces(batches):
             sets = [ngram_set(t, n, rarity, rolling).tobytes() for t in texts_of(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())],
-                                             ["doc_id", "ngrams"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("places"), pa.array(sets, pa.binary())],
+                ["doc_id", "places", "ngrams"])
 
-    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, ngrams binary")
+    places = docs.schema["places"].dataType.simpleString()
+    return docs.select("doc_id", "text", "places").mapInArrow(
+        build, f"doc_id long, places {places}, ngrams binary").select(
+        "doc_id", "ngrams", F.inline("places"))
 
 
 def _links(members: DataFrame, num: int, den: int) -> DataFrame:

@@ -6,12 +6,18 @@ from collections.abc import Callable, Iterable, Iterator
 from contextvars import ContextVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import run_dir
 
 
+BITMAP = 1 << 15            # bits in one value of ``bitmap_construct_agg``
+BITMAPS = 1 << 13           # at most so many of them, 32 MB
+
+
 # Folders of the tables staged since the innermost ``stage_alone`` began.
 _staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
@@ -50,6 +56,30 @@ def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str)
     return result
 
 
+def maybe_among(key: Column, keys: DataFrame) -> Column:
+    """False only where ``key`` is not in ``keys``, a staged table of one long column.
+
+    A join with few matches then moves few rows: the others stay where they
+    were read. Keys are marked in a bitmap of 32 bits for each, so that about
+    3 % of other rows pass; beyond 8 million keys more do. Null counts as 0.
+    """
+    size = min(BITMAPS, 1 + 32 * keys.count() // BITMAP)
+    place = F.pmod(F.coalesce(keys.columns[0], F.lit(0)), F.lit(size * BITMAP))
+    marked = keys.groupBy(F.floor(place / BITMAP).alias("bucket")).agg(
+        F.bitmap_construct_agg(place % BITMAP).alias("bits")).collect()
+    bits = np.zeros((size, BITMAP // 8), np.uint8)
+    for bucket, marks in marked:
+        bits[bucket] = np.frombuffer(marks, np.uint8)
+    bits = bits.ravel()
+
+    @F.pandas_udf("boolean")
+    def is_marked(values: pd.Series) -> pd.Series:
+        at = values.to_numpy(np.int64) % (size * BITMAP)
+        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return is_marked(F.coalesce(key, F.lit(0)))
+
+
 def free_name(df: DataFrame, wish: str) -> str:
     """A column name that ``df`` does not use, ``wish`` if possible."""
     taken = {c.lower() for c in df.columns}

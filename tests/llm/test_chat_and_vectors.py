@@ -71,6 +71,28 @@ def test_stages_keep_extra_columns(spark, tmp_path):
     assert list(map(tuple, corpus_pipeline.drop_benchmark(spark, kept, folder).collect())) == [rows[0]]
 
 
+def test_texts_that_stay_are_not_shuffled(spark, tmp_path):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(400)]
+    rows = [*enumerate(texts), (400, texts[0]), (401, texts[1] + " more"), (399, texts[399])]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, texts[2]), (2, texts[3])], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    docs = read_landed(spark, folder, "documents")
+    spark.conf.set(threshold, "-1")     # as if the rows to remove were many
+    try:
+        for apply, gone in ((corpus_pipeline.keep_distinct, {400, 401}),
+                            (corpus_pipeline.drop_benchmark, {2, 3})):
+            found = [r.doc_id for r in apply(spark, docs, folder).collect()]
+            assert set(found) == {i for i, _ in rows} - gone
+            # Rows keep the order of their files unless they are shuffled.
+            assert np.mean(np.diff(found) > 0) > 0.9
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_pipeline_on_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(folder):
