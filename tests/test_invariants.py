@@ -9,6 +9,7 @@ from marketlens.operators import cleaning
 from marketlens.plans import cleaning as cleaning_plans
 from marketlens.plans import dashboard, feed, ingest, quality, samples, verdicts
 from marketlens.sources.exports import read_export
+from marketlens.sources.store import read_stored
 from tests.fixtures import hand_tables
 from tests.test_gates import clean_tables
 
@@ -22,12 +23,12 @@ def test_refused_load_leaves_earlier_tables_intact(spark, scratch):
     bad = hand_tables(spark, f"{scratch}/bad")
     store = f"{scratch}/store"
     assert all(r.status == "PASSED" for r in ingest.batch_ingest(spark, good, store).collect())
-    before = {t: _sorted(spark.read.parquet(f"{store}/{t}").collect())
+    before = {t: _sorted(read_stored(spark, store, t).collect())
               for t in ("customers", "orders", "items", "payments")}
     assert ingest.batch_ingest(spark, bad, store).collect()[-1].status == "FAILED"
     assert all(r.status != "PASSED" or r.dataset != "customers"
                for r in ingest.upload_ingest(spark, bad, store).collect())
-    after = {t: _sorted(spark.read.parquet(f"{store}/{t}").collect()) for t in before}
+    after = {t: _sorted(read_stored(spark, store, t).collect()) for t in before}
     assert after == before
 
 
