@@ -19,6 +19,7 @@ from marketlens.llm import (
     personal_data,
     quality_filter,
     repeated_passages,
+    tokens,
     toxicity,
 )
 from marketlens.llm.set_trie import link_sets
@@ -246,6 +247,15 @@ def test_word_ids_equal_the_tokenizer_at_control_characters():
             exact.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_common_words_get_the_tokenizers_ids_without_calling_it(monkeypatch):
+    # Made-up words.
+    text = "It's THE'RE x''s don't... a1b23 $$$a [x]{y}|~ été ÑANDÚ ÿ_ß '' re: 'lleble tion,"
+    want = Tokenizer.from_file(word_tokenizer_path()).encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(tokens, "Tokenizer", None)
+    own = WordTokens(word_tokenizer_path())
+    assert np.frombuffer(own.of_text(text), "<u4").tolist() == want
+
+
 def test_models_without_labels(spark):
     docs = frame(spark)
     tagger = language_id.train_tagger(docs.where("false"))
