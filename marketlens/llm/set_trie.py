@@ -22,19 +22,21 @@ def link_sets(sets: list[np.ndarray], num: int, den: int) -> np.ndarray:
     labels = np.arange(n)
     if n < 2:
         return labels
-    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(labels, sizes)
     # An element of a single set adds to no intersection: only its set's size counts it.
-    common = count[element] > 1
-    element, owner = element[common], owner[common]
-    rank = np.empty(len(count), np.int64)
-    rank[np.argsort(-count, kind="stable")] = np.arange(len(count))
-    element = rank[element]
-    holders = owner[np.argsort(element, kind="stable")]
+    # Sets are looked up one by one, as only what they share needs room for all at once.
+    values = np.concatenate(sets)
+    values.sort()
+    common, count = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+    del values
+    rank = np.empty(len(common), np.int32)
+    rank[np.argsort(-count, kind="stable")] = np.arange(len(common))
+    paths = [_ranks(s, common, rank) for s in sets]
+    element = np.concatenate(paths)
     first = np.concatenate([[0], np.cumsum(np.bincount(element))])
-    by_set = np.lexsort((element, owner))
-    paths = np.split(element[by_set], np.cumsum(np.bincount(owner, minlength=n))[:-1])
-    order = sorted(range(n), key=lambda i: paths[i].astype(">i8").tobytes())
+    holders = np.repeat(labels.astype(np.int32), [len(p) for p in paths])[
+        np.argsort(element, kind="stable")]
+    del element
+    order = sorted(range(n), key=lambda i: paths[i].astype(">i4").tobytes())
     paths = [paths[i] for i in order]
     lengths = np.array([len(p) for p in paths])
     shared = np.array([_shared_length(a, b) for a, b in zip(paths, paths[1:], strict=False)]
@@ -67,6 +69,14 @@ def link_sets(sets: list[np.ndarray], num: int, den: int) -> np.ndarray:
     return labels
 
 
+def _ranks(values: np.ndarray, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The ranks of those ``values`` that are ``common``, ascending."""
+    at = np.searchsorted(common, values)
+    inside = at < len(common)
+    at = at[inside]
+    return np.sort(rank[at[common[at] == values[inside]]])
+
+
 def _shared_length(a: np.ndarray, b: np.ndarray) -> int:
     m = min(len(a), len(b))
     differ = np.flatnonzero(a[:m] != b[:m])

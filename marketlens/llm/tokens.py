@@ -39,7 +39,7 @@ class WordTokens(dict):
     vocabulary, the others through the tokenizer itself.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 100_000):
         super().__init__()
         self.path = path
         self.keep = keep

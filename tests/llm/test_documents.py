@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -256,6 +257,26 @@ def test_common_words_get_the_tokenizers_ids_without_calling_it(monkeypatch):
     assert np.frombuffer(own.of_text(text), "<u4").tolist() == want
 
 
+def test_word_ids_are_kept_for_a_bounded_number_of_words():
+    own = WordTokens(word_tokenizer_path())
+    own.of_text(" ".join(f"word{i}" for i in range(150_000)))
+    assert len(own) + len(own.older) <= 100_000
+
+
+def test_comparing_sets_takes_little_memory_beside_them():
+    rng = np.random.default_rng(5)
+    bases = [np.unique(rng.integers(0, 1 << 62, 5000)).astype(np.uint64) for _ in range(20)]
+    sets = [base[rng.random(len(base)) > 0.02] for base in bases for _ in range(5)]
+    tracemalloc.start()
+    try:
+        found = link_sets(sets, 80, 100)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [i // 5 * 5 for i in range(100)]
+    assert peak < 70 * sum(map(len, sets))
+
+
 def test_models_without_labels(spark):
     docs = frame(spark)
     tagger = language_id.train_tagger(docs.where("false"))
