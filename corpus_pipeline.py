@@ -19,12 +19,20 @@ from marketlens.llm.near_duplicates import near_duplicate_classes
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.personal_data import redact
 from marketlens.llm.quality_filter import learn_quality, quality_score
-from marketlens.llm.tables import free_name, maybe_among, read_landed, stage, stage_alone
+from marketlens.llm.tables import (
+    free_name,
+    pass_few_texts,
+    read_landed,
+    split_by_keys,
+    stage,
+    stage_alone,
+)
 from marketlens.llm.tokens import word_tokenizer_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality scorer accepts."""
+    pass_few_texts(spark)
     return docs.where(quality_score("text", learn_quality(docs)) >= 0.5)
 
 
@@ -34,6 +42,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     A row is known by its id and text together, so different texts under one id
     both stay. Rows without an id are chosen only where no other is in the class.
     """
+    pass_few_texts(spark)
     key = F.xxhash64("doc_id", "text")
     keyed = docs.select(key.alias("row_key"), "doc_id", "text")
 
@@ -54,15 +63,15 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     name = free_name(docs, "surplus_key")
     found = found.withColumnRenamed("surplus_key", name)
     matches = key == F.col(name)
-    suspect = maybe_among(key, found.select(name))
-    suspects = docs.where(suspect)
+    suspects, others = split_by_keys(docs, key, found.select(name))
     once = suspects.join(found.where("keep"), matches, "left_semi")
-    return (docs.where(~suspect).union(suspects.join(found, matches, "left_anti"))
+    return (others.union(suspects.join(found, matches, "left_anti"))
             .union(once.dropDuplicates(["doc_id", "text"])))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    pass_few_texts(spark)
     # Texts stand for themselves here, so that rows without an id are checked too.
     key = F.xxhash64("text")
     texts = docs.select(key.alias("doc_id"), "text")
@@ -73,13 +82,13 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
         return found.select(F.col("doc_id").alias(name)).distinct()
 
     leaked = stage_alone(spark, leaked_texts, "leaked")
-    suspect = maybe_among(key, leaked)
-    return docs.where(~suspect).union(
-        docs.where(suspect).join(leaked, key == F.col(name), "left_anti"))
+    suspects, others = split_by_keys(docs, key, leaked)
+    return others.union(suspects.join(leaked, key == F.col(name), "left_anti"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced and ``n_chars`` brought up to date."""
+    pass_few_texts(spark)
     clean = redact(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -88,6 +97,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    pass_few_texts(spark)
     return pack_documents(docs, word_tokenizer_path())
 
 

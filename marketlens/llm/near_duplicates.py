@@ -35,9 +35,9 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.set_trie import link_sets
 from marketlens.llm.tables import (
     list_array,
-    maybe_among,
     pieces,
     read_landed,
+    split_by_keys,
     stage,
     stage_alone,
     texts_of,
@@ -70,7 +70,7 @@ def near_duplicate_classes(documents: DataFrame, n: int = 5, num: int = 80,
         groups = _meeting_groups(_first_sets(usable, first), num, den)
         places = stage(groups.groupBy("doc_id").agg(F.collect_list(
             F.struct("meeting", "block_a", "block_b")).alias("places")), "places")
-        needed = docs.where(maybe_among(F.col("doc_id"), places.select("doc_id")))
+        needed, _ = split_by_keys(docs, F.col("doc_id"), places.select("doc_id"))
         members = _ngram_sets(needed.join(places, "doc_id"), n, rarity)
         return connected_components(_links(members, num, den))
 
@@ -138,9 +138,8 @@ def _first_sets(signed: DataFrame, first: DataFrame) -> DataFrame:
     row = ["content", "doc_id"]
     repeats = stage(signed.select(row).join(first, row, "left_anti")
                     .select(F.xxhash64(*row).alias("row_key")), "repeats")
-    repeated = maybe_among(F.xxhash64(*row), repeats)
-    return signed.where(~repeated).union(
-        signed.where(repeated).join(first, row, "left_semi").select(signed.columns))
+    repeated, single = split_by_keys(signed, F.xxhash64(*row), repeats)
+    return single.union(repeated.join(first, row, "left_semi").select(signed.columns))
 
 
 def _meeting_groups(sets: DataFrame, num: int, den: int) -> DataFrame:

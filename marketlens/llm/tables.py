@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 from contextvars import ContextVar
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from marketlens.session import run_dir
 
 BITMAP = 1 << 15            # bits in one value of ``bitmap_construct_agg``
 BITMAPS = 1 << 13           # at most so many of them, 32 MB
-
+TEXTS = 512                 # texts that a Python function gets or works on at once
 
 # Folders of the tables staged since the innermost ``stage_alone`` began.
 _staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
@@ -56,28 +55,33 @@ def stage_alone(spark: SparkSession, build: Callable[[], DataFrame], name: str)
     return result
 
 
-def maybe_among(key: Column, keys: DataFrame) -> Column:
-    """False only where ``key`` is not in ``keys``, a staged table of one long column.
+def split_by_keys(df: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``key`` may be in ``keys``, and those whose key is not.
 
     A join with few matches then moves few rows: the others stay where they
-    were read. Keys are marked in a bitmap of 32 bits for each, so that about
-    3 % of other rows pass; beyond 8 million keys more do. Null counts as 0.
+    were read. ``keys`` is a staged table of one long column. They are marked in
+    a bitmap of 32 bits for each, so that about 3 % of other rows pass; beyond
+    8 million keys more do. Null counts as 0.
+
+    The bitmap is joined by plain expressions. A Python function would take a
+    second Python worker in each task that hands its rows on to another one.
     """
     size = min(BITMAPS, 1 + 32 * keys.count() // BITMAP)
-    place = F.pmod(F.coalesce(keys.columns[0], F.lit(0)), F.lit(size * BITMAP))
-    marked = keys.groupBy(F.floor(place / BITMAP).alias("bucket")).agg(
-        F.bitmap_construct_agg(place % BITMAP).alias("bits")).collect()
-    bits = np.zeros((size, BITMAP // 8), np.uint8)
-    for bucket, marks in marked:
-        bits[bucket] = np.frombuffer(marks, np.uint8)
-    bits = bits.ravel()
 
-    @F.pandas_udf("boolean")
-    def is_marked(values: pd.Series) -> pd.Series:
-        at = values.to_numpy(np.int64) % (size * BITMAP)
-        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def place(value: str | Column) -> Column:
+        return F.pmod(F.coalesce(value, F.lit(0)), F.lit(size * BITMAP))
 
-    return is_marked(F.coalesce(key, F.lit(0)))
+    own = place(keys.columns[0])
+    bucket, bits = free_name(df, "bucket"), free_name(df, "bits")
+    marks = keys.groupBy(F.floor(own / BITMAP).alias(bucket)).agg(
+        F.bitmap_construct_agg(own % BITMAP).alias(bits))
+    at = place(key)
+    byte = F.substring(bits, (F.floor(at % BITMAP / 8) + 1).cast("int"), F.lit(1))
+    marked = F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"),
+                                 (at % 8).cast("int")) == 1, F.lit(False))
+    looked_up = df.join(F.broadcast(marks), F.floor(at / BITMAP) == F.col(bucket), "left")
+    return (looked_up.where(marked).drop(bucket, bits),
+            looked_up.where(~marked).drop(bucket, bits))
 
 
 def free_name(df: DataFrame, wish: str) -> str:
@@ -88,12 +92,25 @@ def free_name(df: DataFrame, wish: str) -> str:
     return wish
 
 
+def pass_few_texts(spark: SparkSession) -> None:
+    """Let Spark hand at most ``TEXTS`` rows at once to Python functions.
+
+    A batch is held whole by the executor, outside its heap, and by the Python
+    worker. With Spark's default of 10,000 rows, texts take hundreds of
+    megabytes there, which neither side gives back. The setting is read when a
+    query runs, so it stays; a smaller one of the session is kept.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS:
+        spark.conf.set(name, TEXTS)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The text column of a batch, null read as empty."""
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], rows: int = TEXTS) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that work arrays stay small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
